@@ -25,15 +25,15 @@ from dinewell.sources.pages import flatten_landed, latest_landings
 EXTRACT_PREFIX = "listings_"
 
 
-def dated_listings(landed: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
+def dated_listings(landed: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Listing rows of each file's latest landing, dated by the file's manifest entry.
 
-    Returns ``(listings with source_file and filedate, manifest)``.
+    Returns ``(listings with source_file and filedate, manifest, current landed lines)``.
     """
     current = latest_landings(landed)
     manifest = source_manifest(current, run_date)
     listings = flatten_landed(current, keep=["source_file"])
-    return assign_filedates(listings, manifest), manifest
+    return assign_filedates(listings, manifest), manifest, current
 
 
 def _publish_extract_folders(spark: SparkSession, written: str, extracts_dir: str) -> list[str]:
@@ -79,12 +79,12 @@ def write_dated_extracts(
     run can tell which landings it has already converted.
     """
     spark = landed.sparkSession
-    listings, manifest = dated_listings(landed, run_date)
+    listings, manifest, current = dated_listings(landed, run_date)
     written = f"{extracts_dir}/_write-{uuid.uuid4().hex[:12]}"
     write_tsv(listings.select(*schemas.LISTING_COLUMNS, "filedate"), written, partition_by=["filedate"])
     _publish_extract_folders(spark, written, extracts_dir)
     if archive_path is not None:
-        handled = latest_landings(landed).select("source_file", "landed_at").distinct()
+        handled = current.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
         handled.join(manifest, "source_file").withColumn("run_date", F.lit(run_date)).write.mode("append").parquet(
             archive_path
         )
@@ -129,7 +129,7 @@ def load_countries(wh: Warehouse, country_lines: DataFrame) -> None:
 
 def direct_route(wh: Warehouse, landed: DataFrame, run_date: str) -> None:
     """Pages straight into the listing table, replacing the partitions they date."""
-    listings, _ = dated_listings(landed, run_date)
+    listings, _, _ = dated_listings(landed, run_date)
     wh.overwrite_partitions(listings)
 
 

@@ -20,7 +20,7 @@ from dinewell.operators.warehouse import TABLES, Warehouse
 from dinewell.session import new_work_dir
 from dinewell.sources.countries import parse_country_lines
 from dinewell.sources.runlog import parse_run_log_lines
-from dinewell.sources.tables import read_table
+from dinewell.sources.tables import read_landed_pages, read_table
 
 RUN_DATE = "2023-07-01"
 SNAPSHOT_AT = dt.datetime(2023, 7, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
@@ -47,7 +47,7 @@ def pages_to_dated_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step one: landed pages to one dated, headerless TSV extract per source file."""
     wh, work = _warehouse(spark, "pages-to-extracts")
     wh.create_tables()
-    landed = read_table(spark, tables_dir, "search_pages")
+    landed = read_landed_pages(spark, tables_dir)
     with _audit(wh).step("module_1", "pages_to_dated_extracts"):
         back = steps.write_dated_extracts(landed, f"{work}/extracts", RUN_DATE, archive_path=f"{work}/archive")
     return back.select(*LISTING_OUT)
@@ -78,7 +78,7 @@ def partition_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = wh.read("listings").groupBy("filedate").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("res_id").alias("restaurants")
     )
-    return counts.join(F.broadcast(loaded_keys), "filedate", "left").select(
+    return counts.join(loaded_keys, "filedate", "left").select(
         "filedate", "rows", "restaurants", F.coalesce("loaded", F.lit(False)).alias("loaded")
     )
 
@@ -87,7 +87,7 @@ def pages_to_partitioned_listings(spark: SparkSession, tables_dir: str) -> DataF
     """Direct route: pages into the matching partitions of the listing table in one job."""
     wh, _ = _with_current_listings(spark, tables_dir, "direct-route")
     with _audit(wh).step("module_1", "pages_to_partitioned_listings"):
-        steps.direct_route(wh, read_table(spark, tables_dir, "search_pages"), RUN_DATE)
+        steps.direct_route(wh, read_landed_pages(spark, tables_dir), RUN_DATE)
     return wh.read("listings").select(*LISTING_OUT)
 
 
@@ -118,7 +118,7 @@ def full_warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuild(
         wh,
         work,
-        read_table(spark, tables_dir, "search_pages"),
+        read_landed_pages(spark, tables_dir),
         read_table(spark, tables_dir, "country_lines"),
         RUN_DATE,
         SNAPSHOT_AT,
@@ -185,7 +185,7 @@ def listings_tsv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dinewell.sources.pages import flatten_landed
 
     work = new_work_dir(spark, "tsv-export")
-    rows = flatten_landed(read_table(spark, tables_dir, "search_pages")).select(*schemas.LISTING_COLUMNS)
+    rows = flatten_landed(read_landed_pages(spark, tables_dir)).select(*schemas.LISTING_COLUMNS)
     write_tsv(rows, f"{work}/listings")
     return read_tsv(spark, f"{work}/listings")
 

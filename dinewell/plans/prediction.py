@@ -14,20 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinewell.functions.text import cuisine_set
+from dinewell.operators.joins import join_small, materialize
 from dinewell.operators.profiles import restaurant_profiles
 from dinewell.sources.tables import read_table
 
 SMOOTHING = 20.0
+MAX_BROADCAST_VALUES = 1_000_000
 CATEGORICAL = ["city", "country_id", "currency", "price_range"]
 FLAGS = ["has_table_booking", "has_online_delivery", "is_delivering_now", "switch_to_order_menu"]
 
 
+def rows_small(df: DataFrame) -> bool:
+    return df.count() <= MAX_BROADCAST_VALUES
+
+
 def _encode(train: DataFrame, rows: DataFrame, col: str, mean: float) -> DataFrame:
     """Add ``te_<col>``: the training mean rating of the value, shrunk towards ``mean``."""
     stats = train.groupBy(col).agg(F.sum("aggregate_rating").alias("s"), F.count(F.lit(1)).alias("n"))
     enc = stats.select(col, ((F.col("s") + SMOOTHING * mean) / (F.col("n") + SMOOTHING)).alias(f"te_{col}"))
+    enc, _ = materialize(enc)
+    if rows_small(enc):
+        enc = F.broadcast(enc)
     cond = rows[col].eqNullSafe(enc[col])
-    return rows.join(F.broadcast(enc), cond, "left").drop(enc[col]).fillna(mean, [f"te_{col}"])
+    return rows.join(enc, cond, "left").drop(enc[col]).fillna(mean, [f"te_{col}"])
 
 
 def _encode_cuisines(train: DataFrame, rows: DataFrame, mean: float) -> DataFrame:
@@ -35,7 +44,7 @@ def _encode_cuisines(train: DataFrame, rows: DataFrame, mean: float) -> DataFram
     per = train.select("aggregate_rating", F.explode("cset").alias("cuisine"))
     stats = per.groupBy("cuisine").agg(F.sum("aggregate_rating").alias("s"), F.count(F.lit(1)).alias("n"))
     enc = stats.select("cuisine", ((F.col("s") + SMOOTHING * mean) / (F.col("n") + SMOOTHING)).alias("e"))
-    exploded = rows.select("res_id", F.explode("cset").alias("cuisine")).join(F.broadcast(enc), "cuisine")
+    exploded = join_small(rows.select("res_id", F.explode("cset").alias("cuisine")), enc, ["cuisine"], "inner", MAX_BROADCAST_VALUES)
     avg = exploded.groupBy("res_id").agg(F.avg("e").alias("te_cuisines"))
     return rows.join(avg, "res_id", "left").fillna(mean, ["te_cuisines"])
 

@@ -9,7 +9,7 @@ from dinewell import schemas
 from dinewell.operators.steps import dated_listings
 from dinewell.session import new_work_dir
 from dinewell.sources.extracts import parse_extract_lines, read_extract_folder
-from dinewell.sources.tables import read_table
+from dinewell.sources.tables import read_landed_pages, read_table
 
 RUN_DATE = "2023-07-01"
 LISTING_OUT = [*schemas.LISTING_COLUMNS, "filedate"]
@@ -48,7 +48,7 @@ def route_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     padding do not survive it, and this report counts the damage.
     """
     work = new_work_dir(spark, "route-reconciliation")
-    listings, _ = dated_listings(read_table(spark, tables_dir, "search_pages"), RUN_DATE)
+    listings, _, _ = dated_listings(read_landed_pages(spark, tables_dir), RUN_DATE)
     direct = listings.select(*LISTING_OUT)
     direct.write.partitionBy("filedate").option("sep", "\t").csv(f"{work}/plain_extracts")
     lines = read_extract_folder(spark, f"{work}/plain_extracts")
