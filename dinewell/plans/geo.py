@@ -61,35 +61,51 @@ def duplicate_restaurant_clusters(spark: SparkSession, tables_dir: str) -> DataF
     return sized.select(F.col("v").alias("res_id"), F.col("label").alias("cluster_id"), F.col("size").cast("bigint"))
 
 
+MAX_BROADCAST_CENTRES = 2_000_000
+
+
 def kmeans_city_zones(spark: SparkSession, tables_dir: str, k: int = 8, max_rounds: int = 50) -> DataFrame:
     """Per city, k-means over (latitude, longitude) from the k smallest ids as starting centres.
 
-    All cities iterate together: each round joins points with their city's
-    centres (at most ``k`` per city), keeps the nearest (ties to the lower
-    zone) and recomputes centres as means; a centre with no points stays.
-    Cities whose assignment no longer changes keep their centres, so the shared
-    loop ends when no city changes, or after ``max_rounds``.
+    All cities iterate together.  Each round the centres (at most ``k`` per
+    city) are gathered into one small array per city and joined to the points,
+    so assigning a point to its nearest centre (ties to the lower zone) is a
+    projection, not a shuffle; the only shuffle is the per-(city, zone) mean,
+    combined map-side.  A centre with no points stays where it is.  Cities
+    whose assignment no longer changes keep their centres, so the shared loop
+    ends when no city changes, or after ``max_rounds``.
     """
     pts = located_profiles(spark, tables_dir).where(F.col("city").isNotNull()).select("city", "res_id", "lat", "lon")
     pts, _ = materialize(pts)
     seeds = top_k_per_group(pts, ["city"], [F.col("res_id").asc()], k, rank_col="rank", salt_cols=["res_id"])
     centres = seeds.select("city", (F.col("rank") - 1).alias("zone"), F.col("lat").alias("clat"), F.col("lon").alias("clon"))
-    centres, _ = materialize(centres)
+    centres, n_centres = materialize(centres)
     assign = None
     for _ in range(max_rounds):
-        d2 = F.pow(F.col("lat") - F.col("clat"), 2) + F.pow(F.col("lon") - F.col("clon"), 2)
-        nearest = (
-            pts.join(centres, "city")
-            .groupBy("city", "res_id", "lat", "lon")
-            .agg(F.min(F.struct(d2.alias("d2"), F.col("zone").alias("zone"))).alias("best"))
-            .select("city", "res_id", "lat", "lon", F.col("best.zone").alias("zone"))
+        per_city = centres.groupBy("city").agg(F.collect_list(F.struct("zone", "clat", "clon")).alias("cs"))
+        if n_centres <= MAX_BROADCAST_CENTRES:
+            per_city = F.broadcast(per_city)
+        nearest = pts.join(per_city, "city").select(
+            "city",
+            "res_id",
+            "lat",
+            "lon",
+            F.array_min(
+                F.transform(
+                    "cs",
+                    lambda c: F.struct(
+                        (F.pow(F.col("lat") - c["clat"], 2) + F.pow(F.col("lon") - c["clon"], 2)).alias("d2"),
+                        c["zone"].alias("zone"),
+                    ),
+                )
+            )["zone"].alias("zone"),
         )
         nearest, _ = materialize(nearest)
         means = nearest.groupBy("city", "zone").agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon"))
         centres_next = centres.join(means, ["city", "zone"], "left").select(
             "city", "zone", F.coalesce("mlat", "clat").alias("clat"), F.coalesce("mlon", "clon").alias("clon")
         )
-        centres_next, _ = materialize(centres_next)
+        centres_next, n_centres = materialize(centres_next)
         changed = True
         if assign is not None:
             diff = nearest.alias("n").join(assign.alias("o"), ["city", "res_id"]).where(F.col("n.zone") != F.col("o.zone"))

@@ -92,16 +92,22 @@ def pages_to_partitioned_listings(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def rebuild(wh: Warehouse, work: str, landed: DataFrame, country_lines: DataFrame, run_date: str,
-            at: dt.datetime, which: str = "both") -> DataFrame:
+            at: dt.datetime, which: str = "both", extracts_dir: str | None = None) -> DataFrame:
     """Back up, drop and recreate the warehouse, then run step one and, if it succeeds, step two.
 
-    ``which`` is ``"both"``, ``"one"`` or ``"two"``.  Returns the snapshot report.
+    ``which`` is ``"both"``, ``"one"`` or ``"two"``; step two alone loads the
+    extracts already published in ``extracts_dir``.  By default each rebuild
+    publishes to its own folder, so extracts of earlier runs are not loaded
+    again.  Step one raising stops the rebuild before step two.  Returns the
+    snapshot report.
     """
+    if which not in ("both", "one", "two"):
+        raise ValueError(f"which must be 'both', 'one' or 'two', not {which!r}")
     report = wh.snapshot(at.strftime("%Y%m%d_%H%M%S"))
     wh.drop_tables(purge=True)
     wh.create_tables()
     audit = _audit(wh)
-    extracts_dir = f"{work}/extracts-{at.strftime('%Y%m%d_%H%M%S')}"
+    extracts_dir = extracts_dir or f"{work}/extracts-{at.strftime('%Y%m%d_%H%M%S')}"
     if which in ("both", "one"):
         with audit.step("module_1", "rebuild step one"):
             steps.write_dated_extracts(landed, extracts_dir, run_date, archive_path=f"{work}/archive")

@@ -24,9 +24,15 @@ RUN_DATE = "2023-07-01"
 
 
 def stream_files(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream (optionally only names matching ``name_glob``)."""
+                 max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream (optionally only names matching ``name_glob``).
+
+    With ``archive_dir`` the stream moves each file there once a batch that
+    read it has been committed, as the landing folder's archive.
+    """
     reader = spark.readStream.schema(schema)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:

@@ -98,3 +98,43 @@ def test_similarity_matches_brute_force(spark):
         for rank, (nsim, oid) in enumerate(sorted(cands)[:5], start=1):
             want.append((rid, rank, oid, round(-nsim, 12)))
     assert got == sorted(want)
+
+
+def test_kmeans_matches_numpy(spark, scratch):
+    import numpy as np
+
+    from dinewell.plans.geo import kmeans_city_zones
+
+    rng = random.Random(5)
+    rows = []
+    cities = {"Alpha": 30, "Beta": 5, "Gamma": 12}
+    rid = 100
+    for city, n in cities.items():
+        for _ in range(n):
+            rid += rng.randint(1, 9)
+            lat, lon = rng.uniform(10, 11), rng.uniform(20, 21)
+            row = {c: None for c in schemas.LISTING_COLUMNS}
+            row.update(res_id=rid, city=city, latitude=f"{lat:.6f}", longitude=f"{lon:.6f}", votes=1)
+            rows.append(tuple(row[c] for c in schemas.LISTING_COLUMNS) + ("2023-05-01",))
+    spark.createDataFrame(rows, schemas.LISTING_WITH_FILEDATE).write.parquet(f"{scratch}/stored_listings.parquet")
+    got = {(r.city, r.zone): (r.center_lat, r.center_lon, r.restaurants) for r in kmeans_city_zones(spark, scratch).collect()}
+
+    for city in cities:
+        pts = sorted((r[0], float(r[8]), float(r[7])) for r in rows if r[3] == city)
+        xy = np.array([[p[1], p[2]] for p in pts])
+        k = min(8, len(pts))
+        centres = xy[:k].copy()
+        assign = None
+        for _ in range(50):
+            d2 = ((xy[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+            new = d2.argmin(axis=1)
+            for z in range(k):
+                if (new == z).any():
+                    centres[z] = xy[new == z].mean(axis=0)
+            if assign is not None and (new == assign).all():
+                break
+            assign = new
+        for z in range(k):
+            lat, lon, n = got[(city, z)]
+            assert abs(lat - centres[z][0]) < 1e-9 and abs(lon - centres[z][1]) < 1e-9
+            assert n == int((new == z).sum())
