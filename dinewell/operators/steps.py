@@ -123,10 +123,15 @@ def load_extract_folder(wh: Warehouse, extracts_dir: str, key: str = "iso") -> D
 
 
 def load_countries(wh: Warehouse, country_lines: DataFrame) -> None:
-    """Replace the country dimension with the rows of the country file."""
+    """Replace the country dimension with the rows of the country file's lines."""
     wh.replace("country_dim", parse_country_lines(country_lines))
 
 
+def load_country_rows(wh: Warehouse, countries: DataFrame) -> None:
+    """Replace the country dimension with parsed rows ``(line_no, country_code, country)``."""
+    wh.replace("country_dim", countries)
+
+
 def direct_route(wh: Warehouse, landed: DataFrame, run_date: str) -> None:
     """Pages straight into the listing table, replacing the partitions they date."""
     listings, _, _ = dated_listings(landed, run_date)

@@ -91,10 +91,11 @@ def pages_to_partitioned_listings(spark: SparkSession, tables_dir: str) -> DataF
     return wh.read("listings").select(*LISTING_OUT)
 
 
-def rebuild(wh: Warehouse, work: str, landed: DataFrame, country_lines: DataFrame, run_date: str,
+def rebuild(wh: Warehouse, work: str, landed: DataFrame, countries: DataFrame, run_date: str,
             at: dt.datetime, which: str = "both", extracts_dir: str | None = None) -> DataFrame:
     """Back up, drop and recreate the warehouse, then run step one and, if it succeeds, step two.
 
+    ``countries`` are parsed country rows ``(line_no, country_code, country)``.
     ``which`` is ``"both"``, ``"one"`` or ``"two"``; step two alone loads the
     extracts already published in ``extracts_dir``.  By default each rebuild
     publishes to its own folder, so extracts of earlier runs are not loaded
@@ -113,7 +114,7 @@ def rebuild(wh: Warehouse, work: str, landed: DataFrame, country_lines: DataFram
             steps.write_dated_extracts(landed, extracts_dir, run_date, archive_path=f"{work}/archive")
     if which in ("both", "two"):
         with audit.step("module_2", "rebuild step two"):
-            steps.load_countries(wh, country_lines)
+            steps.load_country_rows(wh, countries)
             steps.load_extract_folder(wh, extracts_dir)
     return report
 
@@ -125,7 +126,7 @@ def full_warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
         wh,
         work,
         read_landed_pages(spark, tables_dir),
-        read_table(spark, tables_dir, "country_lines"),
+        parse_country_lines(read_table(spark, tables_dir, "country_lines")),
         RUN_DATE,
         SNAPSHOT_AT,
     )

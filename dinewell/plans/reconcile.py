@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinewell import schemas
 from dinewell.operators.steps import dated_listings
+from dinewell.operators.tsv import write_plain_tsv
 from dinewell.session import new_work_dir
 from dinewell.sources.extracts import parse_extract_lines, read_extract_folder
 from dinewell.sources.tables import read_landed_pages, read_table
@@ -50,7 +51,7 @@ def route_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "route-reconciliation")
     listings, _, _ = dated_listings(read_landed_pages(spark, tables_dir), RUN_DATE)
     direct = listings.select(*LISTING_OUT)
-    direct.write.partitionBy("filedate").option("sep", "\t").csv(f"{work}/plain_extracts")
+    write_plain_tsv(direct, f"{work}/plain_extracts", partition_by=["filedate"])
     lines = read_extract_folder(spark, f"{work}/plain_extracts")
     via_text = parse_extract_lines(lines, keep=["extract_file"]).withColumn(
         "filedate", F.regexp_extract("extract_file", r"filedate=([^/]+)", 1)

@@ -76,6 +76,36 @@ def latest_landings(landed: DataFrame, max_broadcast_files: int = 1_000_000) ->
     return join_small(landed, latest, ["source_file", "landed_at"], "left_semi", max_broadcast_files)
 
 
+def _file_name(c: Column) -> Column:
+    """A file name from ``_metadata``, URL-decoded (a literal ``+`` is kept)."""
+    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
+
+
+def read_page_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Landed JSON page files read directly with the explicit page schema.
+
+    One row per page with ``source_file``, ``landed_at`` (file modification
+    time) and ``restaurants``.  Each line is one page unless ``multi_line`` is
+    set for pretty-printed files (then each file is one JSON value, read by one
+    task).  A line holding an array of pages gives one row per page.
+    """
+    reader = spark.read.schema(schemas.PAGE).option("mode", "PERMISSIVE")
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    return reader.json(path).select(
+        _file_name(F.col("_metadata.file_name")).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "restaurants",
+    )
+
+
+def flatten_page_files(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Pages read by :func:`read_page_files` to typed listing rows."""
+    keep = list(keep if keep is not None else ["source_file"])
+    elements = pages.select(*keep, F.explode("restaurants").alias("element"))
+    return elements.select(*keep, *typed_listing_columns(F.col("element")))
+
+
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON-lines files in a folder as landed lines.
 
@@ -84,7 +114,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     is NULL.
     """
     return spark.read.text(path).select(
-        F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")).alias("source_file"),
+        _file_name(F.col("_metadata.file_name")).alias("source_file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),

@@ -1,5 +1,7 @@
 """Distributed algorithms checked against brute-force versions on small built inputs."""
 
+# Restaurant names, places, ids, log lines and JSON bodies below are made up for the tests.
+
 import datetime as dt
 import math
 import random

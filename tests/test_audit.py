@@ -1,5 +1,7 @@
 """Run records, the run log and failure alerts."""
 
+# Restaurant names, places, ids, log lines and JSON bodies below are made up for the tests.
+
 import datetime as dt
 
 import pytest

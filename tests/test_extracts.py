@@ -1,5 +1,7 @@
 """Reading extract lines the way a plain tab-delimited staging table does."""
 
+# Restaurant names, places, ids, log lines and JSON bodies below are made up for the tests.
+
 from pyspark.sql import functions as F
 
 from dinewell.sources.extracts import extract_problem, parse_extract_lines

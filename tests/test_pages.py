@@ -1,5 +1,7 @@
 """Parsing landed JSON pages: validity, explosion and typing of the 20 listing fields."""
 
+# Restaurant names, places, ids, log lines and JSON bodies below are made up for the tests.
+
 import datetime as dt
 
 from dinewell.sources.pages import flatten_landed, parse_pages

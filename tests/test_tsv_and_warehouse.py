@@ -1,5 +1,7 @@
 """TSV dialects, the manifest, partition overwrite and table lifecycle."""
 
+# Restaurant names, places, ids, log lines and JSON bodies below are made up for the tests.
+
 import datetime as dt
 
 import pytest
