@@ -77,15 +77,15 @@ class Warehouse:
     def create_tables(self, tables=TABLES) -> None:
         """Create each table that is absent; existing tables and rows are kept.
 
-        Partitions already present under the listing folder are picked up on
-        read, so an existing layout is registered without copying.
+        Creating a table makes its folder; reads use the declared schema, so an
+        empty folder reads as an empty table.  Partitions already present under
+        the listing folder are picked up on read, so an existing layout is
+        registered without copying.
         """
         for table in tables:
             if not self.exists(table):
-                writer = self._empty(table).write.mode("ignore")
-                if table in PARTITIONS:
-                    writer = writer.partitionBy(*PARTITIONS[table])
-                writer.parquet(self.path(table))
+                fs, hpath = _fs_path(self.spark, self.path(table))
+                fs.mkdirs(hpath)
 
     def drop_tables(self, tables=TABLES, purge: bool = False) -> None:
         """Drop tables that exist.  With ``purge`` their rows are removed.
