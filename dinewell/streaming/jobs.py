@@ -18,7 +18,7 @@ from dinewell.schemas import RUN_LOG_COLUMNS
 from dinewell.session import new_work_dir
 from dinewell.sources.pages import flatten_landed
 from dinewell.sources.runlog import parse_run_log_lines
-from dinewell.streaming.versioned import VersionedTable
+from dinewell.streaming.versioned import KeyedLog
 
 RUN_DATE = "2023-07-01"
 
@@ -103,22 +103,16 @@ def streaming_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- keyed tables ------------------------------------------------------------
 
 
-def _null_safe_anti(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    return current.join(updates.select(*keys), cond, "left_anti")
+def count_city_listings(rows: DataFrame) -> DataFrame:
+    """Listings per (landed_date, city) of one micro-batch."""
+    return rows.groupBy("landed_date", "city").agg(F.count(F.lit(1)).alias("listings"))
 
 
-def merge_city_counts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a micro-batch's listing counts per (landed_date, city) to the running table."""
-    counts = batch.groupBy("landed_date", "city").agg(F.count(F.lit(1)).alias("listings"))
-    if current is None:
-        return counts
-    keys = ["landed_date", "city"]
-    combined = current.unionByName(counts)
-    return combined.groupBy(*keys).agg(F.sum("listings").cast("bigint").alias("listings"))
+def sum_city_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("landed_date", "city").agg(F.sum("listings").cast("bigint").alias("listings"))
 
 
-def run_keyed(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def run_keyed(stream: DataFrame, table: KeyedLog, checkpoint: str) -> None:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.apply)
     _run(writer)
 
@@ -132,20 +126,18 @@ def streaming_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("landed_at").cast("timestamp_ntz"))).alias("landed_date"),
         "city",
     )
-    table = VersionedTable(spark, f"{work}/city_counts", merge_city_counts)
+    table = KeyedLog(spark, f"{work}/city_counts", count_city_listings, sum_city_counts)
     run_keyed(listings, table, f"{work}/checkpoint")
     return table.read().select("landed_date", "city", "listings")
 
 
-LATEST_ORDER = ["landed_at", "votes"]
+RATING_COLUMNS = ["res_id", "aggregate_rating", "rating_text", "votes", "landed_at"]
 
 
-def merge_latest_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep, per restaurant, the rating of its latest landing (then most votes)."""
-    cols = ["res_id", "aggregate_rating", "rating_text", "votes", "landed_at"]
-    rows = batch.select(*cols) if current is None else current.select(*cols).unionByName(batch.select(*cols))
-    best = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in LATEST_ORDER]))
-    return rows.groupBy("res_id").agg(best.alias("r")).select("r.*")
+def latest_ratings(rows: DataFrame) -> DataFrame:
+    """Per restaurant, the rating of its latest landing (then most votes, NULL lowest)."""
+    best = F.max_by(F.struct(*RATING_COLUMNS), F.struct(F.col("landed_at"), F.col("votes")))
+    return rows.select(*RATING_COLUMNS).groupBy("res_id").agg(best.alias("r")).select("r.*")
 
 
 def streaming_latest_rating_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,21 +146,26 @@ def streaming_latest_rating_upsert(spark: SparkSession, tables_dir: str) -> Data
     schema = _table_schema(spark, tables_dir, "search_pages")
     lines = stream_files(spark, tables_dir, schema, "search_pages.parquet")
     listings = flatten_landed(lines, keep=["landed_at"]).where(F.col("res_id").isNotNull())
-    table = VersionedTable(spark, f"{work}/latest_ratings", merge_latest_ratings)
+    table = KeyedLog(spark, f"{work}/latest_ratings", latest_ratings, latest_ratings)
     run_keyed(listings, table, f"{work}/checkpoint")
-    return table.read().select("res_id", "aggregate_rating", "rating_text", "votes", "landed_at")
+    return table.read().select(*RATING_COLUMNS)
 
 
-def merge_distinct_lines(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no, body) with its earliest landing."""
-    cols = ["source_file", "line_no", "body", "first_landed"]
-    rows = batch.select("source_file", "line_no", "body", F.col("landed_at").alias("first_landed"))
-    if current is not None:
-        rows = current.select(*cols).unionByName(rows)
-    keyed = rows.withColumn("_h", F.sha2("body", 256))
+LINE_COLUMNS = ["source_file", "line_no", "body", "first_landed"]
+
+
+def first_landings(rows: DataFrame) -> DataFrame:
+    """One row per (source_file, line_no, body) with its earliest landing.
+
+    Lines are keyed by a SHA-256 digest of the body, so the shuffle key stays
+    small whatever the page size.
+    """
+    if "first_landed" not in rows.columns:
+        rows = rows.withColumnRenamed("landed_at", "first_landed")
+    keyed = rows.select(*LINE_COLUMNS).withColumn("_h", F.sha2("body", 256))
     return keyed.groupBy("source_file", "line_no", "_h").agg(
         F.min_by("body", "first_landed").alias("body"), F.min("first_landed").alias("first_landed")
-    ).select(*cols)
+    ).select(*LINE_COLUMNS)
 
 
 def streaming_page_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +173,6 @@ def streaming_page_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-page-dedup")
     schema = _table_schema(spark, tables_dir, "search_pages")
     lines = stream_files(spark, tables_dir, schema, "search_pages.parquet")
-    table = VersionedTable(spark, f"{work}/distinct_lines", merge_distinct_lines)
+    table = KeyedLog(spark, f"{work}/distinct_lines", first_landings, first_landings)
     run_keyed(lines, table, f"{work}/checkpoint")
-    return table.read().select("source_file", "line_no", "body", "first_landed")
+    return table.read().select(*LINE_COLUMNS)

@@ -1,11 +1,12 @@
-"""A keyed table maintained by micro-batches, one immutable version per batch.
-
-``foreachBatch`` hands each micro-batch to :meth:`VersionedTable.apply`, which
-merges it into the newest version older than the batch and writes the result
-as version ``batch_id``.  A replayed batch (after a failure between writing and
-committing the checkpoint) rewrites the same version from the same base, so
-the table is exactly-once under restarts.  Readers take the newest complete
-version.
+"""A keyed table kept by micro-batches as an append-only log, reduced on read.
+
+``foreachBatch`` hands each micro-batch to :meth:`KeyedLog.apply`, which
+reduces the batch to one row per key and writes it as its own batch folder.
+Writing costs only the batch, not the table.  A replayed batch (after a failure
+between writing and committing the checkpoint) overwrites the same folder with
+the same rows, so every input row counts exactly once.  Reading combines the
+batch folders with an associative reduction keyed like the table, so the
+result does not depend on arrival order.
 """
 
 from __future__ import annotations
@@ -16,38 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinewell.operators.warehouse import _fs_path
 
-_PREFIX = "v="
+_PREFIX = "batch="
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+class KeyedLog:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partial: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.merge = merge
-
-    def _versions(self) -> list[int]:
-        fs, base = _fs_path(self.spark, self.path)
-        if not fs.exists(base):
-            return []
-        out = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
-                marker = _fs_path(self.spark, f"{self.path}/{name}/_SUCCESS")
-                if marker[0].exists(marker[1]):
-                    out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:012d}"
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (older than ``before`` when given)."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return None
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+        self.partial = partial
+        self.combine = combine
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = self.merge(self.read(before=batch_id), batch)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        self.partial(batch).write.mode("overwrite").parquet(f"{self.path}/{_PREFIX}{batch_id:012d}")
+
+    def read(self) -> DataFrame | None:
+        """The table: every committed batch combined by key."""
+        fs, pattern = _fs_path(self.spark, f"{self.path}/{_PREFIX}*")
+        if not fs.globStatus(pattern):
+            return None
+        rows = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{_PREFIX}*").drop("batch")
+        return self.combine(rows)

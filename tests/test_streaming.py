@@ -8,12 +8,12 @@ from dinewell import schemas
 from dinewell.sources.pages import flatten_landed
 from dinewell.streaming.jobs import (
     ingest_pages,
-    merge_latest_ratings,
+    latest_ratings,
     read_ingested,
     run_keyed,
     stream_files,
 )
-from dinewell.streaming.versioned import VersionedTable
+from dinewell.streaming.versioned import KeyedLog
 
 
 def _landing_parts(spark, sf_dir, scratch, parts=4):
@@ -54,13 +54,25 @@ def test_ingest_restart_handles_each_line_once(spark, sf001, scratch):
 def test_latest_rating_upsert_is_order_and_restart_independent(spark, sf001, scratch):
     lines, parts = _landing_parts(spark, sf001, scratch)
     landing = f"{scratch}/landing"
-    table = VersionedTable(spark, f"{scratch}/latest", merge_latest_ratings)
+    table = KeyedLog(spark, f"{scratch}/latest", latest_ratings, latest_ratings)
     for i, part in enumerate(reversed(parts)):
         _land(spark, part, landing, f"batch{i}")
         stream = flatten_landed(stream_files(spark, f"{landing}/*", lines.schema), keep=["landed_at"])
         run_keyed(stream.where(F.col("res_id").isNotNull()), table, f"{scratch}/checkpoint")
     got = table.read()
-    batch = merge_latest_ratings(None, flatten_landed(lines, keep=["landed_at"]).where(F.col("res_id").isNotNull()))
+    batch = latest_ratings(flatten_landed(lines, keep=["landed_at"]).where(F.col("res_id").isNotNull()))
     key = ["res_id", "landed_at", "votes"]
     assert got.count() == batch.count()
     assert got.select(*key).exceptAll(batch.select(*key)).count() == 0
+
+
+def test_replayed_batch_counts_once(spark, sf001, scratch):
+    from dinewell.streaming.jobs import count_city_listings, sum_city_counts
+
+    rows = spark.createDataFrame([("2023-05-01", "A"), ("2023-05-01", "A"), ("2023-05-02", None)], "landed_date string, city string")
+    table = KeyedLog(spark, f"{scratch}/counts", count_city_listings, sum_city_counts)
+    table.apply(rows, 0)
+    table.apply(rows, 1)
+    table.apply(rows, 1)  # a batch replayed after a failure rewrites its own folder
+    got = sorted((r.landed_date, r.city, r.listings) for r in table.read().collect())
+    assert got == [("2023-05-01", "A", 4), ("2023-05-02", None, 2)]
