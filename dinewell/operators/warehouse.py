@@ -74,7 +74,7 @@ class Warehouse:
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
-    def create_tables(self, tables=TABLES) -> None:
+    def create_tables(self, tables=TABLES, database: str | None = None) -> None:
         """Create each table that is absent; existing tables and rows are kept.
 
         Creating a table makes its folder; reads use the declared schema, so an
@@ -86,14 +86,22 @@ class Warehouse:
             if not self.exists(table):
                 fs, hpath = _fs_path(self.spark, self.path(table))
                 fs.mkdirs(hpath)
+        if database:
+            self.register(database, tables)
 
-    def drop_tables(self, tables=TABLES, purge: bool = False) -> None:
+    def drop_tables(self, tables=TABLES, purge: bool = False, database: str | None = None) -> None:
         """Drop tables that exist.  With ``purge`` their rows are removed.
 
+        With ``database`` the catalog entries are dropped too (a missing one is
+        not an error).
+
         Tables are external: without purge the files stay and a later create
         over the same folder sees the old rows again.  Purging overwrites the
         table with zero rows, which also removes every partition.
         """
+        if database:
+            for table in tables:
+                self.spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
         if not purge:
             return
         for table in tables:
@@ -142,14 +150,22 @@ class Warehouse:
             rows.append((table, target, copied))
         return self.spark.createDataFrame(rows, "table_name string, snapshot_name string, row_count bigint")
 
-    def table_counts(self, tables=TABLES) -> DataFrame:
-        rows = [(t, self.row_count(t)) for t in tables]
+    def table_counts(self, tables=TABLES, database: str | None = None) -> DataFrame:
+        """Rows per table, counted through the catalog when ``database`` is given."""
+        if database:
+            rows = [(t, self.spark.table(f"{database}.{t}").count()) for t in tables]
+        else:
+            rows = [(t, self.row_count(t)) for t in tables]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
-    def register(self, database: str) -> None:
-        """Expose the tables in the session catalog as external tables."""
+    def register(self, database: str, tables=TABLES) -> None:
+        """Expose the tables in the session catalog as external tables.
+
+        Partition folders already under the listing table are registered, so
+        rows loaded before the table existed in the catalog are visible.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for table in TABLES:
+        for table in tables:
             if not self.exists(table):
                 continue
             ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[table].fields)

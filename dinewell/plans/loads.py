@@ -133,23 +133,34 @@ def full_warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("listings").select(*LISTING_OUT)
 
 
+def _database(work: str) -> str:
+    return "dinewell_" + work.rstrip("/").rsplit("-", 1)[-1]
+
+
 def create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create absent tables twice over an existing listing table; report row counts."""
-    wh, _ = _warehouse(spark, "create-tables")
+    """Create absent tables twice over an existing listing table; report row counts.
+
+    The tables are registered in the session catalog, existing listing
+    partitions included, and counted through it.
+    """
+    wh, work = _warehouse(spark, "create-tables")
     wh.load_listings(read_table(spark, tables_dir, "stored_listings"))
-    wh.create_tables()
-    wh.create_tables()
-    return wh.table_counts()
+    db = _database(work)
+    wh.create_tables(database=db)
+    wh.create_tables(database=db)
+    return wh.table_counts(database=db)
 
 
 def reset_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop every table with purge and create them again; every count is then 0."""
-    wh, _ = _with_current_listings(spark, tables_dir, "reset")
+    wh, work = _with_current_listings(spark, tables_dir, "reset")
     steps.load_countries(wh, read_table(spark, tables_dir, "country_lines"))
     append_run_log(parse_run_log_lines(read_table(spark, tables_dir, "run_log_lines")), wh.path("run_log"))
-    wh.drop_tables(purge=True)
-    wh.create_tables()
-    return wh.table_counts()
+    db = _database(work)
+    wh.register(db)
+    wh.drop_tables(purge=True, database=db)
+    wh.create_tables(database=db)
+    return wh.table_counts(database=db)
 
 
 def warehouse_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,3 +86,13 @@ def test_dynamic_overwrite_is_idempotent(spark, scratch):
     wh.overwrite_partitions(rows)
     assert wh.read("listings").count() == 2
     assert wh.read("listings").where(F.col("filedate") == "2023-05-01").count() == 2
+
+
+def test_register_exposes_tables_in_the_catalog(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.create_tables()
+    wh.load_listings(frame(spark, [listing(1, "a", "2023-05-01"), listing(2, "b", "07")], True))
+    wh.register("warehouse_test")
+    rows = spark.sql("SELECT filedate, res_id FROM warehouse_test.listings WHERE filedate = '07'").collect()
+    assert [(r.filedate, r.res_id) for r in rows] == [("07", 2)]
+    assert spark.table("warehouse_test.country_dim").count() == 0
