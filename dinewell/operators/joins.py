@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from dinewell.session import checkpoint_root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write a derived table to the shared checkpoint folder and continue from it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a derived table to shared storage and count its rows.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinewell.functions.geo import coordinates, usable_coordinates
 from dinewell.functions.text import name_key
-from dinewell.operators.joins import materialize
+from dinewell.operators.joins import checkpointed, materialize
 from dinewell.operators.profiles import restaurant_profiles
 from dinewell.operators.ranking import top_k_per_group
 from dinewell.operators.spatial import pairs_within
@@ -76,43 +76,38 @@ def kmeans_city_zones(spark: SparkSession, tables_dir: str, k: int = 8, max_roun
     ends when no city changes, or after ``max_rounds``.
     """
     pts = located_profiles(spark, tables_dir).where(F.col("city").isNotNull()).select("city", "res_id", "lat", "lon")
-    pts, _ = materialize(pts)
+    pts = checkpointed(pts.withColumn("zone", F.lit(-1)))
     seeds = top_k_per_group(pts, ["city"], [F.col("res_id").asc()], k, rank_col="rank", salt_cols=["res_id"])
     centres = seeds.select("city", (F.col("rank") - 1).alias("zone"), F.col("lat").alias("clat"), F.col("lon").alias("clon"))
     centres, n_centres = materialize(centres)
-    assign = None
     for _ in range(max_rounds):
         per_city = centres.groupBy("city").agg(F.collect_list(F.struct("zone", "clat", "clon")).alias("cs"))
         if n_centres <= MAX_BROADCAST_CENTRES:
             per_city = F.broadcast(per_city)
-        nearest = pts.join(per_city, "city").select(
-            "city",
-            "res_id",
-            "lat",
-            "lon",
-            F.array_min(
-                F.transform(
-                    "cs",
-                    lambda c: F.struct(
-                        (F.pow(F.col("lat") - c["clat"], 2) + F.pow(F.col("lon") - c["clon"], 2)).alias("d2"),
-                        c["zone"].alias("zone"),
-                    ),
-                )
-            )["zone"].alias("zone"),
+        nearest = F.array_min(
+            F.transform(
+                "cs",
+                lambda c: F.struct(
+                    (F.pow(F.col("lat") - c["clat"], 2) + F.pow(F.col("lon") - c["clon"], 2)).alias("d2"),
+                    c["zone"].alias("zone"),
+                ),
+            )
+        )["zone"]
+        assigned = checkpointed(
+            pts.join(per_city, "city").select(
+                "city", "res_id", "lat", "lon", nearest.alias("zone"), (nearest != F.col("zone")).alias("moved")
+            )
         )
-        nearest, _ = materialize(nearest)
-        means = nearest.groupBy("city", "zone").agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon"))
-        centres_next = centres.join(means, ["city", "zone"], "left").select(
-            "city", "zone", F.coalesce("mlat", "clat").alias("clat"), F.coalesce("mlon", "clon").alias("clon")
+        means = assigned.groupBy("city", "zone").agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon"))
+        centres = checkpointed(
+            centres.join(means, ["city", "zone"], "left").select(
+                "city", "zone", F.coalesce("mlat", "clat").alias("clat"), F.coalesce("mlon", "clon").alias("clon")
+            )
         )
-        centres_next, n_centres = materialize(centres_next)
-        changed = True
-        if assign is not None:
-            diff = nearest.alias("n").join(assign.alias("o"), ["city", "res_id"]).where(F.col("n.zone") != F.col("o.zone"))
-            changed = not diff.isEmpty()
-        assign, centres = nearest.select("city", "res_id", "zone"), centres_next
-        if not changed:
+        pts = assigned.drop("moved")
+        if assigned.where(F.col("moved")).isEmpty():
             break
+    assign = pts
     counts = assign.groupBy("city", "zone").agg(F.count(F.lit(1)).alias("restaurants"))
     return centres.join(counts, ["city", "zone"], "left").select(
         "city",
