@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dinewell import schemas
 from dinewell.functions.geo import coordinates, usable_coordinates
-from dinewell.functions.numbers import parse_decimal_degrees
 from dinewell.functions.text import cuisine_list, name_key
 from dinewell.operators.joins import join_small
 from dinewell.operators.profiles import latest_listing, restaurant_profiles

@@ -10,7 +10,7 @@ from dinewell.operators.steps import dated_listings
 from dinewell.operators.tsv import write_plain_tsv
 from dinewell.session import new_work_dir
 from dinewell.sources.extracts import parse_extract_lines, read_extract_folder
-from dinewell.sources.tables import read_landed_pages, read_table
+from dinewell.sources.tables import read_landed_pages
 
 RUN_DATE = "2023-07-01"
 LISTING_OUT = [*schemas.LISTING_COLUMNS, "filedate"]
