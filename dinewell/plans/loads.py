@@ -63,7 +63,7 @@ def extracts_to_partitioned_listings(spark: SparkSession, tables_dir: str) -> Da
 
 
 def filedate_day_key_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Step two keyed, as the original job is, by the last two characters of the extract name."""
+    """Step two keyed by the legacy day-of-month key: the last two characters of the extract name."""
     wh, _ = _with_current_listings(spark, tables_dir, "day-key-load")
     with _audit(wh).step("module_2", "filedate_day_key_load"):
         steps.load_extract_lines(wh, read_table(spark, tables_dir, "extract_lines"), key="day")
