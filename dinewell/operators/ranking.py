@@ -62,3 +62,39 @@ def lower_median(df: DataFrame, group_cols: list[str], value_col: str) -> DataFr
     ranks = value_ranks(df, group_cols, value_col)
     qualifying = ranks.where((F.col("below") + F.col("count")) * 2 >= F.col("n"))
     return qualifying.groupBy(*group_cols).agg(F.min(value_col).alias("median"))
+
+
+def running_sum(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    value_col: str,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Running sum of ``value_col`` in ``order_cols`` order within each group, for rows up to and including each row.
+
+    Works without putting a large group (or, with no group columns, the whole
+    table) in one task: rows are range-partitioned on group and order columns,
+    each range partition computes its local running sums, and per-partition
+    totals (one row per group and partition) give every partition the offset
+    of the ranges before it.  Rows with equal group and order values fall in
+    one range partition.
+    """
+    from dinewell.operators.joins import checkpointed
+
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    ranged = checkpointed(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
+    local_w = (
+        Window.partitionBy("_part", *group_cols)
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = ranged.withColumn("_local", F.sum(value_col).over(local_w))
+    totals = ranged.groupBy(*group_cols, "_part").agg(F.sum(value_col).alias("_total"))
+    offset_w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(offset_w), F.lit(0))).drop("_total")
+    joined = local.join(offsets, [*group_cols, "_part"]) if group_cols else local.join(F.broadcast(offsets), "_part")
+    return joined.withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_part")

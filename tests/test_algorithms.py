@@ -140,3 +140,46 @@ def test_kmeans_matches_numpy(spark, scratch):
             lat, lon, n = got[(city, z)]
             assert abs(lat - centres[z][0]) < 1e-9 and abs(lon - centres[z][1]) < 1e-9
             assert n == int((new == z).sum())
+
+
+def test_running_sum_across_range_partitions(spark):
+    from dinewell.operators.ranking import running_sum
+
+    rng = random.Random(9)
+    rows = [("hot" if i % 4 else f"g{i % 5}", rng.randint(0, 50), rng.randint(0, 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    got = running_sum(df, ["g"], ["t"], "v", "cum", num_partitions=7)
+    totals = {}
+    for g, t, v in rows:
+        totals.setdefault(g, {}).setdefault(t, 0)
+        totals[g][t] += v
+    for r in got.select("g", "t", "cum").distinct().collect():
+        below = sum(v for tt, v in totals[r.g].items() if tt < r.t)
+        assert below <= r.cum <= below + totals[r.g][r.t]
+    # the last row of each (group, value) tie carries the full running total
+    last = got.groupBy("g", "t").agg(F.max("cum").alias("m")).collect()
+    for r in last:
+        assert r.m == sum(v for tt, v in totals[r.g].items() if tt <= r.t)
+    ranks = running_sum(df.select("t").distinct().withColumn("one", F.lit(1)), [], ["t"], "one", "rank", num_partitions=5)
+    assert sorted((r.t, r.rank) for r in ranks.collect()) == [(t, i + 1) for i, t in enumerate(sorted({r[1] for r in rows}))]
+
+
+def test_numbering_beyond_the_one_task_bound(spark):
+    from dinewell.operators.manifest import number_in_order
+
+    names = [f"file{i}.json" for i in range(300)] + ["b 1.json", "b+1.json"]
+    df = spark.createDataFrame([(n,) for n in names], "source_file string")
+    small = {r.source_file: r.o for r in number_in_order(df, "source_file", "o").collect()}
+    large = {r.source_file: r.o for r in number_in_order(df, "source_file", "o", max_in_one_task=0).collect()}
+    assert small == large == {n: i + 1 for i, n in enumerate(sorted(names))}
+
+
+def test_late_landing_beyond_the_one_task_bound(spark, sf001, monkeypatch):
+    import dinewell.operators.manifest as manifest
+    import dinewell.plans.landing as landing
+
+    want = sorted(tuple(r) for r in landing.late_landing_files(spark, sf001).collect())
+    monkeypatch.setattr(landing, "MAX_FILES_IN_ONE_TASK", 0)
+    monkeypatch.setattr(manifest, "MAX_FILES_IN_ONE_TASK", 0)
+    got = sorted(tuple(r) for r in landing.late_landing_files(spark, sf001).collect())
+    assert got == want and len(got) > 0
