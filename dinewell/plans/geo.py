@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinewell.functions.geo import coordinates, usable_coordinates
@@ -57,8 +57,10 @@ def duplicate_restaurant_clusters(spark: SparkSession, tables_dir: str) -> DataF
     p = p.where(F.col("name_key").isNotNull() & (F.col("name_key") != "") & F.col("city").isNotNull())
     links = pairs_within(p, 50.0, same_cols=["name_key", "city"])
     labels = connected_components(links)
-    sized = labels.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("label")))
-    return sized.select(F.col("v").alias("res_id"), F.col("label").alias("cluster_id"), F.col("size").cast("bigint"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(
+        F.col("v").alias("res_id"), F.col("label").alias("cluster_id"), F.col("size").cast("bigint")
+    )
 
 
 MAX_BROADCAST_CENTRES = 2_000_000
