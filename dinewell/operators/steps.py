@@ -17,7 +17,7 @@ from dinewell import schemas
 from dinewell.functions.dates import filedate_from_name
 from dinewell.operators.manifest import assign_filedates, source_manifest
 from dinewell.operators.tsv import read_tsv, write_tsv
-from dinewell.operators.warehouse import Warehouse, _fs_path, path_exists
+from dinewell.operators.warehouse import Warehouse, hadoop_path, path_exists
 from dinewell.sources.countries import parse_country_lines
 from dinewell.sources.extracts import parse_extract_lines
 from dinewell.sources.pages import flatten_landed, latest_landings
@@ -42,7 +42,7 @@ def _publish_extract_folders(spark: SparkSession, written: str, extracts_dir: st
     Only folder names change (a metadata operation per extract); an existing
     extract of the same name is an error, as for any existing target.
     """
-    fs, base = _fs_path(spark, written)
+    fs, base = hadoop_path(spark, written)
     jvm = spark.sparkContext._jvm
     published = []
     for status in fs.listStatus(base):
@@ -62,7 +62,7 @@ def _publish_extract_folders(spark: SparkSession, written: str, extracts_dir: st
 def read_extracts(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """All published extracts as typed listing rows plus ``source_file`` (the extract path)."""
     pattern = f"{extracts_dir}/{EXTRACT_PREFIX}*"
-    fs, hpath = _fs_path(spark, pattern)
+    fs, hpath = hadoop_path(spark, pattern)
     if not fs.globStatus(hpath):
         empty = spark.createDataFrame([], schemas.LISTING)
         return empty.withColumn("source_file", F.lit(None).cast("string"))

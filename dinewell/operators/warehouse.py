@@ -39,7 +39,7 @@ SCHEMAS: dict[str, T.StructType] = {
 PARTITIONS: dict[str, list[str]] = {"listings": ["filedate"]}
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,7 +47,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -84,7 +84,7 @@ class Warehouse:
         """
         for table in tables:
             if not self.exists(table):
-                fs, hpath = _fs_path(self.spark, self.path(table))
+                fs, hpath = hadoop_path(self.spark, self.path(table))
                 fs.mkdirs(hpath)
         if database:
             self.register(database, tables)

@@ -48,7 +48,7 @@ def spark_type(name: str) -> T.DataType:
     return _SPARK_TYPES[name]
 
 
-def _nested_struct(paths: list[str], leaf: T.DataType) -> T.StructType:
+def nested_struct(paths: list[str], leaf: T.DataType) -> T.StructType:
     """Build a nested struct whose leaves are the given dotted paths."""
     tree: dict = {}
     for path in paths:
@@ -68,7 +68,7 @@ def _nested_struct(paths: list[str], leaf: T.DataType) -> T.StructType:
 
 # Every leaf is read as text: a leaf may be a JSON number in one file and a
 # quoted string in the next, and a typed leaf would turn "4.5" into NULL.
-RESTAURANT = _nested_struct([f[1] for f in LISTING_FIELDS], T.StringType())
+RESTAURANT = nested_struct([f[1] for f in LISTING_FIELDS], T.StringType())
 LISTING_ELEMENT = T.StructType([T.StructField("restaurant", RESTAURANT, True)])
 PAGE = T.StructType(
     [

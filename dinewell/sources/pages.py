@@ -148,9 +148,9 @@ def drift_elements(landed: DataFrame) -> DataFrame:
     ``kind_<leaf>`` is ``number``, ``string`` or ``missing`` (absent, JSON null
     or under a missing parent).
     """
-    from dinewell.schemas import _nested_struct
+    from dinewell.schemas import nested_struct
 
-    restaurant = _nested_struct([p for _, p in DRIFT_LEAVES], T.VariantType())
+    restaurant = nested_struct([p for _, p in DRIFT_LEAVES], T.VariantType())
     element = T.StructType([T.StructField("restaurant", restaurant, True)])
     page = T.StructType([T.StructField("restaurants", T.ArrayType(element, True), True)])
     no_elements = F.array().cast(T.ArrayType(element, True))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinewell.operators.warehouse import _fs_path
+from dinewell.operators.warehouse import hadoop_path
 
 _PREFIX = "batch="
 
@@ -38,7 +38,7 @@ class KeyedLog:
 
     def read(self) -> DataFrame | None:
         """The table: every committed batch combined by key."""
-        fs, pattern = _fs_path(self.spark, f"{self.path}/{_PREFIX}*")
+        fs, pattern = hadoop_path(self.spark, f"{self.path}/{_PREFIX}*")
         if not fs.globStatus(pattern):
             return None
         rows = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{_PREFIX}*").drop("batch")
