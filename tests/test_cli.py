@@ -33,3 +33,16 @@ def test_steps_over_files(spark, scratch):
     run(spark, ["direct", "--landing", f"{scratch}/landing", "--warehouse", wh_dir, "--run-date", "2024-01-31"])
     assert wh.read("listings").count() == 3
     assert sorted(r.status for r in wh.read("run_log").collect()) == ["SUCCESS"] * 3
+
+
+def test_ingest_over_files_handles_each_file_once(spark, scratch):
+    wh_dir = f"{scratch}/warehouse"
+    args = ["ingest", "--landing", f"{scratch}/landing", "--warehouse", wh_dir, "--checkpoint", f"{scratch}/ckpt",
+            "--run-date", "2024-01-31"]
+    write(f"{scratch}/landing/file1.json", PAGE % (1, 1) + "\n" + PAGE % (2, 2) + "\n")
+    run(spark, args)
+    write(f"{scratch}/landing/file2.json", PAGE % (3, 3) + "\n")
+    run(spark, args)
+    run(spark, args)
+    got = sorted((r.res_id, r.filedate) for r in Warehouse(spark, wh_dir).read("listings").collect())
+    assert got == [(1, "2024-01-31"), (2, "2024-01-31"), (3, "2024-01-31")]
