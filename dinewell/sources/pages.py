@@ -26,7 +26,11 @@ def parse_pages(landed: DataFrame) -> DataFrame:
     nothing follows the value.
     """
     parsed = landed.withColumn("_parsed", F.from_json("body", schemas.PAGES))
-    valid = F.col("_parsed").isNotNull() & F.col("body").rlike(_ENDS_LIKE_JSON)
+    valid = (
+        F.col("_parsed").isNotNull()
+        & F.forall("_parsed", lambda page: page.isNotNull())
+        & F.col("body").rlike(_ENDS_LIKE_JSON)
+    )
     return (
         parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
         .withColumn("pages", F.when(F.col("is_valid"), F.col("_parsed")))

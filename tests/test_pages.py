@@ -69,9 +69,11 @@ def test_validity(spark):
         '[{"restaurants":[]}, 5]',
         '{\n  "restaurants": []\n}',
         '[{"restaurants":[]},{"restaurants":[]}]',
+        '[{"restaurants":[]}, null]',
+        "[]",
     ]
     flags = [r.is_valid for r in parse_pages(lines(spark, bodies)).orderBy("line_no").collect()]
-    assert flags == [True, False, False, False, False, False, False, True, True]
+    assert flags == [True, False, False, False, False, False, False, True, True, False, True]
 
 
 def test_array_of_pages_and_repeats(spark):
