@@ -76,3 +76,18 @@ def test_replayed_batch_counts_once(spark, sf001, scratch):
     table.apply(rows, 1)  # a batch replayed after a failure rewrites its own folder
     got = sorted((r.landed_date, r.city, r.listings) for r in table.read().collect())
     assert got == [("2023-05-01", "A", 4), ("2023-05-02", None, 2)]
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    from dinewell.streaming.jobs import count_city_listings, sum_city_counts
+
+    rows = spark.createDataFrame([("2023-05-01", "A"), ("2023-05-02", None)], "landed_date string, city string")
+    table = KeyedLog(spark, f"{scratch}/counts", count_city_listings, sum_city_counts)
+    for batch_id in range(3):
+        table.apply(rows, batch_id)
+    before = sorted(tuple(r) for r in table.read().collect())
+    table.compact(1)
+    table.apply(rows, 3)
+    after = sorted(tuple(r) for r in table.read().collect())
+    assert before == [("2023-05-01", "A", 3), ("2023-05-02", None, 3)]
+    assert after == [("2023-05-01", "A", 4), ("2023-05-02", None, 4)]
