@@ -286,3 +286,15 @@ def stratified_listing_sample(spark: SparkSession, tables_dir: str, fraction: fl
     """
     rows = stored(spark, tables_dir)
     return rows.where(F.rand(seed) < F.lit(fraction)).select(*schemas.LISTING_COLUMNS, "filedate")
+
+
+def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City names written in more than one way: texts that agree once trimmed, spaced and lower-cased.
+
+    Every report groups cities by their exact text, so variants split one city
+    into several groups; this lists each variant with its listing rows.
+    """
+    rows = stored(spark, tables_dir).where(F.col("city").isNotNull())
+    per_text = rows.groupBy("city").agg(F.count(F.lit(1)).alias("listings")).withColumn("city_key", name_key("city"))
+    variants = per_text.groupBy("city_key").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
+    return per_text.join(variants, "city_key").select("city_key", "city", "listings", "variants")

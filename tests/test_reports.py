@@ -134,3 +134,16 @@ def test_duplicate_clusters_chain_through_links(spark, scratch):
     rows.write.parquet(f"{scratch}/stored_listings.parquet")
     got = sorted((r.res_id, r.cluster_id, r.size) for r in geo.duplicate_restaurant_clusters(spark, scratch).collect())
     assert got == [(10, 10, 3), (11, 10, 3), (12, 10, 3)]
+
+
+def test_city_spelling_variants(spark, scratch):
+    rows = _listing(spark, [
+        {"res_id": 1, "city": "North Port", "filedate": "2023-05-01"},
+        {"res_id": 2, "city": " north  port", "filedate": "2023-05-01"},
+        {"res_id": 3, "city": "North Port", "filedate": "2023-05-02"},
+        {"res_id": 4, "city": "Southport", "filedate": "2023-05-01"},
+        {"res_id": 5, "city": None, "filedate": "2023-05-01"},
+    ])
+    rows.write.parquet(f"{scratch}/stored_listings.parquet")
+    got = sorted(tuple(r) for r in listings.city_spelling_variants(spark, scratch).collect())
+    assert got == [("north port", " north  port", 1, 2), ("north port", "North Port", 2, 2)]
