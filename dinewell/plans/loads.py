@@ -217,5 +217,3 @@ def country_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.array_sort(F.collect_set("country")).alias("names"), F.count(F.lit(1)).alias("lines"))
         .where(F.col("lines") >= 2)
     )
-
-
