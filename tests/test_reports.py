@@ -147,3 +147,21 @@ def test_city_spelling_variants(spark, scratch):
     rows.write.parquet(f"{scratch}/stored_listings.parquet")
     got = sorted(tuple(r) for r in listings.city_spelling_variants(spark, scratch).collect())
     assert got == [("north port", " north  port", 1, 2), ("north port", "North Port", 2, 2)]
+
+
+def test_route_reconciliation_counts_multiset_overlap(spark):
+    from dinewell.plans.reconcile import reconcile_routes
+
+    direct = _listing(spark, [
+        {"res_id": 1, "name": "tab\there", "filedate": "2023-07-01"},
+        {"res_id": 2, "name": "plain", "filedate": "2023-07-01"},
+        {"res_id": 2, "name": "plain", "filedate": "2023-07-01"},
+        {"res_id": 3, "name": "x", "filedate": "2023-07-02"},
+    ])
+    text = _listing(spark, [
+        {"res_id": 1, "name": '"tab', "filedate": "2023-07-01"},
+        {"res_id": 2, "name": "plain", "filedate": "2023-07-01"},
+        {"res_id": 3, "name": "x", "filedate": "2023-07-02"},
+    ])
+    got = sorted(tuple(r) for r in reconcile_routes(direct, text).collect())
+    assert got == [("2023-07-01", 3, 2, 1, 2, 1), ("2023-07-02", 1, 1, 1, 0, 0)]
