@@ -85,14 +85,41 @@ def _file_name(c: Column) -> Column:
     return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
 
 
-def read_page_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Landed JSON page files read directly with the explicit page schema.
+def _inferred_restaurants(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Read with schema inference, then cast ``restaurants`` to the page schema.
+
+    Inference costs an extra pass over the files, and a leaf that no file
+    holds is absent from the inferred schema; the cast through JSON text turns
+    the inferred layout into the explicit one, absent leaves becoming NULL.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    raw = reader.json(path)
+    restaurants_type = schemas.PAGE["restaurants"].dataType
+    if "restaurants" in raw.columns:
+        restaurants = F.from_json(F.to_json(F.col("restaurants")), restaurants_type)
+    else:
+        restaurants = F.lit(None).cast(restaurants_type)
+    return raw.select(F.col("_metadata"), restaurants.alias("restaurants"))
+
+
+def read_page_files(spark: SparkSession, path: str, multi_line: bool = False, infer: bool = False) -> DataFrame:
+    """Landed JSON page files read directly, by default with the explicit page schema.
 
     One row per page with ``source_file``, ``landed_at`` (file modification
     time) and ``restaurants``.  Each line is one page unless ``multi_line`` is
     set for pretty-printed files (then each file is one JSON value, read by one
-    task).  A line holding an array of pages gives one row per page.
+    task).  A line holding an array of pages gives one row per page.  With
+    ``infer`` the schema is inferred from the files first.
     """
+    if infer:
+        pages = _inferred_restaurants(spark, path, multi_line)
+        return pages.select(
+            _file_name(F.col("_metadata.file_name")).alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            "restaurants",
+        )
     reader = spark.read.schema(schemas.PAGE).option("mode", "PERMISSIVE")
     if multi_line:
         reader = reader.option("multiLine", "true")

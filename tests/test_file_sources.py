@@ -62,3 +62,12 @@ def test_plain_tsv_loses_structure(spark, scratch):
     write_plain_tsv(df, f"{scratch}/plain")
     back = parse_extract_lines(read_extract_folder(spark, f"{scratch}/plain")).collect()[0]
     assert back.name == '"tab' and back.country_id is None
+
+
+def test_inferred_schema_reads_the_same_rows(spark, scratch):
+    write(f"{scratch}/inf/a.json", PAGE % (1, 1, "4.5") + "\n")
+    write(f"{scratch}/inf/b.json", '{"restaurants":[{"restaurant":{"R":{"res_id":"2"},"user_rating":{"aggregate_rating":3.5}}}]}\n')
+    explicit = flatten_page_files(read_page_files(spark, f"{scratch}/inf")).collect()
+    inferred = flatten_page_files(read_page_files(spark, f"{scratch}/inf", infer=True)).collect()
+    assert sorted(explicit) == sorted(inferred)
+    assert sorted((r.res_id, r.aggregate_rating, r.city) for r in inferred) == [(1, 4.5, None), (2, 3.5, None)]
