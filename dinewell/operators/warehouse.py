@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "country_dim": COUNTRY_DIM,
     "run_log": schemas.RUN_LOG,
     "alerts": schemas.ALERT,
+    "quarantine": schemas.LANDED_LINE,
 }
 PARTITIONS: dict[str, list[str]] = {"listings": ["filedate"]}
 

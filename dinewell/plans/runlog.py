@@ -22,8 +22,13 @@ def parsed_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert per distinct FAILED record."""
-    return alerts_of(parsed_run_log(spark, tables_dir))
+    """One alert per distinct FAILED record, written to the alert table and read back."""
+    from dinewell.operators.warehouse import Warehouse
+    from dinewell.session import new_work_dir
+
+    wh = Warehouse(spark, new_work_dir(spark, "alerts") + "/warehouse")
+    wh.append("alerts", alerts_of(parsed_run_log(spark, tables_dir)))
+    return wh.read("alerts")
 
 
 def timed_records(records: DataFrame) -> DataFrame:

@@ -80,3 +80,16 @@ def test_array_of_pages_and_repeats(spark):
     page = '{"restaurants":[{"restaurant":{"R":{"res_id":5}}},{"restaurant":{"R":{"res_id":5}}}]}'
     out = flatten_landed(lines(spark, [f"[{page},{page}]", FULL[:50]])).collect()
     assert [r.res_id for r in out] == [5, 5, 5, 5]
+
+
+def test_quarantine_sets_bad_lines_aside_and_loads_the_rest(spark, scratch):
+    from dinewell.operators.warehouse import Warehouse
+    from dinewell.plans.landing import quarantine_bad_lines
+
+    wh = Warehouse(spark, scratch)
+    wh.create_tables()
+    quarantine_bad_lines(wh, lines(spark, [FULL, FULL[:60], '{"restaurants":[]}']), "2024-01-30")
+    bad = wh.read("quarantine").collect()
+    assert [(r.line_no, r.body) for r in bad] == [(2, FULL[:60])]
+    loaded = wh.read("listings").collect()
+    assert [(r.res_id, r.filedate) for r in loaded] == [(101, "2024-01-30")]
