@@ -187,8 +187,7 @@ def near_duplicates(
     members = checkpointed(members.join(buckets.drop("size"), "band"))
     pairs = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     likely = checkpointed(_likely(pairs, firsts, threshold))
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    links = checkpointed(_confirmed(best, docs, id_col, text_col, words, threshold))
+    links = checkpointed(_confirmed(likely, docs, id_col, text_col, words, threshold))
     groups = checkpointed(connected_components(links))
 
     # buckets whose members are not yet in one group: those outside the leader's group meet all others
