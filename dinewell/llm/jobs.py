@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinewell.llm import decontamination, near_duplicates, packing, secret_scan
+from dinewell.llm import decontamination, language_model, near_duplicates, packing, secret_scan
 from dinewell.sources.tables import read_table
 
 
@@ -45,3 +45,10 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of four-word shingles, its group of near copies and whether it is the one kept."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's text is, by models that learn from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
