@@ -9,11 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinewell.llm import decontamination, near_duplicates, packing, secret_scan
+from dinewell.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
 from dinewell.session import new_work_dir
 from dinewell.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that a model of the labelled ones rejects as toxic."""
+    labels = read_table(spark, tables_dir, "labels")
+    model = toxicity.train(toxicity.training_texts(docs, labels, "doc_id", "text", "toxic"))
+    return toxicity.without_toxic(docs, model)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return near_duplicates.without_near_duplicates(docs)
@@ -35,6 +42,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_benchmark_leaks),
     ("secrets", mask_credentials),

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinewell.llm import decontamination, language_model, near_duplicates, packing, secret_scan
+from dinewell.llm import decontamination, language_model, near_duplicates, packing, quality, secret_scan, token_counts, toxicity
+from dinewell.session import new_work_dir
 from dinewell.sources.tables import read_table
 
 
@@ -52,3 +53,27 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that learns from two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = toxicity.train(toxicity.training_texts(docs, labels, "doc_id", "text", "toxic"))
+    scores = toxicity.score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.REJECTED).cast("int").alias("predicted"))
+
+
+def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after a first batch with all documents."""
+    totals = token_counts.TokenTotals(spark, f"{new_work_dir(spark, 'token-totals')}/totals")
+    totals.commit("first load", token_counts.inserted(token_counts.count_tokens(read_table(spark, tables_dir, "documents"))))
+    return totals.read()
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether it is worth keeping."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = quality.score_documents(docs, quality.train(docs, read_table(spark, tables_dir, "labels")))
+    return scores.withColumn("keep", F.col("score") >= 0.5)

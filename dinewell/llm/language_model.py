@@ -5,12 +5,13 @@ context seen in training; if it never followed that context, the model pays
 for an escape and asks the next shorter one, where all bytes that the longer
 context knows are excluded.  What may be excluded is fixed once training ends,
 so each context stores its totals after exclusion and scoring is table lookups
-over whole batches of texts.
+over whole batches of texts.  Each different byte that followed a context takes
+half a count from its own and gives it to the escape.
 
-Sequences of bytes are kept if they make up one in four million of all
-training bytes or more.  At most four million can, so the trie that every task
-holds is bounded whatever the size of the corpus.  Word frequencies have no
-such bound: frequent words are looked up in the same way, the others are joined.
+All sequences of bytes are counted; the trie that every task holds has room
+for the two million most frequent ones, so it is bounded whatever the size of
+the corpus.  Word frequencies have no such bound: the most frequent words are
+looked up in the same way, and the others are joined.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from dinewell.llm.buffers import text_slices, word_hashes
 from dinewell.operators.joins import checkpointed
 
 ORDER = 5
-LEAST_SHARE = 2.0**-22
+#: Sequences of bytes, and words, that are sent to every task at most.
+ROOM = 2_000_000
 #: The key of the token that ends each text.
 END_OF_TEXT = 0
 _BYTES, _WORDS = 0, 1
@@ -123,7 +125,7 @@ class ByteModel:
     @cached_property
     def _seen(self) -> np.ndarray:
         top = self.levels[0]
-        return np.log10(top["counts"] / (top["total"] + top["kinds"])[top["owner"]])
+        return np.log10((top["counts"] - 0.5) / top["total"][top["owner"]])
 
     def log_probabilities(self, sequences: np.ndarray) -> np.ndarray:
         """log10 of the chance of each sequence's last byte after the others."""
@@ -151,9 +153,9 @@ class ByteModel:
                 kinds = np.where(above >= 0, longer["rest_kinds"][above], kinds)
             known = open_ & (context >= 0)
             hit = known & (place >= 0)
-            result[hit] += np.log10(level["counts"][place[hit]] / (total + kinds)[hit])
+            result[hit] += np.log10((level["counts"][place[hit]] - 0.5) / total[hit])
             escape = known & ~hit & (kinds > 0)
-            result[escape] += np.log10(kinds[escape] / (total + kinds)[escape])
+            result[escape] += np.log10(0.5 * kinds[escape] / total[escape])
             open_ &= ~hit
             above = np.where(context >= 0, context, -1)
         never = max(1, 256 - len(self.levels[-1]["counts"]))
@@ -191,9 +193,20 @@ def training_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     return counts.groupBy("kind", "key").agg(F.sum("count").alias("count"))
 
 
-def _frequent(counts: DataFrame, kind: int, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts that make up ``LEAST_SHARE`` of all or more, so 1 / LEAST_SHARE at most."""
-    found = counts.where((F.col("kind") == kind) & (F.col("count") >= total * LEAST_SHARE)).select("key", "count").toArrow()
+def _least_level(counts: DataFrame, kind: int, room: int) -> int:
+    """The lowest level of counts from which on ``kind`` has at most ``room`` keys."""
+    levels = counts.where(F.col("kind") == kind).groupBy("level").agg(F.count("*").alias("keys")).orderBy(F.desc("level")).collect()
+    held, least = 0, 1 << 30
+    for row in levels:
+        held += row["keys"]
+        if held > room:
+            break
+        least = row["level"]
+    return least
+
+
+def _frequent(counts: DataFrame, kind: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    found = counts.where((F.col("kind") == kind) & (F.col("level") >= least)).select("key", "count").toArrow()
     return found["key"].to_numpy().view(np.uint64), found["count"].to_numpy()
 
 
@@ -209,15 +222,16 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    counts = checkpointed(training_counts(rows.where("train"), order))
+    # levels are eighths of a power of two, so there are a few hundred at most
+    level = F.floor(8 * F.log2("count")).cast("int")
+    counts = checkpointed(training_counts(rows.where("train"), order).withColumn("level", level))
     sums = {row.kind: row for row in counts.groupBy("kind").agg(F.sum("count").alias("total"), F.count("*").alias("kinds")).collect()}
     total, kinds = (sums[_WORDS].total, sums[_WORDS].kinds) if sums else (0, 0)
     scale = total + 0.5 * (kinds + 1)
-    words, word_counts = _frequent(counts, _WORDS, total)
-    bytes_total = sums[_BYTES].total if sums else 0
+    least = _least_level(counts, _WORDS, ROOM)
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(ByteModel(*_frequent(counts, _BYTES, bytes_total), order))
-    known_words = context.broadcast((words, word_counts))
+    model = context.broadcast(ByteModel(*_frequent(counts, _BYTES, _least_level(counts, _BYTES, ROOM)), order))
+    known_words = context.broadcast(_frequent(counts, _WORDS, least))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = known_words.value
@@ -249,7 +263,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     schema = f"id {id_type}, train boolean, row bigint, n_tokens bigint, frequent bigint, part double, score double, others array<bigint>"
     scores = checkpointed(rows.mapInArrow(scored, schema))
     others = scores.select("row", F.explode("others").alias("key"))
-    rare = counts.where((F.col("kind") == _WORDS) & (F.col("count") < total * LEAST_SHARE)).select("key", "count")
+    rare = counts.where((F.col("kind") == _WORDS) & (F.col("level") < least)).select("key", "count")
     seen = F.coalesce("count", F.lit(0))
     rest = others.join(rare, "key", "left").groupBy("row").agg(
         F.sum(F.log10((seen + 0.5) / F.lit(scale))).alias("rest"), F.sum((seen > 0).cast("bigint")).alias("also")
