@@ -31,7 +31,7 @@ from dinewell.operators.joins import checkpointed, join_small
 BANDS, BAND_ROWS = 44, 6
 BATCH = 66
 MISS = 1e-6
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 32_000_000
 
 _SIZE = BANDS * BAND_ROWS
 _draws = np.random.default_rng(7)
@@ -117,6 +117,16 @@ def least_matches(threshold: float, miss: float = MISS) -> list[tuple[int, int]]
     return needed
 
 
+def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the binary ``value`` of both ends as sa and sb.
+
+    Values (id, value) are sent to all tasks if their bytes are few, else joined by a shuffle.
+    """
+    size = values.agg(F.sum(F.length("value"))).first()[0] or 0
+    side = F.broadcast(values) if size <= BROADCAST_BYTES else values
+    return pairs.join(side.toDF("a", "sa"), "a").join(side.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+
+
 def _likely(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) that pass the sequential test, with the number of equal signature values."""
     needed = least_matches(threshold)
@@ -130,8 +140,7 @@ def _likely(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFr
                 alive, before = alive[matches[alive] >= least], compared
             yield batch[["a", "b"]].assign(matches=matches).iloc[alive]
 
-    sides = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
-    both = pairs.join(sides, "a").join(sides.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+    both = _with_values(pairs, signatures.select("id", F.col("signature").alias("value")))
     types = dict(pairs.dtypes)
     return both.mapInPandas(tested, f"a {types['a']}, b {types['b']}, matches bigint")
 
@@ -160,7 +169,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wo
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     rows = join_small(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), wanted, "id", "left_semi", BROADCAST_ROWS)
     found = checkpointed(rows.mapInArrow(sets, f"id {types['a']}, shingles binary"))
-    both = pairs.join(found.toDF("a", "sa"), "a").join(found.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+    both = _with_values(pairs, found.toDF("id", "value"))
     return both.mapInPandas(compared, f"a {types['a']}, b {types['b']}")
 
 
@@ -200,7 +209,8 @@ def near_duplicates(
     rest = outside.alias("x").join(mixed.alias("y"), F.col("x.band") == F.col("y.band"))
     rest = rest.where(near & (F.col("x.own") != F.col("y.own")))
     rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    rest = checkpointed(_likely(rest, firsts, threshold).select("a", "b"))
+    open_ = checkpointed(firsts.join(mixed.select("id").distinct(), "id", "left_semi"))
+    rest = checkpointed(_likely(rest, open_, threshold).select("a", "b"))
     more = _confirmed(rest, docs, id_col, text_col, words, threshold)
     groups = checkpointed(connected_components(checkpointed(links.union(more))))
 
