@@ -100,7 +100,7 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         if args.archive:
             reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", args.archive)
         with audit.step("module_1", "ingest"):
-            ingest_pages(_landed_lines(reader.text(args.landing)), wh.path("listings"), args.checkpoint, args.run_date)
+            ingest_pages(_landed_lines(reader.text(args.landing)), wh.path("ingested_listings"), args.checkpoint, args.run_date)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -12,7 +12,7 @@ _COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def strip_cr(c: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def split_quoted_csv(line: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinewell.functions.dates import format_log_time, utc_wall_clock
+from dinewell.operators.warehouse import path_exists
 from dinewell.schemas import RUN_LOG, RUN_LOG_COLUMNS
 
 FAILED_BODY = "Status :FAILED"
@@ -78,10 +79,9 @@ def append_run_log(records: DataFrame, path: str, skip_loaded: bool = False) ->
 
 
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(RUN_LOG).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], RUN_LOG)
+    return spark.read.schema(RUN_LOG).parquet(path)
 
 
 class StepAudit:

@@ -20,6 +20,6 @@ WITH lines AS (
 )
 SELECT job_id, job_step, command, start_time, end_time, status,
        try_strptime('20' || job_id[5:6] || '-' || job_id[3:4] || '-' || job_id[1:2], '%Y-%m-%d')::DATE AS id_date,
-       TRY_CAST(job_id[7:] AS BIGINT) AS epoch_s,
-       coalesce(TRY_CAST(job_id[7:] AS BIGINT) = epoch(s)::BIGINT, false) AS start_matches
+       TRY_CAST(job_id[9:] AS BIGINT) AS epoch_s,
+       coalesce(TRY_CAST(job_id[9:] AS BIGINT) = epoch(s)::BIGINT, false) AS start_matches
 FROM timed WHERE regexp_full_match(job_id, '[0-9]{9,}')

@@ -281,11 +281,13 @@ def approx_top_cuisines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_listing_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20230701) -> DataFrame:
     """Bernoulli sample of listing rows at the same rate in every city.
 
-    Each row is kept independently with probability ``fraction``; equal rates
+    Each row is kept with probability ``fraction`` by a hash of the seed and its
+    place in its file, so a seed gives the same rows however files are split; equal rates
     across strata make it a stratified sample without listing the cities.
     """
-    rows = stored(spark, tables_dir)
-    return rows.where(F.rand(seed) < F.lit(fraction)).select(*schemas.LISTING_COLUMNS, "filedate")
+    rows = read_table(spark, tables_dir, "stored_listings")
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index") / F.lit(2.0**64) + 0.5
+    return rows.where(draw < F.lit(fraction)).select(*schemas.LISTING_COLUMNS, "filedate")
 
 
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def job_id_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split job ids into their ddMMyyMM date part and epoch seconds and check the start."""
     t = timed_records(parsed_run_log(spark, tables_dir)).where(F.col("job_id").rlike(r"^[0-9]{9,}$"))
     date_text = F.concat(F.lit("20"), F.substring("job_id", 5, 2), F.lit("-"), F.substring("job_id", 3, 2), F.lit("-"), F.substring("job_id", 1, 2))
-    epoch = F.substring(F.col("job_id"), 7, 1 << 20).try_cast("bigint")
+    epoch = F.substring(F.col("job_id"), 9, 1 << 20).try_cast("bigint")
     return t.select(
         *RUN_LOG_COLUMNS,
         F.try_to_date(date_text, "yyyy-MM-dd").alias("id_date"),

@@ -14,9 +14,17 @@ from pyspark.sql import types as T
 from dinewell import schemas
 from dinewell.functions.numbers import parse_typed
 
-# A complete JSON value ends with its closing bracket; Spark's parser stops at
-# the end of the first value and would otherwise accept trailing text.
-_ENDS_LIKE_JSON = r"[}\]]\s*$"
+
+def _is_one_value(body: Column) -> Column:
+    """Whether a text is one complete JSON value.
+
+    Spark's parser stops after the first value and ignores what follows.  Put
+    into an array, two values are two elements; put into an object, trailing
+    brackets or text make it malformed.
+    """
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    member = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string")["value"]
+    return (F.size(elements) == 1) & member.isNotNull()
 
 
 def parse_pages(landed: DataFrame) -> DataFrame:
@@ -29,7 +37,7 @@ def parse_pages(landed: DataFrame) -> DataFrame:
     valid = (
         F.col("_parsed").isNotNull()
         & F.forall("_parsed", lambda page: page.isNotNull())
-        & F.col("body").rlike(_ENDS_LIKE_JSON)
+        & _is_one_value(F.col("body"))
     )
     return (
         parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dinewell import schemas
 from dinewell.operators.audit import failure_alerts
-from dinewell.operators.warehouse import SCHEMAS
+from dinewell.operators.warehouse import SCHEMAS, hadoop_path
 from dinewell.schemas import RUN_LOG_COLUMNS
 from dinewell.session import new_work_dir
 from dinewell.sources.pages import flatten_landed
@@ -40,8 +40,14 @@ def stream_files(spark: SparkSession, folder: str, schema, name_glob: str | None
     return reader.parquet(folder)
 
 
-def _table_schema(spark: SparkSession, tables_dir: str, name: str):
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A whole input table as a stream, whether it is one file or a folder of part files."""
+    folder, file = tables_dir.rstrip("/"), f"{name}.parquet"
+    schema = spark.read.parquet(f"{folder}/{file}").schema
+    files, path = hadoop_path(spark, f"{folder}/{file}")
+    if files.getFileStatus(path).isDirectory():
+        return stream_files(spark, f"{folder}/{file}", schema)
+    return stream_files(spark, folder, schema, file)  # a file stream needs a folder to watch
 
 
 def _run(writer, available_now: bool = True):
@@ -74,8 +80,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 def incremental_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed page lines into a listing table partitioned by run date."""
     work = new_work_dir(spark, "page-ingest")
-    schema = _table_schema(spark, tables_dir, "search_pages")
-    lines = stream_files(spark, tables_dir, schema, "search_pages.parquet")
+    lines = stream_table(spark, tables_dir, "search_pages")
     ingest_pages(lines, f"{work}/listings", f"{work}/checkpoint", RUN_DATE)
     return read_ingested(spark, f"{work}/listings").select(*schemas.LISTING_COLUMNS, "filedate")
 
@@ -95,8 +100,7 @@ def stream_failure_alerts(lines: DataFrame, target: str, checkpoint: str) -> Non
 def streaming_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming alerts for failed run records, never repeated across restarts."""
     work = new_work_dir(spark, "stream-alerts")
-    schema = _table_schema(spark, tables_dir, "run_log_lines")
-    stream_failure_alerts(stream_files(spark, tables_dir, schema, "run_log_lines.parquet"), f"{work}/alerts", f"{work}/checkpoint")
+    stream_failure_alerts(stream_table(spark, tables_dir, "run_log_lines"), f"{work}/alerts", f"{work}/checkpoint")
     return spark.read.schema(schemas.ALERT).parquet(f"{work}/alerts")
 
 
@@ -117,18 +121,23 @@ def run_keyed(stream: DataFrame, table: KeyedLog, checkpoint: str) -> None:
     _run(writer)
 
 
+def read_keyed(stream: DataFrame, table: KeyedLog) -> DataFrame:
+    """The table that ``stream`` feeds, empty if nothing has landed."""
+    rows = table.read()
+    return table.combine(table.partial(stream.sparkSession.createDataFrame([], stream.schema))) if rows is None else rows
+
+
 def streaming_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of listings per landing day and city as pages land."""
     work = new_work_dir(spark, "stream-city-counts")
-    schema = _table_schema(spark, tables_dir, "search_pages")
-    lines = stream_files(spark, tables_dir, schema, "search_pages.parquet")
+    lines = stream_table(spark, tables_dir, "search_pages")
     listings = flatten_landed(lines, keep=["landed_at"]).select(
         F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("landed_at").cast("timestamp_ntz"))).alias("landed_date"),
         "city",
     )
     table = KeyedLog(spark, f"{work}/city_counts", count_city_listings, sum_city_counts)
     run_keyed(listings, table, f"{work}/checkpoint")
-    return table.read().select("landed_date", "city", "listings")
+    return read_keyed(listings, table).select("landed_date", "city", "listings")
 
 
 RATING_COLUMNS = ["res_id", "aggregate_rating", "rating_text", "votes", "landed_at"]
@@ -143,12 +152,11 @@ def latest_ratings(rows: DataFrame) -> DataFrame:
 def streaming_latest_rating_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert each restaurant's latest seen rating and votes into a table keyed by res_id."""
     work = new_work_dir(spark, "stream-latest-rating")
-    schema = _table_schema(spark, tables_dir, "search_pages")
-    lines = stream_files(spark, tables_dir, schema, "search_pages.parquet")
+    lines = stream_table(spark, tables_dir, "search_pages")
     listings = flatten_landed(lines, keep=["landed_at"]).where(F.col("res_id").isNotNull())
     table = KeyedLog(spark, f"{work}/latest_ratings", latest_ratings, latest_ratings)
     run_keyed(listings, table, f"{work}/checkpoint")
-    return table.read().select(*RATING_COLUMNS)
+    return read_keyed(listings, table).select(*RATING_COLUMNS)
 
 
 LINE_COLUMNS = ["source_file", "line_no", "body", "first_landed"]
@@ -171,8 +179,7 @@ def first_landings(rows: DataFrame) -> DataFrame:
 def streaming_page_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass each distinct landed line once, with its earliest landing time."""
     work = new_work_dir(spark, "stream-page-dedup")
-    schema = _table_schema(spark, tables_dir, "search_pages")
-    lines = stream_files(spark, tables_dir, schema, "search_pages.parquet")
+    lines = stream_table(spark, tables_dir, "search_pages")
     table = KeyedLog(spark, f"{work}/distinct_lines", first_landings, first_landings)
     run_keyed(lines, table, f"{work}/checkpoint")
-    return table.read().select(*LINE_COLUMNS)
+    return read_keyed(lines, table).select(*LINE_COLUMNS)

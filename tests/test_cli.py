@@ -6,6 +6,7 @@ import os
 
 from dinewell.__main__ import run
 from dinewell.operators.warehouse import Warehouse
+from dinewell.streaming.jobs import read_ingested
 
 PAGE = '{"restaurants":[{"restaurant":{"R":{"res_id":%d},"name":"Place %d","location":{"country_id":1}}}]}'
 
@@ -44,5 +45,19 @@ def test_ingest_over_files_handles_each_file_once(spark, scratch):
     write(f"{scratch}/landing/file2.json", PAGE % (3, 3) + "\n")
     run(spark, args)
     run(spark, args)
-    got = sorted((r.res_id, r.filedate) for r in Warehouse(spark, wh_dir).read("listings").collect())
+    got = sorted((r.res_id, r.filedate) for r in read_ingested(spark, f"{wh_dir}/ingested_listings").collect())
     assert got == [(1, "2024-01-31"), (2, "2024-01-31"), (3, "2024-01-31")]
+
+
+def test_ingest_leaves_the_listing_table_readable(spark, scratch):
+    wh_dir = f"{scratch}/warehouse"
+    direct = lambda name: ["direct", "--landing", f"{scratch}/{name}", "--warehouse", wh_dir, "--run-date", "2024-01-31"]
+    write(f"{scratch}/one/file1.json", PAGE % (1, 1) + "\n")
+    write(f"{scratch}/two/file1.json", PAGE % (2, 2) + "\n")
+    write(f"{scratch}/three/file1.json", PAGE % (3, 3) + "\n" + PAGE % (4, 4) + "\n")
+    run(spark, direct("one"))
+    run(spark, ["ingest", "--landing", f"{scratch}/two", "--warehouse", wh_dir, "--checkpoint", f"{scratch}/ckpt", "--run-date", "2024-01-31"])
+    assert [r.res_id for r in Warehouse(spark, wh_dir).read("listings").collect()] == [1]
+    run(spark, direct("three"))
+    assert sorted(r.res_id for r in Warehouse(spark, wh_dir).read("listings").collect()) == [3, 4]
+    assert [r.res_id for r in read_ingested(spark, f"{wh_dir}/ingested_listings").collect()] == [2]
