@@ -7,9 +7,11 @@ as the posterior chance that it is similar enough falls below a chosen miss
 probability.  What remains is confirmed on the full sets.
 
 Documents with equal sets count as one from the start.  In a bucket of
-candidates each document is first compared with the bucket's smallest id; only
-documents that are not in one group by then are compared with the others, so a
-large group of copies needs about one comparison per copy and band.
+candidates each document is first compared with the bucket's smallest id, so a
+large group of copies needs about one comparison per copy and band.  Documents
+left outside that id's group then meet all others of their buckets.  They do so
+in blocks of bounded size inside tasks, which return the links that join groups
+and no row per pair.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ BANDS, BAND_ROWS = 44, 6
 BATCH = 66
 MISS = 1e-6
 BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 32_000_000
+#: A block holds about this many rows, or shingles, on each side.
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 2_000_000
 
 _SIZE = BANDS * BAND_ROWS
 _draws = np.random.default_rng(7)
@@ -117,13 +121,15 @@ def least_matches(threshold: float, miss: float = MISS) -> list[tuple[int, int]]
     return needed
 
 
-def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the binary ``value`` of both ends as sa and sb.
-
-    Values (id, value) are sent to all tasks if their bytes are few, else joined by a shuffle.
-    """
+def _sendable(values: DataFrame) -> DataFrame:
+    """Values (id, value), to be sent to all tasks if their bytes are few, else joined by a shuffle."""
     size = values.agg(F.sum(F.length("value"))).first()[0] or 0
-    side = F.broadcast(values) if size <= BROADCAST_BYTES else values
+    return F.broadcast(values) if size <= BROADCAST_BYTES else values
+
+
+def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the binary ``value`` of both ends as sa and sb."""
+    side = _sendable(values)
     return pairs.join(side.toDF("a", "sa"), "a").join(side.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
 
 
@@ -145,17 +151,24 @@ def _likely(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFr
     return both.mapInPandas(tested, f"a {types['a']}, b {types['b']}, matches bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    percent = round(100 * threshold)
-    types = dict(pairs.dtypes)
+def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The shingles of the documents (id, text) whose id is in ``ids``, as (id, value)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles = [b""] * batch.num_rows
             for row, found in shingle_sets(batch.column("text"), words):
                 shingles[row] = found.tobytes()
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "shingles": pa.array(shingles, pa.binary())})
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "value": pa.array(shingles, pa.binary())})
+
+    rows = join_small(docs, ids, "id", "left_semi", BROADCAST_ROWS)
+    return checkpointed(rows.mapInArrow(sets, f"id {dict(docs.dtypes)['id']}, value binary"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    percent = round(100 * threshold)
+    types = dict(pairs.dtypes)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,12 +180,102 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wo
             yield batch.loc[similar, ["a", "b"]]
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows = join_small(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), wanted, "id", "left_semi", BROADCAST_ROWS)
-    found = checkpointed(rows.mapInArrow(sets, f"id {types['a']}, shingles binary"))
-    both = _with_values(pairs, found.toDF("id", "value"))
+    both = _with_values(pairs, _full_sets(docs, wanted, words))
     return both.mapInPandas(compared, f"a {types['a']}, b {types['b']}")
 
 
+def _blocks(members: DataFrame, threshold: float) -> DataFrame:
+    """Deal out members so that each one outside a group meets all of similar size in one block each.
+
+    ``members`` has one row per ``home`` (a group) and ``id``; ``own`` is the
+    member's present group.  Those of another group than ``home`` become rows
+    with ``probe`` set, besides the row that every member has.  Sets whose
+    similarity reaches the threshold lie at most one size level apart.
+    """
+    width = 1.001 * max(-math.log(threshold), 0.01)
+    level = F.floor(F.log("n_shingles") / width).cast("int")
+    members = members.select("home", "id", "own", level.alias("level"))
+    probes = members.where("own <> home").withColumn("level", F.explode(F.sequence(F.col("level") - 1, F.col("level") + 1)))
+    dealt = members.withColumn("probe", F.lit(False)).unionByName(probes.withColumn("probe", F.lit(True)))
+    fit = F.greatest(F.lit(1), F.least(F.lit(BLOCK_ROWS), F.floor(BLOCK_SHINGLES / F.exp((F.col("level") + 2) * width))))
+    blocks = lambda side: F.ceil(F.count_if(side) / fit).cast("int")
+    grid = dealt.groupBy("home", "level").agg(blocks(F.col("probe")).alias("down"), blocks(~F.col("probe")).alias("across"))
+    dealt = dealt.join(grid.where("down > 0 and across > 0"), ["home", "level"])
+    sides = lambda probe, other: F.when(F.col("probe"), probe).otherwise(other)
+    own = F.pmod(F.xxhash64("id"), sides(F.col("down"), F.col("across"))).cast("int")
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), sides(F.col("across"), F.col("down")) - 1)))
+    return dealt.select("home", "level", sides(own, F.col("met")).alias("down"), sides(F.col("met"), own).alias("across"), "id", "own", "probe")
+
+
+def _sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+    """The groups of a block's rows as numbers, its member rows, and each probe row with the members it has to meet.
+
+    Of two probes, the one with the larger id meets the other.
+    """
+    owns, homes = block["own"].to_pandas(), block["home"].to_pandas()
+    ranks, inside = pd.factorize(block["id"].to_pandas(), sort=True)[0], (owns == homes).to_numpy()
+    probe = block["probe"].to_numpy()
+    others = np.flatnonzero(~probe)
+    return pd.factorize(owns)[0], others, ((row, inside[others] | (ranks[others] < ranks[row])) for row in np.flatnonzero(probe))
+
+
+def _likely_members(blocks: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+    """The members (home, id) for which the sequential test leaves at least one partner of another group."""
+    needed = least_matches(threshold)
+
+    def tested(block: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(block["value"].to_pylist()), np.uint8).reshape(-1, _SIZE)
+        groups, others, probes = _sides(block)
+        found = np.zeros(len(block), dtype=bool)
+        for row, meets in probes:
+            alive, before = others[meets & (groups[others] != groups[row])], 0
+            matches = np.zeros(len(alive), np.int64)
+            for compared, least in needed:
+                matches += (values[alive, before:compared] == values[row, before:compared]).sum(axis=1)
+                stay = matches >= least
+                alive, matches, before = alive[stay], matches[stay], compared
+            found[alive] = True
+            found[row] = len(alive) > 0
+        return block.select(["home", "id"]).filter(pa.array(found))
+
+    types = dict(blocks.dtypes)
+    valued = blocks.join(_sendable(signatures), "id").groupBy("home", "level", "down", "across")
+    return valued.applyInArrow(tested, f"home {types['home']}, id {types['id']}").distinct()
+
+
+def _block_links(blocks: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between similar members, enough to join all groups that a block shows to be linked."""
+    percent = round(100 * threshold)
+
+    def linked(block: pa.Table) -> pa.Table:
+        shingles = [np.frombuffer(value, np.uint64) for value in block["value"].to_pylist()]
+        sizes = np.array([len(found) for found in shingles])
+        distinct, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+        codes = np.split(codes, np.cumsum(sizes)[:-1])
+        groups, others, probes = _sides(block)
+        flat = np.concatenate([codes[row] for row in others])
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        marked, left, right = np.zeros(len(distinct), np.int32), [], []
+        for row, meets in probes:
+            meets = meets & (groups[others] != groups[row])
+            if not meets.any():
+                continue
+            marked[codes[row]] = 1
+            shared = np.add.reduceat(marked[flat], starts)
+            marked[codes[row]] = 0
+            similar = others[meets & (100 * shared >= percent * (sizes[row] + sizes[others] - shared))]
+            joined, first = np.unique(groups[similar], return_index=True)
+            left += [row] * len(first)
+            right += similar[first].tolist()
+            groups[np.isin(groups, joined)] = groups[row]
+        ids = block["id"]
+        return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
+
+    kind = dict(blocks.dtypes)["id"]
+    valued = blocks.join(_sendable(sets), "id").groupBy("home", "level", "down", "across")
+    return valued.applyInArrow(linked, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -189,29 +292,27 @@ def near_duplicates(
     sketches = checkpointed(sketches.withColumn("digest", F.when(F.col("id").isNotNull(), F.col("digest"))))
     sets = checkpointed(sketches.where("digest is not null").groupBy("digest", "n_shingles").agg(F.min("id").alias("first")))
     firsts = sketches.join(sets.select("digest", F.col("first").alias("id")), ["digest", "id"], "left_semi")
-    firsts = checkpointed(firsts.select("id", "n_shingles", "bands", "signature"))
+    firsts = checkpointed(firsts.dropDuplicates(["digest", "id"]).select("id", "n_shingles", "bands", "signature"))
     members = firsts.select("id", "n_shingles", F.explode("bands").alias("band"))
 
     buckets = members.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = checkpointed(members.join(buckets.drop("size"), "band"))
+    members = checkpointed(members.join(buckets, "band"))
     pairs = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     likely = checkpointed(_likely(pairs, firsts, threshold))
-    links = checkpointed(_confirmed(likely, docs, id_col, text_col, words, threshold))
+    links = checkpointed(_confirmed(likely, texts, words, threshold))
     groups = checkpointed(connected_components(links))
 
-    # buckets whose members are not yet in one group: those outside the leader's group meet all others
+    # in buckets of more than the leader and one other, those outside the leader's group meet all others
     group = lambda side, column: F.coalesce(F.col(side), F.col(column))
-    placed = members.join(groups.toDF("id", "own"), "id", "left").join(groups.toDF("leader", "home"), "leader", "left")
+    placed = members.where("size > 2").join(groups.toDF("id", "own"), "id", "left").join(groups.toDF("leader", "home"), "leader", "left")
     placed = placed.select("band", "id", "n_shingles", group("own", "id").alias("own"), group("home", "leader").alias("home"))
-    outside = checkpointed(placed.where("own <> home"))
-    mixed = placed.join(outside.select("band").distinct(), "band", "left_semi")
-    near = F.least("x.n_shingles", "y.n_shingles") >= F.lit(threshold) * F.greatest("x.n_shingles", "y.n_shingles")
-    rest = outside.alias("x").join(mixed.alias("y"), F.col("x.band") == F.col("y.band"))
-    rest = rest.where(near & (F.col("x.own") != F.col("y.own")))
-    rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    open_ = checkpointed(firsts.join(mixed.select("id").distinct(), "id", "left_semi"))
-    rest = checkpointed(_likely(rest, open_, threshold).select("a", "b"))
-    more = _confirmed(rest, docs, id_col, text_col, words, threshold)
+    mixed = placed.join(placed.where("own <> home").select("band").distinct(), "band", "left_semi")
+    mixed = checkpointed(mixed.select("home", "id", "own", "n_shingles").distinct())
+    signatures = firsts.join(mixed.select("id").distinct(), "id", "left_semi").select("id", F.col("signature").alias("value"))
+    open_ = checkpointed(_likely_members(_blocks(mixed, threshold), checkpointed(signatures), threshold))
+    full = _full_sets(texts, open_.select("id").distinct(), words).distinct()
+    more = _block_links(_blocks(mixed.join(open_, ["home", "id"], "left_semi"), threshold), full, threshold)
     groups = checkpointed(connected_components(checkpointed(links.union(more))))
 
     labels = sets.join(groups.toDF("first", "label"), "first", "left")
