@@ -33,7 +33,7 @@ from dinewell.operators.joins import checkpointed, join_small
 BANDS, BAND_ROWS = 44, 6
 BATCH = 66
 MISS = 1e-6
-BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 32_000_000
+BROADCAST_ROWS = 1_000_000
 #: A block holds about this many rows, or shingles, on each side.
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 2_000_000
 
@@ -121,16 +121,9 @@ def least_matches(threshold: float, miss: float = MISS) -> list[tuple[int, int]]
     return needed
 
 
-def _sendable(values: DataFrame) -> DataFrame:
-    """Values (id, value), to be sent to all tasks if their bytes are few, else joined by a shuffle."""
-    size = values.agg(F.sum(F.length("value"))).first()[0] or 0
-    return F.broadcast(values) if size <= BROADCAST_BYTES else values
-
-
 def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs (a, b) with the binary ``value`` of both ends as sa and sb."""
-    side = _sendable(values)
-    return pairs.join(side.toDF("a", "sa"), "a").join(side.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+    return pairs.join(values.toDF("a", "sa"), "a").join(values.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
 
 
 def _likely(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
@@ -239,7 +232,7 @@ def _likely_members(blocks: DataFrame, signatures: DataFrame, threshold: float)
         return block.select(["home", "id"]).filter(pa.array(found))
 
     types = dict(blocks.dtypes)
-    valued = blocks.join(_sendable(signatures), "id").groupBy("home", "level", "down", "across")
+    valued = blocks.join(signatures, "id").groupBy("home", "level", "down", "across")
     return valued.applyInArrow(tested, f"home {types['home']}, id {types['id']}").distinct()
 
 
@@ -272,7 +265,7 @@ def _block_links(blocks: DataFrame, sets: DataFrame, threshold: float) -> DataFr
         return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
 
     kind = dict(blocks.dtypes)["id"]
-    valued = blocks.join(_sendable(sets), "id").groupBy("home", "level", "down", "across")
+    valued = blocks.join(sets, "id").groupBy("home", "level", "down", "across")
     return valued.applyInArrow(linked, f"a {kind}, b {kind}")
 
 
@@ -309,8 +302,8 @@ def near_duplicates(
     placed = placed.select("band", "id", "n_shingles", group("own", "id").alias("own"), group("home", "leader").alias("home"))
     mixed = placed.join(placed.where("own <> home").select("band").distinct(), "band", "left_semi")
     mixed = checkpointed(mixed.select("home", "id", "own", "n_shingles").distinct())
-    signatures = firsts.join(mixed.select("id").distinct(), "id", "left_semi").select("id", F.col("signature").alias("value"))
-    open_ = checkpointed(_likely_members(_blocks(mixed, threshold), checkpointed(signatures), threshold))
+    signatures = firsts.select("id", F.col("signature").alias("value"))
+    open_ = checkpointed(_likely_members(_blocks(mixed, threshold), signatures, threshold))
     full = _full_sets(texts, open_.select("id").distinct(), words).distinct()
     more = _block_links(_blocks(mixed.join(open_, ["home", "id"], "left_semi"), threshold), full, threshold)
     groups = checkpointed(connected_components(checkpointed(links.union(more))))
