@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinewell.functions.dates import epoch_seconds_of_wall_clock, parse_log_time
 from dinewell.operators.audit import failure_alerts as alerts_of
+from dinewell.operators.ranking import running_sum
 from dinewell.schemas import RUN_LOG_COLUMNS
 from dinewell.sources.runlog import distinct_records, parse_run_log_lines
 from dinewell.sources.tables import read_table
@@ -73,19 +74,16 @@ def job_id_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of two or more consecutive FAILED records per step.
 
-    Gaps-and-islands: the difference of two row numbers is constant within a
-    streak.  The window is partitioned by step; run logs are small.
+    Failed records with equally many other records before them form a streak.
+    The running count works over range partitions, so no task holds a whole step.
     """
     t = timed_records(parsed_run_log(spark, tables_dir)).where(F.col("_start").isNotNull())
     order = ["_start", "job_id", "job_step", "command", "start_time", "end_time", "status"]
-    w = Window.partitionBy("job_step").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    wf = Window.partitionBy("job_step", "failed").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    marked = t.withColumn("failed", F.col("status") == "FAILED").withColumn(
-        "island", F.row_number().over(w) - F.row_number().over(wf)
-    )
+    failed = F.coalesce(F.col("status") == "FAILED", F.lit(False))
+    counted = running_sum(t.withColumn("other", (~failed).cast("int")), [], ["job_step", *order], "other", "streak")
     return (
-        marked.where(F.col("failed"))
-        .groupBy("job_step", "island")
+        counted.where(failed)
+        .groupBy("job_step", "streak")
         .agg(
             F.min_by("start_time", F.struct(*order)).alias("first_start"),
             F.max_by("start_time", F.struct(*order)).alias("last_start"),

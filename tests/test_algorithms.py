@@ -31,6 +31,8 @@ def test_pairs_within_matches_brute_force(spark):
         c = centres[i % len(centres)]
         pts.append((i, c[0] + rng.uniform(-0.002, 0.002) * (0.2 if abs(c[0]) > 89 else 1), c[1] + rng.uniform(-0.003, 0.003)))
     pts = [(i, max(-90.0, min(90.0, la)), ((lo + 180) % 360) - 180) for i, la, lo in pts]
+    # all around both poles, a few hundred metres away at most
+    pts += [(500 + i, (-1) ** i * (90 - rng.uniform(0, 0.005)), rng.uniform(-180, 180)) for i in range(300)] + [(900, 90.0, 5.0), (901, 90.0, -170.0)]
     pts.append((1000, 10.0, 20.0))
     pts.append((1001, 10.0, 20.0))  # an exact duplicate location
     df = spark.createDataFrame(pts, "res_id long, lat double, lon double")
