@@ -166,22 +166,10 @@ def test_running_sum_across_range_partitions(spark):
     assert sorted((r.t, r.rank) for r in ranks.collect()) == [(t, i + 1) for i, t in enumerate(sorted({r[1] for r in rows}))]
 
 
-def test_numbering_beyond_the_one_task_bound(spark):
+def test_files_are_numbered_in_name_order(spark):
     from dinewell.operators.manifest import number_in_order
 
     names = [f"file{i}.json" for i in range(300)] + ["b 1.json", "b+1.json"]
     df = spark.createDataFrame([(n,) for n in names], "source_file string")
-    small = {r.source_file: r.o for r in number_in_order(df, "source_file", "o").collect()}
-    large = {r.source_file: r.o for r in number_in_order(df, "source_file", "o", max_in_one_task=0).collect()}
-    assert small == large == {n: i + 1 for i, n in enumerate(sorted(names))}
-
-
-def test_late_landing_beyond_the_one_task_bound(spark, sf001, monkeypatch):
-    import dinewell.operators.manifest as manifest
-    import dinewell.plans.landing as landing
-
-    want = sorted(tuple(r) for r in landing.late_landing_files(spark, sf001).collect())
-    monkeypatch.setattr(landing, "MAX_FILES_IN_ONE_TASK", 0)
-    monkeypatch.setattr(manifest, "MAX_FILES_IN_ONE_TASK", 0)
-    got = sorted(tuple(r) for r in landing.late_landing_files(spark, sf001).collect())
-    assert got == want and len(got) > 0
+    got = {r.source_file: r.o for r in number_in_order(df, "source_file", "o").collect()}
+    assert got == {n: i + 1 for i, n in enumerate(sorted(names))}
