@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinewell.functions.dates import epoch_seconds_of_wall_clock, parse_log_time
 from dinewell.operators.audit import failure_alerts as alerts_of
+from dinewell.operators.joins import checkpointed
 from dinewell.operators.ranking import running_sum
 from dinewell.schemas import RUN_LOG_COLUMNS
 from dinewell.sources.runlog import distinct_records, parse_run_log_lines
@@ -97,51 +98,34 @@ def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of runs of one step whose time spans overlap.
 
-    Spans are cut into hour buckets; two spans can only overlap if they share
-    a bucket, so the self join is an equi-join on (step, bucket) and never
-    compares runs hours apart.  Pairs found in several shared buckets are
-    de-duplicated.
+    Of two overlapping runs, the later start lies within the earlier run's
+    span.  Each span takes the smallest power of two of seconds (about an hour
+    at least) that exceeds its length as its bucket width, so it touches at
+    most two buckets however long it is, and each pair meets in one of them.
     """
     t = timed_records(parsed_run_log(spark, tables_dir)).where(
         F.col("_start").isNotNull() & F.col("_end").isNotNull() & (F.col("_end_s") >= F.col("_start_s"))
     )
-    t = t.withColumn("rec", F.struct(*RUN_LOG_COLUMNS))
-    bucketed = t.select(
-        "job_step",
-        "job_id",
-        "start_time",
-        "_start_s",
-        "_end_s",
-        "rec",
-        F.explode(F.sequence(F.floor(F.col("_start_s") / 3600), F.floor(F.col("_end_s") / 3600))).alias("bucket"),
+    width = F.greatest(F.lit(12), F.length(F.bin(F.col("_end_s") - F.col("_start_s"))))
+    t = checkpointed(t.select("job_step", "job_id", "start_time", "_start_s", "_end_s", width.alias("width"), F.struct(*RUN_LOG_COLUMNS).alias("rec")))
+    widths = [row.width for row in t.select("width").distinct().collect()]  # at most one for each bit of a time
+    bucket = lambda time: F.expr(f"shiftright({time}, width)")
+    a = t.withColumn("bucket", F.explode(F.sequence(bucket("_start_s"), bucket("_end_s")))).alias("a")
+    b = t.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))).withColumn("bucket", bucket("_start_s")).alias("b")
+    same_start = F.col("a._start_s") == F.col("b._start_s")
+    earlier = (
+        (F.col("a._start_s") < F.col("b._start_s"))
+        | (same_start & (F.col("a.job_id") < F.col("b.job_id")))
+        | (same_start & (F.col("a.job_id") == F.col("b.job_id")) & (F.to_json("a.rec") < F.to_json("b.rec")))
     )
-    a = bucketed.alias("a")
-    b = bucketed.alias("b")
-    cond = (
-        (F.col("a.job_step") == F.col("b.job_step"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a._start_s") <= F.col("b._end_s"))
-        & (F.col("b._start_s") <= F.col("a._end_s"))
-        & (
-            (F.col("a._start_s") < F.col("b._start_s"))
-            | ((F.col("a._start_s") == F.col("b._start_s")) & (F.col("a.job_id") < F.col("b.job_id")))
-            | (
-                (F.col("a._start_s") == F.col("b._start_s"))
-                & (F.col("a.job_id") == F.col("b.job_id"))
-                & (F.to_json(F.col("a.rec")) < F.to_json(F.col("b.rec")))
-            )
-        )
-    )
-    pairs = a.join(b, cond).select(
+    meets = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("job_step", "width", "bucket")]
+    return a.join(b, [*meets, F.col("b._start_s") <= F.col("a._end_s"), earlier]).select(
         F.col("a.job_step").alias("job_step"),
         F.col("a.job_id").alias("job_id_a"),
         F.col("a.start_time").alias("start_a"),
         F.col("b.job_id").alias("job_id_b"),
         F.col("b.start_time").alias("start_b"),
-        F.col("a.rec").alias("rec_a"),
-        F.col("b.rec").alias("rec_b"),
     )
-    return pairs.dropDuplicates(["rec_a", "rec_b"]).select("job_step", "job_id_a", "start_a", "job_id_b", "start_b")
 
 
 def run_log_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
