@@ -5,6 +5,13 @@
     python -m dinewell direct    --landing DIR --warehouse DIR --run-date YYYY-MM-DD
     python -m dinewell rebuild   --landing DIR --countries PATH --warehouse DIR --run-date YYYY-MM-DD [--steps both|one|two]
     python -m dinewell ingest    --landing DIR --warehouse DIR --checkpoint DIR --run-date YYYY-MM-DD [--archive DIR]
+    python -m dinewell daily     --landing DIR --warehouse DIR
+    python -m dinewell run-log   --logs PATH --warehouse DIR
+    python -m dinewell restore   --warehouse DIR --to YYYY-MM-DDTHH:MM:SS
+
+Step one and the daily load skip landings that an earlier run of them has
+handled.  ``run-log`` appends the records of one log file or of a whole folder.
+``restore`` brings back the newest snapshot taken at or before a time (UTC).
 
 Landing folders hold JSON-lines page files; the file name is the source file
 and its modification time the landing time.  Each step appends a run-log
@@ -29,10 +36,16 @@ def _parser() -> argparse.ArgumentParser:
     direct = sub.add_parser("direct", help="landed pages straight into listing partitions")
     rebuild = sub.add_parser("rebuild", help="snapshot, drop, recreate, step one, then step two")
     ingest = sub.add_parser("ingest", help="stream newly landed lines into the listing table once")
+    daily = sub.add_parser("daily", help="load the days that landed since the last run")
+    run_log = sub.add_parser("run-log", help="append run-log files to the run log")
+    restore = sub.add_parser("restore", help="bring the tables back from a snapshot")
+    daily.add_argument("--landing", required=True)
+    run_log.add_argument("--logs", required=True)
+    restore.add_argument("--to", required=True, type=dt.datetime.fromisoformat)
     for s in (one, direct, rebuild, ingest):
         s.add_argument("--landing", required=True)
         s.add_argument("--run-date", required=True)
-    for s in (one, two, direct, rebuild, ingest):
+    for s in (one, two, direct, rebuild, ingest, daily, run_log, restore):
         s.add_argument("--warehouse", required=True)
     for s in (one, two, rebuild):
         s.add_argument("--extracts", required=s is not rebuild)
@@ -57,12 +70,13 @@ def _landed_lines(stream_or_batch):
 
 def run(spark: SparkSession, argv: list[str]) -> None:
     from dinewell.operators import steps
-    from dinewell.operators.audit import StepAudit
+    from dinewell.operators.audit import StepAudit, append_run_log
     from dinewell.operators.warehouse import Warehouse
     from dinewell.plans.loads import rebuild
     from dinewell.sources.countries import read_country_file
     from dinewell.sources.extracts import read_extract_folder
     from dinewell.sources.pages import read_landing_folder
+    from dinewell.sources.runlog import read_run_log_files
     from dinewell.streaming.jobs import ingest_pages
 
     args = _parser().parse_args(argv)
@@ -71,9 +85,9 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     audit = StepAudit(spark, wh.path("run_log"), wh.path("alerts"))
     if args.command == "step-one":
         with audit.step("module_1", "step-one"):
-            steps.write_dated_extracts(
-                read_landing_folder(spark, args.landing), args.extracts, args.run_date, archive_path=wh.path("handled_landings")
-            )
+            handled = wh.path("handled_landings")
+            landed = steps.new_landings(read_landing_folder(spark, args.landing), handled)
+            steps.write_dated_extracts(landed, args.extracts, args.run_date, archive_path=handled)
     elif args.command == "step-two":
         with audit.step("module_2", "step-two"):
             steps.load_country_rows(wh, read_country_file(spark, args.countries))
@@ -95,6 +109,12 @@ def run(spark: SparkSession, argv: list[str]) -> None:
             which=args.steps,
             extracts_dir=args.extracts,
         )
+    elif args.command == "daily":
+        steps.load_daily_landings(wh, read_landing_folder(spark, args.landing), wh.path("daily_landings"))
+    elif args.command == "run-log":
+        append_run_log(read_run_log_files(spark, args.logs), wh.path("run_log"))
+    elif args.command == "restore":
+        wh.restore(args.to)
     elif args.command == "ingest":
         reader = spark.readStream.schema("value string")
         if args.archive:

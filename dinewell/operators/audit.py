@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dinewell.functions.dates import format_log_time, utc_wall_clock
 from dinewell.operators.warehouse import path_exists
-from dinewell.schemas import RUN_LOG, RUN_LOG_COLUMNS
+from dinewell.schemas import RUN_LOG, RUN_LOG_COLUMNS, STORED_RUN_LOG
 
 FAILED_BODY = "Status :FAILED"
 
@@ -64,14 +64,16 @@ def run_records(steps: DataFrame) -> DataFrame:
 def append_run_log(records: DataFrame, path: str, skip_loaded: bool = False) -> None:
     """Append six-field records to the run-log table stored at ``path``.
 
+    Where ``records`` name the ``log_file`` and ``line_no`` they came from,
+    those are stored too.
     With ``skip_loaded`` only records the table does not hold yet are written
     (all six fields compared, NULL equal to NULL), and duplicates inside the
     batch collapse, so loading the same lines again adds nothing.
     """
     spark = records.sparkSession
-    batch = records.select(*RUN_LOG_COLUMNS)
+    batch = records.select(*[c for c in STORED_RUN_LOG.fieldNames() if c in records.columns])
     if skip_loaded:
-        batch = batch.distinct()
+        batch = batch.select(*RUN_LOG_COLUMNS).distinct()
         existing = _read_or_empty(spark, path)
         cond = [batch[c].eqNullSafe(existing[c]) for c in RUN_LOG_COLUMNS]
         batch = batch.join(existing, cond, "left_anti")
@@ -99,6 +101,13 @@ class StepAudit:
 
     @contextlib.contextmanager
     def step(self, job_step: str, command: str | None = None) -> Iterator[None]:
+        """Log the enclosed work as one run of ``job_step``."""
+        with self.steps(job_step, [command]):
+            yield
+
+    @contextlib.contextmanager
+    def steps(self, job_step: str, commands: list[str | None]) -> Iterator[None]:
+        """Log the enclosed work as one run per command, all with its start, end and outcome."""
         start = self.clock()
         failed = False
         try:
@@ -109,7 +118,7 @@ class StepAudit:
         finally:
             end = self.clock()
             steps = self.spark.createDataFrame(
-                [(start, end, job_step, command, failed)],
+                [(start, end, job_step, command, failed) for command in commands],
                 "start timestamp, end timestamp, job_step string, command string, failed boolean",
             )
             records = run_records(steps).select(*RUN_LOG_COLUMNS)

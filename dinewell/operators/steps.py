@@ -12,28 +12,97 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dinewell import schemas
-from dinewell.functions.dates import filedate_from_name
+from dinewell.functions.dates import filedate_from_name, utc_wall_clock
+from dinewell.operators.audit import StepAudit
+from dinewell.operators.joins import checkpointed, join_small
 from dinewell.operators.manifest import assign_filedates, source_manifest
+from dinewell.operators.ranking import running_sum
 from dinewell.operators.tsv import read_tsv, write_tsv
-from dinewell.operators.warehouse import Warehouse, hadoop_path, path_exists
+from dinewell.operators.warehouse import Warehouse, by_filedate, hadoop_path, path_exists
 from dinewell.sources.countries import parse_country_lines
-from dinewell.sources.extracts import parse_extract_lines
+from dinewell.sources.extracts import fits_quoted_listing, parse_extract_lines, quoted_fields, typed_fields
 from dinewell.sources.pages import flatten_landed, latest_landings
 
 EXTRACT_PREFIX = "listings_"
-
-
-def dated_listings(landed: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+LANDING_KEYS = ["source_file", "landed_at"]
+HANDLED_LANDING = T.StructType(
+    [
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("landed_at", T.TimestampType(), True),
+        T.StructField("ordinal", T.LongType(), True),
+        T.StructField("filedate", T.StringType(), True),
+        T.StructField("run_date", T.StringType(), True),
+    ]
+)
+MAX_BROADCAST_LANDINGS = 1_000_000
+
+
+def dated_listings(landed: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
     """Listing rows of each file's latest landing, dated by the file's manifest entry.
 
-    Returns ``(listings with source_file and filedate, manifest, current landed lines)``.
+    Returns ``(listings with source_file and filedate, manifest)``.
     """
     current = latest_landings(landed)
     manifest = source_manifest(current, run_date)
     listings = flatten_landed(current, keep=["source_file"])
-    return assign_filedates(listings, manifest), manifest, current
+    return assign_filedates(listings, manifest), manifest
+
+
+def new_landings(landed: DataFrame, archive_path: str) -> DataFrame:
+    """Only the lines of landings that ``archive_path`` does not record as handled.
+
+    A file that lands again later is a new landing.
+    """
+    spark = landed.sparkSession
+    if not path_exists(spark, archive_path):
+        return landed
+    handled = spark.read.schema(HANDLED_LANDING).parquet(archive_path).select(*LANDING_KEYS).distinct()
+    return join_small(landed, handled, LANDING_KEYS, "left_anti", MAX_BROADCAST_LANDINGS)
+
+
+def _record_handled(landings: DataFrame, archive_path: str) -> None:
+    landings.select(*[F.col(f.name).cast(f.dataType) for f in HANDLED_LANDING]).write.mode("append").parquet(archive_path)
+
+
+def load_daily_landings(wh: Warehouse, landed: DataFrame, archive_path: str) -> None:
+    """Load the days that landed since the last call into the listing table, one run per UTC day.
+
+    Within a day only a file's latest landing counts.  The day's files are
+    numbered in name order and dated from that day on, and a run replaces the
+    partitions its listings fall in.  Several waiting days are loaded in one
+    pass: each partition gets the rows of the last run that would write it.
+    Landings are recorded in ``archive_path`` after the load, so a failed load
+    is repeated whole and a further call without new files changes nothing.
+    """
+    fresh = new_landings(landed, archive_path)
+    run_date = F.to_date(utc_wall_clock(F.col("landed_at")))
+    landings = checkpointed(fresh.select(*LANDING_KEYS, run_date.alias("run_date")).distinct())
+    days = [str(r.run_date) for r in landings.select("run_date").distinct().orderBy("run_date").collect()]
+    if not days:
+        return
+    audit = StepAudit(wh.spark, wh.path("run_log"), wh.path("alerts"))
+    with audit.steps("module_1", [f"daily load {day}" for day in days]):
+        latest = landings.groupBy("run_date", "source_file").agg(F.max("landed_at").alias("landed_at"))
+        numbered = running_sum(latest.withColumn("one", F.lit(1)), ["run_date"], ["source_file"], "one", "ordinal")
+        dated = checkpointed(
+            numbered.select(
+                *LANDING_KEYS,
+                "run_date",
+                "ordinal",
+                F.date_add("run_date", (F.col("ordinal") - 1).cast("int")).cast("string").alias("filedate"),
+            )
+        )
+        lines = join_small(fresh, dated, LANDING_KEYS, "inner", MAX_BROADCAST_LANDINGS)
+        listings = checkpointed(flatten_landed(lines, keep=["run_date", "filedate"]))
+        last_runs = listings.groupBy("filedate").agg(F.max("run_date").alias("run_date"))
+        wh.overwrite_partitions(
+            join_small(listings, last_runs, ["filedate", "run_date"], "left_semi", MAX_BROADCAST_LANDINGS)
+        )
+        # Landings replaced on the same day are handled as well; they have no number of their own.
+        _record_handled(landings.join(dated.drop("run_date"), LANDING_KEYS, "left"), archive_path)
 
 
 def _publish_extract_folders(spark: SparkSession, written: str, extracts_dir: str) -> list[str]:
@@ -75,19 +144,17 @@ def write_dated_extracts(
     """Step one: flatten landed pages and publish one dated TSV extract per source file.
 
     Returns the rows read back from the extracts: the 20 listing columns and
-    ``filedate``.  Handled landings are recorded in ``archive_path`` so a later
-    run can tell which landings it has already converted.
+    ``filedate``.  Handled landings are recorded in ``archive_path``, from which
+    :func:`new_landings` tells a later run what is left to convert.
     """
     spark = landed.sparkSession
-    listings, manifest, current = dated_listings(landed, run_date)
+    listings, manifest = dated_listings(landed, run_date)
     written = f"{extracts_dir}/_write-{uuid.uuid4().hex[:12]}"
-    write_tsv(listings.select(*schemas.LISTING_COLUMNS, "filedate"), written, partition_by=["filedate"])
+    write_tsv(by_filedate(listings.select(*schemas.LISTING_COLUMNS, "filedate")), written, partition_by=["filedate"])
     _publish_extract_folders(spark, written, extracts_dir)
     if archive_path is not None:
-        handled = current.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-        handled.join(manifest, "source_file").withColumn("run_date", F.lit(run_date)).write.mode("append").parquet(
-            archive_path
-        )
+        handled = landed.select(*LANDING_KEYS).distinct().join(manifest, "source_file")
+        _record_handled(handled.withColumn("run_date", F.lit(run_date)), archive_path)
     back = read_extracts(spark, extracts_dir)
     return back.select(*schemas.LISTING_COLUMNS, filedate_from_name(F.col("source_file")).alias("filedate"))
 
@@ -116,6 +183,20 @@ def load_extract_lines(wh: Warehouse, lines: DataFrame, key: str = "iso") -> Dat
     return publish_staging(wh, key=key)
 
 
+def load_quoted_extract_lines(wh: Warehouse, lines: DataFrame) -> None:
+    """Load extract lines with their quoting honoured, replacing only the partitions they fall in.
+
+    Lines that do not fit the table go to ``extract_quarantine`` with their
+    file and line number; it holds those of the latest load.
+    """
+    fits = fits_quoted_listing(F.col("line"))
+    wh.replace("extract_quarantine", lines.where(~F.coalesce(fits, F.lit(False))))
+    values = lines.where(fits).select("extract_file", quoted_fields(F.col("line")).alias("_values"))
+    wh.overwrite_partitions(
+        values.select(*typed_fields(F.col("_values")), filedate_from_name(F.col("extract_file")).alias("filedate"))
+    )
+
+
 def load_extract_folder(wh: Warehouse, extracts_dir: str, key: str = "iso") -> DataFrame:
     """Step two over extracts published by step one (safe dialect)."""
     stage(wh, read_extracts(wh.spark, extracts_dir))
@@ -134,9 +215,5 @@ def load_country_rows(wh: Warehouse, countries: DataFrame) -> None:
 
 def direct_route(wh: Warehouse, landed: DataFrame, run_date: str) -> None:
     """Pages straight into the listing table, replacing the partitions they date."""
-    listings, _, _ = dated_listings(landed, run_date)
+    listings, _ = dated_listings(landed, run_date)
     wh.overwrite_partitions(listings)
-
-
-def extracts_exist(spark: SparkSession, extracts_dir: str) -> bool:
-    return path_exists(spark, extracts_dir)

@@ -5,15 +5,18 @@
 * ``country_dim`` — country codes and names;
 * ``run_log`` — one record per job step run.
 
-Alerts for failed steps go to ``alerts``.  Tables are addressed by path, so
+Alerts for failed steps go to ``alerts``, extract lines that do not fit the
+table to ``extract_quarantine``.  Tables are addressed by path, so
 any Spark session (or a metastore, through :meth:`Warehouse.register`) can
 read them.  A load replaces only the partitions present in its rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dinewell import schemas
@@ -33,11 +36,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "listings": schemas.LISTING_WITH_FILEDATE,
     "listings_staging": STAGING,
     "country_dim": COUNTRY_DIM,
-    "run_log": schemas.RUN_LOG,
+    "run_log": schemas.STORED_RUN_LOG,
     "alerts": schemas.ALERT,
     "quarantine": schemas.LANDED_LINE,
+    "extract_quarantine": schemas.EXTRACT_LINE,
 }
 PARTITIONS: dict[str, list[str]] = {"listings": ["filedate"]}
+STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -52,6 +57,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def by_filedate(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each file date together before a partitioned write.
+
+    Spark sizes the tasks at run time: small dates share one and a large date
+    is split, so the number of files follows the data and not the number of
+    tasks times dates.
+    """
+    return rows.sparkSession.sql("SELECT /*+ REBALANCE(filedate) */ * FROM {rows}", rows=rows)
+
+
 class Warehouse:
     """Tables of one warehouse, stored under ``root``."""
 
@@ -111,14 +126,13 @@ class Warehouse:
 
     def load_listings(self, rows: DataFrame) -> None:
         """Replace the whole listing table with ``rows`` (partitioned by filedate)."""
-        rows.select(*SCHEMAS["listings"].fieldNames()).write.mode("overwrite").partitionBy("filedate").parquet(
-            self.path("listings")
-        )
+        rows = by_filedate(rows.select(*SCHEMAS["listings"].fieldNames()))
+        rows.write.mode("overwrite").partitionBy("filedate").parquet(self.path("listings"))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Insert listing rows, replacing only the file dates present in ``rows``."""
         (
-            rows.select(*SCHEMAS["listings"].fieldNames())
+            by_filedate(rows.select(*SCHEMAS["listings"].fieldNames()))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("filedate")
@@ -143,7 +157,10 @@ class Warehouse:
             if not self.exists(table):
                 continue
             target = f"{table}_{stamp}"
-            writer = self.read(table).write.mode("errorifexists")
+            rows_to_copy = self.read(table)
+            if table in PARTITIONS:
+                rows_to_copy = by_filedate(rows_to_copy)
+            writer = rows_to_copy.write.mode("errorifexists")
             if table in PARTITIONS:
                 writer = writer.partitionBy(*PARTITIONS[table])
             writer.parquet(self.path(target))
@@ -151,6 +168,40 @@ class Warehouse:
             rows.append((table, target, copied))
         return self.spark.createDataFrame(rows, "table_name string, snapshot_name string, row_count bigint")
 
+    def snapshot_stamps(self) -> dict[str, set[str]]:
+        """The tables that each snapshot under the root holds, by the snapshot's stamp."""
+        fs, root = hadoop_path(self.spark, self.root)
+        found: dict[str, set[str]] = {}
+        for name in [status.getPath().getName() for status in fs.listStatus(root)]:
+            for table in TABLES:
+                stamp = name.removeprefix(f"{table}_")
+                if stamp != name and re.fullmatch(r"\d{8}_\d{6}", stamp):
+                    found.setdefault(stamp, set()).add(table)
+        return found
+
+    def restore(self, restore_to: dt.datetime) -> str:
+        """Replace every live table by its copy in the newest snapshot taken at or before ``restore_to``.
+
+        Returns the stamp of that snapshot.  Snapshots stay as they are, so a
+        restore can be repeated after a failure.  Without a snapshot that old,
+        or if it lacks one of the live tables, nothing changes and the call
+        raises ``LookupError``.
+        """
+        snapshots = self.snapshot_stamps()
+        stamp = max((s for s in snapshots if s <= restore_to.strftime(STAMP_FORMAT)), default=None)
+        if stamp is None:
+            raise LookupError(f"no snapshot taken at or before {restore_to} in {self.root}")
+        missing = {t for t in TABLES if self.exists(t)} - snapshots[stamp]
+        if missing:
+            raise LookupError(f"snapshot {stamp} holds no copy of {', '.join(sorted(missing))}")
+        for table in sorted(snapshots[stamp]):
+            copy = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(f"{table}_{stamp}"))
+            if table == "listings":
+                self.load_listings(copy)
+            else:
+                self.replace(table, copy)
+        return stamp
+
     def table_counts(self, tables=TABLES, database: str | None = None) -> DataFrame:
         """Rows per table, counted through the catalog when ``database`` is given."""
         if database:
@@ -176,13 +227,3 @@ class Warehouse:
             )
             if table in PARTITIONS:
                 self.spark.catalog.recoverPartitions(f"{database}.{table}")
-
-
-def empty_if_missing(wh: Warehouse, table: str) -> DataFrame:
-    return wh.read(table) if wh.exists(table) else wh._empty(table)
-
-
-def with_iso_filedate(df: DataFrame, name_col: str = "source_file") -> DataFrame:
-    from dinewell.functions.dates import filedate_from_name
-
-    return df.withColumn("filedate", filedate_from_name(F.col(name_col)))

@@ -17,7 +17,10 @@ from dinewell.sources.tables import read_table
 
 def located_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current profiles with usable coordinates as ``lat``/``lon`` doubles."""
-    p = restaurant_profiles(read_table(spark, tables_dir, "stored_listings"))
+    return _located(restaurant_profiles(read_table(spark, tables_dir, "stored_listings")))
+
+
+def _located(p: DataFrame) -> DataFrame:
     lat, lon = coordinates(F.col("latitude"), F.col("longitude"))
     return p.withColumn("lat", lat).withColumn("lon", lon).where(usable_coordinates(F.col("lat"), F.col("lon")))
 
@@ -30,16 +33,38 @@ def nearby_restaurant_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_restaurant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restaurant ids that are probably one place: same normalised name and city, chained within 50 m."""
-    p = located_profiles(spark, tables_dir).withColumn("name_key", name_key("name"))
-    p = p.where(F.col("name_key").isNotNull() & (F.col("name_key") != "") & F.col("city").isNotNull())
-    links = pairs_within(p, 50.0, same_cols=["name_key", "city"])
-    labels = connected_components(links)
+    labels = _same_places(located_profiles(spark, tables_dir))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("res_id"), F.col("label").alias("cluster_id"), F.col("size").cast("bigint")
     )
 
 
+def _same_places(located: DataFrame) -> DataFrame:
+    """``(v, label)`` for each restaurant listed twice: its id and the smallest id of its place."""
+    p = located.withColumn("name_key", name_key("name"))
+    p = p.where(F.col("name_key").isNotNull() & (F.col("name_key") != "") & F.col("city").isNotNull())
+    return connected_components(pairs_within(p, 50.0, same_cols=["name_key", "city"]))
+
+
+def restaurant_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per real place, merging the ids that list it twice.
+
+    The record is that of the id with the most votes (ties: the smallest id).
+    Restaurants without a name, city or usable location stand alone.
+    """
+    profiles = checkpointed(restaurant_profiles(read_table(spark, tables_dir, "stored_listings")))
+    labels = _same_places(_located(profiles)).withColumnRenamed("v", "res_id")
+    details = ["name", "country_id", "city", "address", "cuisines", "aggregate_rating", "votes"]
+    best = F.max_by(F.struct(*details), F.struct(F.col("votes"), -F.col("res_id")))
+    return (
+        profiles.join(labels, "res_id", "left")
+        .groupBy(F.coalesce("label", "res_id").alias("master_id"))
+        .agg(F.array_sort(F.collect_list("res_id")).alias("res_ids"), best.alias("best"))
+        .select("master_id", "res_ids", "best.*")
+    )
+
+
 MAX_BROADCAST_CENTRES = 2_000_000
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dinewell import schemas
 from dinewell.functions.dates import filedate_from_name, is_iso_date
-from dinewell.operators.joins import join_small
+from dinewell.operators.joins import join_small, materialize
+from dinewell.operators.manifest import number_in_order
 from dinewell.operators.profiles import iso_rows, latest_listing
 from dinewell.session import new_work_dir
 from dinewell.sources.extracts import parse_extract_lines
@@ -164,3 +165,54 @@ def legacy_day_partition_repair(spark: SparkSession, tables_dir: str) -> DataFra
     repaired = repair_day_keys(read_table(spark, tables_dir, "stored_listings"))
     repaired.write.partitionBy("filedate").parquet(f"{work}/listings_repaired")
     return spark.read.schema(SCHEMAS["listings"]).parquet(f"{work}/listings_repaired").select(*LISTING_OUT)
+
+
+def city_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants and average rating of each city on every file date, by each restaurant's last known state.
+
+    A restaurant adds to its city when its state changes and takes its former
+    state away, so only changes are summed.  A city's running totals then hold
+    until its next change.  Ratings are summed as decimals, which leaves no
+    rounding behind when a state is taken away.
+    """
+    rows = iso_rows(read_table(spark, tables_dir, "stored_listings"))
+    states = rows.groupBy("res_id", "filedate").agg(
+        F.max("city").alias("city"), F.max("aggregate_rating").alias("aggregate_rating")
+    )
+    days, n_days = materialize(number_in_order(states.select("filedate").distinct(), "filedate", "day"))
+    rated = F.col("aggregate_rating") > 0
+    rating = F.when(rated, F.col("aggregate_rating").try_cast("decimal(28,12)"))
+    state = F.struct("city", F.coalesce(rated.cast("bigint"), F.lit(0)).alias("rated"), rating.alias("rating"))
+    by_date = Window.partitionBy("res_id").orderBy("filedate")
+    changes = states.select("filedate", state.alias("now"), F.lag(state).over(by_date).alias("before")).select(
+        "filedate",
+        F.explode(
+            F.array(
+                F.struct(F.lit(1).alias("sign"), F.col("now").alias("state")),
+                F.struct(F.lit(-1).alias("sign"), F.col("before").alias("state")),
+            )
+        ).alias("c"),
+    )
+    daily = (
+        changes.where(F.col("c.state").isNotNull())
+        .groupBy("filedate", F.col("c.state.city").alias("city"))
+        .agg(
+            F.sum("c.sign").alias("restaurants"),
+            F.sum(F.col("c.sign") * F.col("c.state.rated")).alias("rated"),
+            F.sum(F.coalesce(F.col("c.sign") * F.col("c.state.rating"), F.lit(0))).alias("rating"),
+        )
+    )
+    in_city = Window.partitionBy("city").orderBy("day")
+    totals = daily.join(days, "filedate").select(
+        "city",
+        *[F.sum(c).over(in_city).alias(c) for c in ("restaurants", "rated", "rating")],
+        F.sequence("day", F.lead("day", 1, n_days + 1).over(in_city) - 1).alias("held_on"),
+    )
+    held = totals.where(F.col("restaurants") > 0).withColumn("day", F.explode("held_on"))
+    return held.join(days, "day").select(
+        "filedate",
+        "city",
+        "restaurants",
+        "rated",
+        F.when(F.col("rated") > 0, F.col("rating").cast("double") / F.col("rated")).alias("avg_rating"),
+    )

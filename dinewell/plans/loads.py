@@ -16,7 +16,7 @@ from dinewell import schemas
 from dinewell.operators import steps
 from dinewell.operators.audit import StepAudit, append_run_log
 from dinewell.operators.tsv import read_tsv, write_tsv
-from dinewell.operators.warehouse import Warehouse
+from dinewell.operators.warehouse import STAMP_FORMAT, Warehouse
 from dinewell.session import new_work_dir
 from dinewell.sources.countries import parse_country_lines
 from dinewell.sources.runlog import parse_run_log_lines
@@ -184,9 +184,7 @@ def run_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, _ = _warehouse(spark, "run-log-load")
     parsed = parse_run_log_lines(read_table(spark, tables_dir, "run_log_lines"))
     append_run_log(parsed, wh.path("run_log"))
-    return parsed.select(
-        "log_file", F.col("line_no").cast("int").alias("line_no"), *schemas.RUN_LOG_COLUMNS
-    )
+    return wh.read("run_log")
 
 
 def run_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +193,38 @@ def run_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_run_log_lines(read_table(spark, tables_dir, "run_log_lines"))
     append_run_log(parsed, wh.path("run_log"), skip_loaded=True)
     append_run_log(parsed, wh.path("run_log"), skip_loaded=True)
-    return wh.read("run_log")
+    return wh.read("run_log").select(*schemas.RUN_LOG_COLUMNS)
+
+
+def daily_landing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every day's landings into the listing table; days already handled are skipped."""
+    wh, work = _with_current_listings(spark, tables_dir, "daily-landings")
+    steps.load_daily_landings(wh, read_landed_pages(spark, tables_dir), f"{work}/archive")
+    return wh.read("listings").select(*LISTING_OUT)
+
+
+def quoted_extract_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload old extracts with their quoting honoured, so fields holding tabs or newlines come back whole."""
+    wh, _ = _with_current_listings(spark, tables_dir, "quoted-extracts")
+    with _audit(wh).step("module_2", "quoted_extract_recovery"):
+        steps.load_quoted_extract_lines(wh, read_table(spark, tables_dir, "extract_lines"))
+    return wh.read("listings").select(*LISTING_OUT)
+
+
+def warehouse_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot the warehouse on three nights, the last after a reset, and restore the second night's state."""
+    wh, _ = _with_current_listings(spark, tables_dir, "restore")
+    steps.load_countries(wh, read_table(spark, tables_dir, "country_lines"))
+    append_run_log(parse_run_log_lines(read_table(spark, tables_dir, "run_log_lines")), wh.path("run_log"))
+    night = dt.timedelta(days=1)
+    wh.snapshot(SNAPSHOT_AT.strftime(STAMP_FORMAT))
+    steps.load_extract_lines(wh, read_table(spark, tables_dir, "extract_lines"))
+    wh.snapshot((SNAPSHOT_AT + night).strftime(STAMP_FORMAT))
+    wh.drop_tables(purge=True)
+    wh.create_tables()
+    wh.snapshot((SNAPSHOT_AT + 2 * night).strftime(STAMP_FORMAT))
+    wh.restore(SNAPSHOT_AT + night + dt.timedelta(hours=10))
+    return wh.read("listings").select(*LISTING_OUT)
 
 
 def listings_tsv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,14 @@ LANDED_LINE = T.StructType(
     ]
 )
 
+EXTRACT_LINE = T.StructType(
+    [
+        T.StructField("extract_file", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+    ]
+)
+
 COUNTRY = T.StructType(
     [
         T.StructField("country_code", T.IntegerType(), True),
@@ -106,6 +114,10 @@ COUNTRY = T.StructType(
 
 RUN_LOG_COLUMNS: list[str] = ["job_id", "job_step", "command", "start_time", "end_time", "status"]
 RUN_LOG = T.StructType([T.StructField(c, T.StringType(), True) for c in RUN_LOG_COLUMNS])
+# The stored run log also keeps where a record came from; both are NULL for records of the warehouse's own steps.
+STORED_RUN_LOG = T.StructType(
+    [T.StructField("log_file", T.StringType(), True), T.StructField("line_no", T.IntegerType(), True), *RUN_LOG.fields]
+)
 
 ALERT = T.StructType(
     [

@@ -22,14 +22,17 @@ def extract_fields(line: Column) -> Column:
     return F.split(strip_cr(line), "\t", -1)
 
 
+def typed_fields(values: Column) -> list[Column]:
+    """Typed listing columns from an array of text values, by position."""
+    return [
+        parse_typed(F.get(values, i), type_name).alias(column)
+        for i, (column, _, _, type_name) in enumerate(schemas.LISTING_FIELDS)
+    ]
+
+
 def fields_to_listing(fields: Column) -> list[Column]:
-    """Typed listing columns from an array of text fields, by position."""
-    out = []
-    for i, (column, _, _, type_name) in enumerate(schemas.LISTING_FIELDS):
-        raw = F.get(fields, i)
-        value = F.when(raw != F.lit(_NULL_TEXT), raw)
-        out.append(parse_typed(value, type_name).alias(column))
-    return out
+    """Typed listing columns from an array of unquoted fields, by position."""
+    return typed_fields(F.transform(fields, lambda raw: F.when(raw != F.lit(_NULL_TEXT), raw)))
 
 
 def parse_extract_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -39,6 +42,32 @@ def parse_extract_lines(lines: DataFrame, keep: list[str] | None = None) -> Data
     return with_fields.select(*keep, *fields_to_listing(F.col("_fields")))
 
 
+# A quoted field ends at the next quote without a backslash before it and may
+# hold tabs and newlines; any other field ends at the next tab.
+_QUOTED = r'"[^"]*+(?:(?<=\\)"[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!")[^\t]*+)'
+
+
+def fits_quoted_listing(line: Column) -> Column:
+    """Whether a line has exactly one field per listing column when quotes are honoured."""
+    return strip_cr(line).rlike(rf"\A{_FIELD}(?:\t{_FIELD}){{{len(schemas.LISTING_FIELDS) - 1}}}\z")
+
+
+def quoted_fields(line: Column) -> Column:
+    """The values of a line that :func:`fits_quoted_listing`.
+
+    Outer quotes go and an escaped quote becomes a quote.  An unquoted field
+    that is empty or ``\\N`` is NULL.
+    """
+    # With a tab in front every field has one, so an empty first field is found as well.
+    fields = F.regexp_extract_all(F.concat(F.lit("\t"), strip_cr(line)), F.lit(rf"\t({_FIELD})"), F.lit(1))
+    return F.transform(
+        fields,
+        lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('\\"'), F.lit('"')))
+        .when((f != F.lit("")) & (f != F.lit(_NULL_TEXT)), f),
+    )
+
+
 def extract_problem(line: Column) -> Column:
     """Why the staging table would read a line wrongly, or NULL.
 
