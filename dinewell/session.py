@@ -2,13 +2,12 @@
 
 Jobs that write intermediate or output tables put them under the folder the
 cluster names in ``spark.checkpoint.dir`` (shared storage, so output survives
-the loss of any executor).  Only when that setting is absent, as in local
-tests, is a private folder created and registered as the checkpoint folder.
+the loss of any executor).  Without that setting a local session gets a private
+folder; on a cluster, where executors would not see it, that is an error.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="dinewell-checkpoint-")
         spark.conf.set(_CHECKPOINT_KEY, configured)
     if sc.getCheckpointDir() is None:
@@ -61,6 +62,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/dinewell-work/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
