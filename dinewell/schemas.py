@@ -1,7 +1,7 @@
 """Column layouts shared by every job.
 
-The listing field table is the single source of truth: the JSON page schema,
-the extract column names and the typed table schema are all derived from it.
+The listing field table is the single source of truth: the JSON page schema
+and the typed table schema are derived from it.
 """
 
 from __future__ import annotations
@@ -9,32 +9,32 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # The 20 listing fields in table order:
-# (table column, JSON path under restaurants[].restaurant, extract header name, table type)
-LISTING_FIELDS: list[tuple[str, str, str, str]] = [
-    ("res_id", "R.res_id", "Restaurant_ID", "bigint"),
-    ("name", "name", "Restaurant_Name", "string"),
-    ("country_id", "location.country_id", "Country_Code", "int"),
-    ("city", "location.city", "City", "string"),
-    ("address", "location.address", "Address", "string"),
-    ("locality", "location.locality", "Locality", "string"),
-    ("locality_verbose", "location.locality_verbose", "Locality_Verbose", "string"),
-    ("longitude", "location.longitude", "Longitude", "string"),
-    ("latitude", "location.latitude", "Latitude", "string"),
-    ("cuisines", "cuisines", "Cuisines", "string"),
-    ("average_cost_for_two", "average_cost_for_two", "Average_Cost_For_Two", "int"),
-    ("currency", "currency", "Currency", "string"),
-    ("has_table_booking", "has_table_booking", "Has_Table_Booking", "int"),
-    ("has_online_delivery", "has_online_delivery", "Has_Online_Delivery", "int"),
-    ("is_delivering_now", "is_delivering_now", "Is_Delivering_Now", "int"),
-    ("switch_to_order_menu", "switch_to_order_menu", "Switch_To_Order_Menu", "int"),
-    ("price_range", "price_range", "Price_Range", "int"),
-    ("aggregate_rating", "user_rating.aggregate_rating", "Aggregate_Rating", "double"),
-    ("rating_text", "user_rating.rating_text", "Rating_Text", "string"),
-    ("votes", "user_rating.votes", "Votes", "bigint"),
+# (table column, JSON path under restaurants[].restaurant, table type)
+LISTING_FIELDS: list[tuple[str, str, str]] = [
+    ("res_id", "R.res_id", "bigint"),
+    ("name", "name", "string"),
+    ("country_id", "location.country_id", "int"),
+    ("city", "location.city", "string"),
+    ("address", "location.address", "string"),
+    ("locality", "location.locality", "string"),
+    ("locality_verbose", "location.locality_verbose", "string"),
+    ("longitude", "location.longitude", "string"),
+    ("latitude", "location.latitude", "string"),
+    ("cuisines", "cuisines", "string"),
+    ("average_cost_for_two", "average_cost_for_two", "int"),
+    ("currency", "currency", "string"),
+    ("has_table_booking", "has_table_booking", "int"),
+    ("has_online_delivery", "has_online_delivery", "int"),
+    ("is_delivering_now", "is_delivering_now", "int"),
+    ("switch_to_order_menu", "switch_to_order_menu", "int"),
+    ("price_range", "price_range", "int"),
+    ("aggregate_rating", "user_rating.aggregate_rating", "double"),
+    ("rating_text", "user_rating.rating_text", "string"),
+    ("votes", "user_rating.votes", "bigint"),
 ]
 
 LISTING_COLUMNS: list[str] = [f[0] for f in LISTING_FIELDS]
-NUMERIC_COLUMNS: list[str] = [f[0] for f in LISTING_FIELDS if f[3] != "string"]
+NUMERIC_COLUMNS: list[str] = [f[0] for f in LISTING_FIELDS if f[2] != "string"]
 
 _SPARK_TYPES = {
     "bigint": T.LongType(),
@@ -83,7 +83,7 @@ PAGE = T.StructType(
 PAGES = T.ArrayType(PAGE, True)
 
 LISTING = T.StructType(
-    [T.StructField(c, spark_type(t), True) for c, _, _, t in LISTING_FIELDS]
+    [T.StructField(c, spark_type(t), True) for c, _, t in LISTING_FIELDS]
 )
 LISTING_WITH_FILEDATE = T.StructType(LISTING.fields + [T.StructField("filedate", T.StringType(), True)])
 

@@ -26,7 +26,7 @@ def typed_fields(values: Column) -> list[Column]:
     """Typed listing columns from an array of text values, by position."""
     return [
         parse_typed(F.get(values, i), type_name).alias(column)
-        for i, (column, _, _, type_name) in enumerate(schemas.LISTING_FIELDS)
+        for i, (column, _, type_name) in enumerate(schemas.LISTING_FIELDS)
     ]
 
 
@@ -77,7 +77,7 @@ def extract_problem(line: Column) -> Column:
     """
     fields = extract_fields(line)
     bad_numbers = []
-    for i, (_, _, _, type_name) in enumerate(schemas.LISTING_FIELDS):
+    for i, (_, _, type_name) in enumerate(schemas.LISTING_FIELDS):
         if type_name == "string":
             continue
         raw = F.get(fields, i)

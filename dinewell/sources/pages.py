@@ -60,7 +60,7 @@ def explode_elements(parsed: DataFrame, keep: list[str]) -> DataFrame:
 def typed_listing_columns(element: Column) -> list[Column]:
     """The 20 typed listing columns of an exploded element."""
     out = []
-    for column, path, _, type_name in schemas.LISTING_FIELDS:
+    for column, path, type_name in schemas.LISTING_FIELDS:
         leaf = element["restaurant"]
         for part in path.split("."):
             leaf = leaf[part]
