@@ -8,16 +8,19 @@ so each context stores its totals after exclusion and scoring is table lookups
 over whole batches of texts.  Each different byte that followed a context takes
 half a count from its own and gives it to the escape.
 
-All sequences of bytes are counted; the trie that every task holds has room
-for the two million most frequent ones, so it is bounded whatever the size of
-the corpus.  Word frequencies have no such bound: the most frequent words are
-looked up in the same way, and the others are joined.
+The trie holds all sequences of bytes seen in training, so it grows with the
+corpus.  The most frequent sequences and words are looked up in a table of
+bounded size that every task holds.  The others are joined: the trie is dealt
+out by the last three bytes of the contexts, which keeps each context, its
+longer ones and their bytes in one task, and each task scores the sequences
+that were asked of its part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ from dinewell.llm.buffers import text_slices, word_hashes
 from dinewell.operators.joins import checkpointed
 
 ORDER = 5
+#: Contexts up to this length are few; every task knows them all.
+SHORT = 2
+#: Sequences that one task scores or learns from, about.
+PART_ROWS = 1 << 20
 #: Sequences of bytes, and words, that are sent to every task at most.
 ROOM = 2_000_000
 #: The key of the token that ends each text.
@@ -93,58 +100,48 @@ def byte_sequences(data: np.ndarray, offsets: np.ndarray, order: int = ORDER) ->
     return keys[scored], offsets + np.arange(texts + 1)
 
 
+def _last(length: int) -> np.uint64:
+    """The bits of the last ``length`` bytes of a sequence."""
+    return np.uint64((1 << (8 * length)) - 1)
+
+
 class ByteModel:
-    """The trie of byte contexts, from the counts of its longest sequences."""
+    """The trie of byte contexts, from the counts of its longest sequences.
+
+    ``shorter`` is the model of all shorter contexts, if ``sequences`` are only
+    those of some contexts one byte longer than its longest.
+    """
 
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        self.sequences, self.counts, self.order = sequences, counts, order
+    def __init__(self, sequences: np.ndarray, counts: np.ndarray, order: int = ORDER, shorter: ByteModel | None = None):
+        self.sequences, self.counts, self.order, self.shorter = sequences, counts, order, shorter
 
     @cached_property
     def levels(self) -> list[dict]:
         """For each context length from the longest down: sequences, contexts and their totals.
 
-        ``free`` and ``kinds`` of a context are the count and the number of the
-        bytes that the next shorter context adds to it.
+        ``rest_total`` and ``rest_kinds`` of a context are the count and the
+        number of the bytes that the next shorter context adds to it.
         """
+        below = self.shorter.levels if self.shorter else []
         levels, keys, counts = [], self.sequences, self.counts.astype(np.float64)
-        for length in range(self.order, -1, -1):
-            keys, place = np.unique(keys & np.uint64((1 << (8 * (length + 1))) - 1), return_inverse=True)
+        for length in range(self.order, self.shorter.order if self.shorter else -1, -1) if len(keys) else ():
+            keys, place = np.unique(keys & _last(length + 1), return_inverse=True)
             counts = np.bincount(place, counts, len(keys))
             contexts, owner = np.unique(keys >> np.uint64(8), return_inverse=True)
             total, kinds = np.bincount(owner, counts), np.bincount(owner)
-            level = {"sequences": Table(keys), "counts": counts, "contexts": Table(contexts), "total": total, "kinds": kinds, "owner": owner}
-            if levels:
-                longer = levels[-1]
-                short = np.uint64((1 << (8 * (length + 1))) - 1)
-                known = np.bincount(longer["owner"], counts[level["sequences"].find(longer["sequences"].keys & short)])
-                context = level["contexts"].find(longer["contexts"].keys & np.uint64((1 << (8 * length)) - 1))
-                longer["rest_total"], longer["rest_kinds"] = total[context] - known, kinds[context] - longer["kinds"]
-            levels.append(level)
-        return levels
-
-    @cached_property
-    def _seen(self) -> np.ndarray:
-        top = self.levels[0]
-        return np.log10((top["counts"] - 0.5) / top["total"][top["owner"]])
+            levels.append({"length": length, "sequences": Table(keys), "counts": counts, "contexts": Table(contexts), "total": total, "kinds": kinds, "owner": owner})
+        for longer, level in pairwise(levels + below[:1]):
+            known = np.bincount(longer["owner"], level["counts"][level["sequences"].find(longer["sequences"].keys & _last(level["length"] + 1))])
+            context = level["contexts"].find(longer["contexts"].keys & _last(level["length"]))
+            longer["rest_total"], longer["rest_kinds"] = level["total"][context] - known, level["kinds"][context] - longer["kinds"]
+        return levels + below
 
     def log_probabilities(self, sequences: np.ndarray) -> np.ndarray:
         """log10 of the chance of each sequence's last byte after the others."""
-        if not len(self.sequences):
-            return np.full(len(sequences), -np.log10(256))
-        place = self.levels[0]["sequences"].find(sequences)
-        result = self._seen[place]
-        missing = np.flatnonzero(place < 0)
-        if len(missing):
-            different, which = np.unique(sequences[missing], return_inverse=True)
-            result[missing] = self._escaped(different)[which]
-        return result
-
-    def _escaped(self, sequences: np.ndarray) -> np.ndarray:
         result, open_ = np.zeros(len(sequences)), np.ones(len(sequences), dtype=bool)
         above = np.full(len(sequences), -1)  # the longer context that excludes bytes
         for number, level in enumerate(self.levels):
-            length = self.order - number
-            own = sequences & np.uint64((1 << (8 * (length + 1))) - 1)
+            own = sequences & _last(level["length"] + 1)
             context, place = level["contexts"].find(own >> np.uint64(8)), level["sequences"].find(own)
             total, kinds = level["total"][context], level["kinds"][context]
             if number:
@@ -158,7 +155,7 @@ class ByteModel:
             result[escape] += np.log10(0.5 * kinds[escape] / total[escape])
             open_ &= ~hit
             above = np.where(context >= 0, context, -1)
-        never = max(1, 256 - len(self.levels[-1]["counts"]))
+        never = max(1, 256 - len(self.levels[-1]["counts"])) if self.levels else 256
         result[open_] -= np.log10(never)
         return result
 
@@ -205,9 +202,39 @@ def _least_level(counts: DataFrame, kind: int, room: int) -> int:
     return least
 
 
-def _frequent(counts: DataFrame, kind: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    found = counts.where((F.col("kind") == kind) & (F.col("level") >= least)).select("key", "count").toArrow()
-    return found["key"].to_numpy().view(np.uint64), found["count"].to_numpy()
+def _arrays(found: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    held = found.select("key", value).toArrow()
+    return held["key"].to_numpy().view(np.uint64), held[value].to_numpy()
+
+
+def _frequent_sequences(counts: DataFrame, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent byte sequences and the logarithms of their chances."""
+    sequences = counts.where(F.col("kind") == _BYTES).withColumn("context", F.shiftrightunsigned("key", 8))
+    totals = sequences.groupBy("context").agg(F.sum("count").alias("total"))
+    frequent = sequences.where(F.col("level") >= _least_level(counts, _BYTES, room)).join(totals, "context")
+    return _arrays(frequent.withColumn("log", F.log10((F.col("count") - 0.5) / F.col("total"))), "log")
+
+
+def _sequence_chances(counts: DataFrame, asked: DataFrame, parts: int, order: int) -> DataFrame:
+    """``log``, the logarithm of its chance, for each byte sequence ``key`` in ``asked``, from all that were counted."""
+    sequences = counts.where(F.col("kind") == _BYTES).select("key", "count")
+    short = min(SHORT, order)
+    few = sequences.groupBy(F.col("key").bitwiseAND(F.lit(int(_last(short + 1)))).alias("key")).agg(F.sum("count").alias("count"))
+    shorter = counts.sparkSession.sparkContext.broadcast(ByteModel(*_arrays(few, "count"), short))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        held += [(batch.column("key").to_numpy().view(np.uint64), batch.column("count").to_numpy()) for batch in batches]
+        keys, times = map(np.concatenate, zip(*held, strict=True))
+        wanted = keys[times == 0]  # sequences of the training texts have counts
+        if len(wanted):
+            model = ByteModel(keys[times > 0], times[times > 0], order, shorter.value)
+            yield pa.RecordBatch.from_pydict({"key": wanted.view(np.int64), "log": model.log_probabilities(wanted)})
+
+    # a context of three bytes has at most 2**24 sequences, whatever the size of the corpus
+    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(int(_last(SHORT + 1))))
+    both = sequences.union(asked.select("key", F.lit(0).cast("bigint").alias("count")))
+    return both.repartition(parts, context).mapInArrow(scored, "key bigint, log double")
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -229,13 +256,13 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     total, kinds = (sums[_WORDS].total, sums[_WORDS].kinds) if sums else (0, 0)
     scale = total + 0.5 * (kinds + 1)
     least = _least_level(counts, _WORDS, ROOM)
+    words = counts.where(F.col("kind") == _WORDS).withColumn("log", F.log10((F.col("count") + 0.5) / F.lit(scale)))
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(ByteModel(*_frequent(counts, _BYTES, _least_level(counts, _BYTES, ROOM)), order))
-    known_words = context.broadcast(_frequent(counts, _WORDS, least))
+    known_words = context.broadcast(_arrays(words.where(F.col("level") >= least), "log"))
+    known_sequences = context.broadcast(_frequent_sequences(counts, ROOM))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = known_words.value
-        table, logs = Table(keys), np.append(np.log10((values + 0.5) / scale), 0.0)
+        tables = [(Table(keys), np.append(logs, 0.0)) for keys, logs in (known_words.value, known_sequences.value)]
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
@@ -243,37 +270,46 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 hashes, shares = word_hashes(data, offsets)
                 hashes = np.insert(hashes, shares[1:], np.uint64(END_OF_TEXT))
                 shares = shares + np.arange(texts + 1)
-                place = table.find(hashes)
-                sequences, bounds = byte_sequences(data, offsets, order)
-                other = np.concatenate([[0], np.cumsum(place < 0)])[shares]
+                found = []
+                for (table, logs), keys, bounds in zip(tables, (hashes, byte_sequences(data, offsets, order)[0]), (shares, offsets + np.arange(texts + 1)), strict=True):
+                    place = table.find(keys)
+                    other = np.concatenate([[0], np.cumsum(place < 0)])[bounds]
+                    others = pa.ListArray.from_arrays(pa.array(other, pa.int32()), pa.array(keys[place < 0].view(np.int64)))
+                    found.append((np.add.reduceat(logs[place], bounds[:-1]), others))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "id": batch.column("id").slice(first, texts),
                         "train": batch.column("train").slice(first, texts),
                         "row": np.arange(number, number + texts),
                         "n_tokens": np.diff(shares),
-                        "frequent": np.add.reduceat(place >= 0, shares[:-1], dtype=np.int64),
-                        "part": np.add.reduceat(logs[place], shares[:-1]),
-                        "score": np.add.reduceat(model.value.log_probabilities(sequences), bounds[:-1]),
-                        "others": pa.ListArray.from_arrays(pa.array(other, pa.int32()), pa.array(hashes[place < 0].view(np.int64))),
+                        "base_part": found[0][0],
+                        "part": found[1][0],
+                        "words": found[0][1],
+                        "sequences": found[1][1],
                     }
                 )
                 number += texts
 
-    schema = f"id {id_type}, train boolean, row bigint, n_tokens bigint, frequent bigint, part double, score double, others array<bigint>"
+    schema = f"id {id_type}, train boolean, row bigint, n_tokens bigint, base_part double, part double, words array<bigint>, sequences array<bigint>"
     scores = checkpointed(rows.mapInArrow(scored, schema))
-    others = scores.select("row", F.explode("others").alias("key"))
-    rare = counts.where((F.col("kind") == _WORDS) & (F.col("level") < least)).select("key", "count")
-    seen = F.coalesce("count", F.lit(0))
-    rest = others.join(rare, "key", "left").groupBy("row").agg(
-        F.sum(F.log10((seen + 0.5) / F.lit(scale))).alias("rest"), F.sum((seen > 0).cast("bigint")).alias("also")
+    others = [scores.select("row", F.lit(kind).alias("kind"), F.explode(name).alias("key")) for kind, name in ((_WORDS, "words"), (_BYTES, "sequences"))]
+    size = scores.agg(F.sum(F.size("sequences"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (size + (sums[_BYTES].kinds if sums else 0)) // PART_ROWS)
+    chances = _sequence_chances(counts, others[1].select("key").distinct(), parts, order).withColumn("kind", F.lit(_BYTES))
+    rare = words.where(F.col("level") < least).select("kind", "key", "log").unionByName(chances)
+    is_word = F.col("kind") == _WORDS
+    rest = others[0].union(others[1]).join(rare, ["kind", "key"], "left").groupBy("row").agg(
+        F.sum(F.when(is_word, F.coalesce("log", F.log10(F.lit(0.5 / scale))))).alias("base_rest"),
+        F.sum(F.when(~is_word, F.col("log"))).alias("rest"),
+        F.count(F.when(is_word & F.col("log").isNull(), 1)).alias("new"),
     )
-    return scores.drop("others").join(rest, "row", "left").select(
+    zero = F.lit(0.0)
+    return scores.drop("words", "sequences").join(rest, "row", "left").select(
         F.col("id").alias(id_col),
         "train",
         "n_tokens",
-        (F.col("frequent") + F.coalesce("also", F.lit(0))).alias("n_known"),
+        (F.col("n_tokens") - F.coalesce("new", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("part") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_part") + F.coalesce("base_rest", zero)).alias("base_score"),
+        (F.col("part") + F.coalesce("rest", zero)).alias("score"),
     )
