@@ -7,6 +7,11 @@ benchmark are joined with those of the training texts.  Around each hit the
 document and the benchmark item are laid over each other and compared word by
 word; only overlaps that hold enough equal words count.
 
+Where many words were replaced, no long run is left.  But so many equal words
+in so few places must lie close to each other somewhere: three of them within a
+span that follows from both numbers.  So pairs of equal words are looked up at
+each distance up to half that span, and go on if a third one is near.
+
 The benchmark is read in blocks of a fixed number of words, each sent to all
 tasks, so any size of benchmark is compared with all rows in bounded memory.
 """
@@ -25,7 +30,11 @@ from dinewell.llm.buffers import mix, powers, text_slices, word_hashes
 
 #: Which words of a run count (1) and which may differ (0).
 MASKS = ("11101100101", "1101001110011", "10111000011101")
+#: Enough equal words within so many places are always found, wherever the replaced ones are.
+REACH = 60
 BLOCK_WORDS = 1 << 20
+#: Hits that are compared at once.
+_HITS = 1 << 18
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -48,47 +57,82 @@ class _Block:
         self.words, self.offsets, self.items = words, offsets, items
         self.min_words, self.min_share = min_words, min_share
         self.owner = np.repeat(np.arange(len(items)), np.diff(offsets))
-        self.runs = []
-        for mask in MASKS:
-            hashes = _masked(words, mask)
-            whole = np.flatnonzero(self.owner[: len(hashes)] == self.owner[len(mask) - 1 :]) if len(hashes) else np.zeros(0, np.int64)
-            whole = whole[np.argsort(hashes[whole], kind="stable")]
-            near = np.zeros(1 << 22, dtype=bool)
-            near[hashes[whole] >> np.uint64(42)] = True
-            self.runs.append((hashes[whole], whole, near))
         lengths = np.diff(offsets)
-        self.short = {int(mix(self._whole(n)[None])[0]): n for n in np.flatnonzero((lengths > 0) & (lengths < min(map(len, MASKS)))).tolist()}
+        self.needed = np.minimum(min_words, min_share * lengths)
+        masked = lengths >= min(map(len, MASKS))
+        self.runs = [(mask, *self._index(mask, masked)) for mask in MASKS]
+        doubles = np.maximum((np.ceil(self.needed).astype(np.int64) - 1) // 2, 1)
+        self.span = np.where(masked, (np.minimum(lengths, REACH) - 1) // doubles, 0)  # of the three closest equal words
+        gaps = range(1, int(self.span.max(initial=0)) // 2 + 1)
+        self.pairs = [(mask, *self._index(mask, self.span >= 2 * gap)) for gap in gaps for mask in ["1" + "0" * (gap - 1) + "1"]]
+        self.short = {int(mix(self._whole(n)[None])[0]): n for n in np.flatnonzero((lengths > 0) & ~masked).tolist()}
+
+    def _index(self, mask: str, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes of the masked runs inside the chosen items, their places, and which hashes there may be."""
+        hashes = _masked(self.words, mask)
+        first, last = self.owner[: len(hashes)], self.owner[len(mask) - 1 :][: len(hashes)]
+        whole = np.flatnonzero((first == last) & chosen[first])
+        whole = whole[np.argsort(hashes[whole], kind="stable")]
+        near = np.zeros(1 << 22, dtype=bool)
+        near[hashes[whole] >> np.uint64(42)] = True
+        return hashes[whole], whole, near
 
     def _whole(self, item: int) -> np.uint64:
         words = self.words[self.offsets[item] : self.offsets[item + 1]]
         return np.sum(words * powers(len(words) + 1, _STEP)[1:], dtype=np.uint64)
 
-    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Places (in the texts, in the benchmark) that share a masked run, one per run and diagonal."""
-        for mask, (sorted_hashes, places, near) in zip(MASKS, self.runs, strict=True):
-            hashes = _masked(words, mask)
-            at = np.flatnonzero(near[hashes >> np.uint64(42)])
-            low = np.searchsorted(sorted_hashes, hashes[at], side="left")
-            high = np.searchsorted(sorted_hashes, hashes[at], side="right")
-            for place, first, last in zip(at[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True):
-                for entry in range(first, last):
-                    yield place, int(places[entry])
+    @staticmethod
+    def _shared(words: np.ndarray, mask: str, sorted_hashes: np.ndarray, places: np.ndarray, near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places (in the texts, in the benchmark) that share a masked run, some at a time."""
+        hashes = _masked(words, mask)
+        at = np.flatnonzero(near[hashes >> np.uint64(42)])
+        low = np.searchsorted(sorted_hashes, hashes[at], side="left")
+        count = np.searchsorted(sorted_hashes, hashes[at], side="right") - low
+        at, low, count = at[count > 0], low[count > 0], count[count > 0]
+        ends = np.cumsum(count)
+        for first in range(0, int(count.sum()), _HITS):
+            hit = np.arange(first, min(first + _HITS, int(ends[-1])))
+            run = np.searchsorted(ends, hit, side="right")
+            yield at[run], places[low[run] + hit - (ends - count)[run]]
+
+    def _close(self, words: np.ndarray, offsets: np.ndarray, gap: int, place: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """Which pairs of equal words have a third one near and enough of them within reach."""
+        room = self.span[self.owner[entry]] - gap
+        third = np.zeros(len(place), dtype=bool)
+        for step in range(1, int(room.max(initial=0)) + 1):
+            for away in (-step, gap + step):
+                third |= (step <= room) & (self.words.take(entry + away, mode="clip") == words.take(place + away, mode="clip"))
+        left = np.flatnonzero(third)
+        place, entry = place[left], entry[left]
+        text, item, shift = np.searchsorted(offsets, place, side="right") - 1, self.owner[entry], place - entry
+        first = np.maximum(np.maximum(self.offsets[item], offsets[text] - shift), entry - REACH)
+        last = np.minimum(np.minimum(self.offsets[item + 1], offsets[text + 1] - shift), entry + REACH)
+        pair = np.repeat(np.arange(len(left)), last - first)
+        at = np.arange(len(pair)) + (first - np.cumsum(last - first) + (last - first))[pair]
+        equal = np.bincount(pair, self.words[at] == words[at + shift[pair]], len(left))
+        return left[equal >= self.needed[item]]
+
+    def hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places (in the texts, in the benchmark) around which both may overlap."""
+        for run in self.runs:
+            yield from self._shared(words, *run)
+        for gap, pair in enumerate(self.pairs, 1):
+            for place, entry in self._shared(words, *pair):
+                close = self._close(words, offsets, gap, place, entry)
+                yield place[close], entry[close]
 
     def overlaps(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Verified overlaps: text, item, equal words and the item's words."""
         seen = set()
-        for place, entry in self.hits(words):
-            text = int(np.searchsorted(offsets, place, side="right")) - 1
-            item, shift = int(self.owner[entry]), place - entry
-            if (text, item, shift) in seen:
-                continue
-            seen.add((text, item, shift))
-            first = max(int(self.offsets[item]), int(offsets[text]) - shift)
-            last = min(int(self.offsets[item + 1]), int(offsets[text + 1]) - shift)
-            equal = int(np.sum(self.words[first:last] == words[first + shift : last + shift]))
-            size = int(self.offsets[item + 1] - self.offsets[item])
-            if equal >= min(self.min_words, self.min_share * size):
-                yield text, item, equal, size
+        for places, entries in self.hits(words, offsets):
+            texts = np.searchsorted(offsets, places, side="right") - 1
+            for text, item, shift in set(zip(texts.tolist(), self.owner[entries].tolist(), (places - entries).tolist(), strict=True)) - seen:
+                seen.add((text, item, shift))
+                first = max(int(self.offsets[item]), int(offsets[text]) - shift)
+                last = min(int(self.offsets[item + 1]), int(offsets[text + 1]) - shift)
+                equal = int(np.sum(self.words[first:last] == words[first + shift : last + shift]))
+                if equal >= self.needed[item]:
+                    yield text, item, equal, int(self.offsets[item + 1] - self.offsets[item])
         for length in {int(self.offsets[n + 1] - self.offsets[n]) for n in self.short.values()}:
             hashes = _masked(words, "1" * length)
             for place in np.flatnonzero(np.isin(hashes, np.array(list(self.short), dtype=np.uint64))).tolist():
@@ -130,6 +174,8 @@ def benchmark_overlaps(
     ``overlaps`` lists each benchmark item found with the largest number of
     equal words in place, ordered by item.  An item counts when ``min_words``
     words, or the share ``min_share`` of a shorter item, are equal in place.
+    All such items are found if the equal words lie within ``REACH`` places, as
+    in any item of that size; farther apart, some must share a masked run.
     Items shorter than the shortest mask must occur whole.  Null and empty
     texts, and all texts when the benchmark is empty, overlap with nothing;
     items that are null or empty are never found.  Repeated rows keep their rows.
