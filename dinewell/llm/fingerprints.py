@@ -1,12 +1,17 @@
-"""Fingerprints of documents that tell how many paragraphs two versions differ in.
+"""Fingerprints of documents that tell how many pieces two versions differ in.
+
+Texts are cut at places that their content defines, so an edit changes only the
+pieces it touches: at the ends of lines and sentences, and inside longer pieces
+after some of the words, chosen by their hashes, and between repeated words.
 
 A fingerprint is an invertible Bloom lookup table of the hashes of a text's
-distinct paragraphs.  Each hash is added to three cells; a cell keeps how many
+distinct pieces.  Each hash is added to three cells; a cell keeps how many
 it holds, their exclusive or, and that of their check hashes.  Subtracting the
 tables of two versions cancels what both have.  Cells that hold a single hash
 then give it away, it is taken out of its other cells, and so on, until all
-differing paragraphs are known.  If the difference is too large for the table,
-both versions are put into larger tables and the peeling is tried again.
+differing pieces are known.  If the difference is too large for the table, the
+hashes are dealt out to groups, each group gets tables of its own, and the
+peeling is tried again.
 """
 
 from __future__ import annotations
@@ -21,6 +26,15 @@ CELLS = 16
 PARTS = 3
 #: More rounds than peeling needs for tables that are at most a third full.
 ROUNDS = 24
+#: Hashes of both versions in a group, on average.
+GROUP = 8
+#: Pieces with more characters are cut between words.
+LONG = 256
+#: One in so many different words ends a piece.
+WORDS = 16
+_SENTENCE_END = r"\n|(?<=[.!?])\s+|(?<=[。！？।])"
+#: Scripts without spaces count each character as a word; long codes are cut where letters follow digits.
+_WORD_END = r"(?<=\s)|(?<=[\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|(?<=[0-9])(?=[A-Za-z])"
 _CELL = "struct<held:int,keys:bigint,checks:bigint>"
 
 
@@ -29,10 +43,18 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def paragraph_hashes(text: Column) -> Column:
-    """Hashes of the distinct non-empty lines of a text; none for null."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line != "")
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+def _cut(piece: Column) -> Column:
+    """A long piece in parts that end with certain words, or before a word is repeated."""
+    words = F.split(F.regexp_replace(piece, r"(?<!\S)(\S{1,64}\s)(?=\1)", "$1\n"), _WORD_END)
+    ended = F.transform(words, lambda word: F.when(F.pmod(F.xxhash64(word), F.lit(WORDS)) == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+    return F.split(F.array_join(ended, ""), "\n")
+
+
+def piece_hashes(text: Column) -> Column:
+    """Hashes of the distinct non-empty pieces of a text; none for null."""
+    pieces = F.split(F.coalesce(text, F.lit("")), _SENTENCE_END)
+    parts = F.flatten(F.transform(pieces, lambda piece: F.when(F.length(piece) > LONG, _cut(piece)).otherwise(F.array(piece))))
+    return F.array_distinct(F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.xxhash64(part)))
 
 
 def _place(key: Column, part: int, cells: Column) -> Column:
@@ -87,12 +109,16 @@ def differing(difference: Column, cells: Column) -> Column:
     """How many hashes peeling recovers from a subtracted table; null if some remain."""
     single = lambda c: (F.abs(c["held"]) == 1) & (F.xxhash64(c["keys"]) == c["checks"])
     blank = lambda c: (c["held"] == 0) & (c["keys"] == 0) & (c["checks"] == 0)
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("over"))
 
     def peel(state: Column, _: Column) -> Column:
         singles = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: _entry(c["keys"], -c["held"], cells)))
-        taken = lambda out: F.struct(_spread(state["cells"], out).alias("cells"), (state["found"] + F.size(out)).alias("found"))
-        return _let(singles, lambda out: F.when(F.size(out) == 0, state).otherwise(taken(out)))
+        taken = lambda out: F.struct(
+            F.when(F.size(out) == 0, state["cells"]).otherwise(_spread(state["cells"], out)).alias("cells"),
+            (state["found"] + F.size(out)).alias("found"),
+            (F.size(out) == 0).alias("over"),
+        )
+        return F.when(state["over"], state).otherwise(_let(singles, taken))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda end: F.when(F.forall(end["cells"], blank), end["found"]))
 
@@ -116,25 +142,32 @@ def read_fingerprint(text: Column) -> Column:
     return F.transform(F.split(text, ","), cell)
 
 
+def _differing_hashes(left: Column, right: Column) -> Column:
+    """How many hashes only one side holds, by peeling tables of growing size."""
+
+    def tried(factor: int) -> Column:
+        cells = (F.size(left) + F.size(right)) * factor + PARTS
+        return differing(subtract(table(left, cells), table(right, cells)), cells)
+
+    return F.coalesce(tried(1), tried(4), F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
+
+
 def likeness(left: Column, right: Column, left_hashes: Column, right_hashes: Column) -> Column:
-    """Share of paragraphs that two versions have in common, from 0 to 1.
+    """Share of pieces that two versions have in common, from 0 to 1.
 
     ``left`` and ``right`` are published fingerprints.  If their difference
-    can't be peeled, tables of growing size are built from the hashes.  Two
-    texts without paragraphs are alike.
+    can't be peeled, tables are built from groups of the hashes.  Two texts
+    without pieces are alike.
     """
     total = F.size(left_hashes) + F.size(right_hashes)
-
-    def retried(factor: int) -> Column:
-        cells = total * factor + CELLS
-        return differing(subtract(table(left_hashes, cells), table(right_hashes, cells)), cells)
-
+    groups = F.floor(total / GROUP).cast("int") + 1
+    member = lambda hashes, number: F.filter(hashes, lambda h: F.pmod(h, groups) == number)
+    group = lambda number: F.struct(member(left_hashes, number).alias("left"), member(right_hashes, number).alias("right"))
+    grouped = F.transform(F.sequence(F.lit(0), groups - 1), group)
     count = F.coalesce(
         F.when(left == right, 0),
         differing(subtract(read_fingerprint(left), read_fingerprint(right)), F.lit(CELLS)),
-        retried(1),
-        retried(4),
-        F.size(F.array_except(left_hashes, right_hashes)) + F.size(F.array_except(right_hashes, left_hashes)),
+        F.aggregate(grouped, F.lit(0), lambda so_far, g: so_far + _differing_hashes(g["left"], g["right"])),
     )
     return F.when(total == 0, 1.0).otherwise(1 - count / F.greatest(total, F.lit(1)))
 
@@ -144,11 +177,11 @@ def version_fingerprints(docs: DataFrame, text_col: str, version_cols: list[str]
 
     Adds ``<column>_fingerprint`` for each of the texts and ``<version>_likeness``
     for each version; both must be new names.  Null and empty texts have no
-    paragraphs, an all-empty fingerprint, and are alike.  Equal texts have equal
+    pieces, an all-empty fingerprint, and are alike.  Equal texts have equal
     fingerprints, whatever else their rows hold.
     """
     texts = [text_col, *version_cols]
-    hashed = docs.withColumns({f"_{name}_hashes": paragraph_hashes(F.col(name)) for name in texts})
+    hashed = docs.withColumns({f"_{name}_hashes": piece_hashes(F.col(name)) for name in texts})
     printed = hashed.withColumns({f"{name}_fingerprint": fingerprint(F.col(f"_{name}_hashes")) for name in texts})
     alike = {
         f"{name}_likeness": likeness(*(F.col(part) for part in (f"{text_col}_fingerprint", f"{name}_fingerprint", f"_{text_col}_hashes", f"_{name}_hashes")))
