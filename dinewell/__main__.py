@@ -27,6 +27,8 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from dinewell.functions.text import file_name_text
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m dinewell")
@@ -61,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 def _landed_lines(stream_or_batch):
     """Text lines of landed files as landed lines (no line numbers from the text reader)."""
     return stream_or_batch.select(
-        F.col("_metadata.file_name").alias("source_file"),
+        file_name_text(F.col("_metadata.file_name")).alias("source_file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
@@ -87,7 +89,7 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         with audit.step("module_1", "step-one"):
             handled = wh.path("handled_landings")
             landed = steps.new_landings(read_landing_folder(spark, args.landing), handled)
-            steps.write_dated_extracts(landed, args.extracts, args.run_date, archive_path=handled)
+            steps.write_dated_extracts(landed, args.extracts, args.run_date, handled)
     elif args.command == "step-two":
         with audit.step("module_2", "step-two"):
             steps.load_country_rows(wh, read_country_file(spark, args.countries))

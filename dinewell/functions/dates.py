@@ -2,7 +2,7 @@
 
 Run-log times are wall-clock UTC text ``yyyy-MM-dd_HH:mm:ss``.  The helpers
 convert explicitly between instants and UTC wall clock so results do not
-depend on the session time zone.
+depend on the session time zone, also in hours that its clocks skip or repeat.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOG_TIME_FORMAT = "yyyy-MM-dd_HH:mm:ss"
 _LOG_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2}$"
 _ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -45,17 +44,17 @@ def nth_day_after(run_date: str, ordinal: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def instant_of_utc_wall_clock(ntz: Column) -> Column:
     """A UTC wall-clock TIMESTAMP_NTZ as an instant (TIMESTAMP)."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ntz))
 
 
 def parse_log_time(text: Column) -> Column:
     """Run-log time text as UTC wall clock (TIMESTAMP_NTZ); NULL when unreadable."""
-    return F.when(text.rlike(_LOG_TIME_TEXT), F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)).cast("timestamp_ntz"))
+    return F.when(text.rlike(_LOG_TIME_TEXT), F.translate(text, "_", " ").try_cast("timestamp_ntz"))
 
 
 def epoch_seconds_of_wall_clock(ntz: Column) -> Column:
@@ -63,5 +62,5 @@ def epoch_seconds_of_wall_clock(ntz: Column) -> Column:
 
 
 def format_log_time(ts: Column) -> Column:
-    """An instant as run-log text in UTC."""
-    return F.date_format(utc_wall_clock(ts), LOG_TIME_FORMAT)
+    """An instant as run-log text ``yyyy-MM-dd_HH:mm:ss`` in UTC, cut down to whole seconds."""
+    return F.translate(F.substring(utc_wall_clock(ts).cast("string"), 1, 19), " ", "_")

@@ -39,7 +39,9 @@ def failure_alerts(records: DataFrame) -> DataFrame:
 
 def job_id(start: Column) -> Column:
     """``ddMMyyMM`` of the UTC start (month written twice) followed by epoch seconds."""
-    return F.concat(F.date_format(utc_wall_clock(start), "ddMMyyMM"), F.unix_seconds(start).cast("string"))
+    date = utc_wall_clock(start).cast("string")
+    day, month, year = F.substring(date, 9, 2), F.substring(date, 6, 2), F.substring(date, 3, 2)
+    return F.concat(day, month, year, month, F.unix_seconds(start).cast("string"))
 
 
 def run_records(steps: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str, max_broadcast_r
     row count is within ``max_broadcast_rows``; beyond that the join falls back
     to a regular shuffle join planned by Spark.
     """
-    stored, rows = materialize(small)
-    side = F.broadcast(stored) if rows <= max_broadcast_rows else stored
+    return join_stored(large, checkpointed(small), on, how, max_broadcast_rows)
+
+
+def join_stored(large: DataFrame, stored: DataFrame, on, how: str, max_broadcast_rows: int) -> DataFrame:
+    """As :func:`join_small`, for a small side that is stored already and needs only be counted."""
+    side = F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
     return large.join(side, on, how)

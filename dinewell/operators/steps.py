@@ -8,63 +8,43 @@ plan with no text in between.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dinewell import schemas
 from dinewell.functions.dates import filedate_from_name, utc_wall_clock
 from dinewell.operators.audit import StepAudit
-from dinewell.operators.joins import checkpointed, join_small
-from dinewell.operators.manifest import assign_filedates, source_manifest
-from dinewell.operators.ranking import running_sum
-from dinewell.operators.tsv import read_tsv, write_tsv
-from dinewell.operators.warehouse import Warehouse, by_filedate, hadoop_path, path_exists
+from dinewell.operators.extract_runs import (
+    EXTRACT_PREFIX,
+    MAX_BROADCAST_LANDINGS,
+    finish_runs,
+    new_landings,
+    publish_extracts,
+    record_handled,
+)
+from dinewell.operators.joins import checkpointed, join_small, join_stored
+from dinewell.operators.manifest import LANDING_KEYS, assign_filedates, dated_landings, landings_of
+from dinewell.operators.tsv import read_tsv
+from dinewell.operators.warehouse import Warehouse, hadoop_path
 from dinewell.sources.countries import parse_country_lines
 from dinewell.sources.extracts import fits_quoted_listing, parse_extract_lines, quoted_fields, typed_fields
-from dinewell.sources.pages import flatten_landed, latest_landings
-
-EXTRACT_PREFIX = "listings_"
-LANDING_KEYS = ["source_file", "landed_at"]
-HANDLED_LANDING = T.StructType(
-    [
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("landed_at", T.TimestampType(), True),
-        T.StructField("ordinal", T.LongType(), True),
-        T.StructField("filedate", T.StringType(), True),
-        T.StructField("run_date", T.StringType(), True),
-    ]
-)
-MAX_BROADCAST_LANDINGS = 1_000_000
+from dinewell.sources.pages import flatten_landed
 
 
 def dated_listings(landed: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
-    """Listing rows of each file's latest landing, dated by the file's manifest entry.
+    """Listing rows of each file's latest landing, dated by the file's place in name order.
 
-    Returns ``(listings with source_file and filedate, manifest)``.
+    Returns ``(listings with source_file and filedate, dated landings)``.  The
+    landed lines are read once for the landings and once for the listings.
     """
-    current = latest_landings(landed)
-    manifest = source_manifest(current, run_date)
-    listings = flatten_landed(current, keep=["source_file"])
-    return assign_filedates(listings, manifest), manifest
+    dated = dated_landings(landings_of(landed).withColumn("run_date", F.lit(run_date).cast("date")))
+    return flatten_landed(assign_filedates(landed, dated), keep=["source_file", "filedate"]), dated
 
 
-def new_landings(landed: DataFrame, archive_path: str) -> DataFrame:
-    """Only the lines of landings that ``archive_path`` does not record as handled.
-
-    A file that lands again later is a new landing.
-    """
-    spark = landed.sparkSession
-    if not path_exists(spark, archive_path):
-        return landed
-    handled = spark.read.schema(HANDLED_LANDING).parquet(archive_path).select(*LANDING_KEYS).distinct()
-    return join_small(landed, handled, LANDING_KEYS, "left_anti", MAX_BROADCAST_LANDINGS)
-
-
-def _record_handled(landings: DataFrame, archive_path: str) -> None:
-    landings.select(*[F.col(f.name).cast(f.dataType) for f in HANDLED_LANDING]).write.mode("append").parquet(archive_path)
+def _by_landing_day(landed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The landings, each taken by the run of the UTC day it landed on, and those days in order."""
+    landings = checkpointed(landings_of(landed).withColumn("run_date", F.to_date(utc_wall_clock(F.col("landed_at")))))
+    return landings, [str(r.run_date) for r in landings.select("run_date").distinct().orderBy("run_date").collect()]
 
 
 def load_daily_landings(wh: Warehouse, landed: DataFrame, archive_path: str) -> None:
@@ -78,54 +58,62 @@ def load_daily_landings(wh: Warehouse, landed: DataFrame, archive_path: str) ->
     is repeated whole and a further call without new files changes nothing.
     """
     fresh = new_landings(landed, archive_path)
-    run_date = F.to_date(utc_wall_clock(F.col("landed_at")))
-    landings = checkpointed(fresh.select(*LANDING_KEYS, run_date.alias("run_date")).distinct())
-    days = [str(r.run_date) for r in landings.select("run_date").distinct().orderBy("run_date").collect()]
+    landings, days = _by_landing_day(fresh)
     if not days:
         return
     audit = StepAudit(wh.spark, wh.path("run_log"), wh.path("alerts"))
     with audit.steps("module_1", [f"daily load {day}" for day in days]):
-        latest = landings.groupBy("run_date", "source_file").agg(F.max("landed_at").alias("landed_at"))
-        numbered = running_sum(latest.withColumn("one", F.lit(1)), ["run_date"], ["source_file"], "one", "ordinal")
-        dated = checkpointed(
-            numbered.select(
-                *LANDING_KEYS,
-                "run_date",
-                "ordinal",
-                F.date_add("run_date", (F.col("ordinal") - 1).cast("int")).cast("string").alias("filedate"),
-            )
-        )
-        lines = join_small(fresh, dated, LANDING_KEYS, "inner", MAX_BROADCAST_LANDINGS)
+        dated = dated_landings(landings)
+        lines = join_stored(fresh, dated, LANDING_KEYS, "inner", MAX_BROADCAST_LANDINGS)
         listings = checkpointed(flatten_landed(lines, keep=["run_date", "filedate"]))
         last_runs = listings.groupBy("filedate").agg(F.max("run_date").alias("run_date"))
         wh.overwrite_partitions(
             join_small(listings, last_runs, ["filedate", "run_date"], "left_semi", MAX_BROADCAST_LANDINGS)
         )
         # Landings replaced on the same day are handled as well; they have no number of their own.
-        _record_handled(landings.join(dated.drop("run_date"), LANDING_KEYS, "left"), archive_path)
+        record_handled(landings.join(dated.drop("run_date"), LANDING_KEYS, "left"), archive_path)
+
+
+def _write_extracts(landed: DataFrame, landings: DataFrame, extracts_dir: str, archive_path: str) -> None:
+    """Publish the extracts of one or more runs over ``landings``; of several for one date the last run's counts."""
+    dated = dated_landings(landings)
+    last_runs = dated.groupBy("filedate").agg(F.max("run_date").alias("run_date"))
+    current = checkpointed(dated.join(last_runs, ["filedate", "run_date"], "left_semi"))
+    listings = flatten_landed(assign_filedates(landed, current), keep=["filedate"])
+    handled = landings.join(dated.drop("run_date"), LANDING_KEYS, "left")
+    publish_extracts(listings.select(*schemas.LISTING_COLUMNS, "filedate"), current, handled, extracts_dir, archive_path)
+
 
+def write_dated_extracts(landed: DataFrame, extracts_dir: str, run_date: str, archive_path: str) -> None:
+    """Step one: flatten landed pages and publish one dated TSV extract per source file.
+
+    Only a file's latest landing counts.  An extract replaces an older one of
+    the same date; others stay.  Handled landings are recorded in
+    ``archive_path``, from which :func:`new_landings` tells a later run what is
+    left to convert.  Without landings nothing changes.
+    """
+    finish_runs(landed.sparkSession, extracts_dir, archive_path)
+    landings = landings_of(landed).withColumn("run_date", F.lit(run_date).cast("date"))
+    if not landings.isEmpty():
+        _write_extracts(landed, landings, extracts_dir, archive_path)
 
-def _publish_extract_folders(spark: SparkSession, written: str, extracts_dir: str) -> list[str]:
-    """Move each ``filedate=<d>`` folder of a fresh write to ``listings_<d>``.
 
-    Only folder names change (a metadata operation per extract); an existing
-    extract of the same name is an error, as for any existing target.
+def write_daily_extracts(wh: Warehouse, landed: DataFrame, extracts_dir: str, archive_path: str) -> None:
+    """Step one for every UTC day that landed since the last call, one run per day, in date order.
+
+    Each day's files are dated from that day on, and their extracts replace
+    those that earlier days left for the same dates, even by empty ones.
+    Several waiting days are converted in one pass.  A call that stopped
+    anywhere can be repeated; without new landings nothing changes.
     """
-    fs, base = hadoop_path(spark, written)
-    jvm = spark.sparkContext._jvm
-    published = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("filedate="):
-            continue
-        date = name.split("=", 1)[1]
-        target = jvm.org.apache.hadoop.fs.Path(f"{extracts_dir}/{EXTRACT_PREFIX}{date}")
-        if fs.exists(target):
-            raise FileExistsError(f"extract {EXTRACT_PREFIX}{date} already exists in {extracts_dir}")
-        if not fs.rename(status.getPath(), target):
-            raise OSError(f"could not publish extract {EXTRACT_PREFIX}{date}")
-        published.append(date)
-    return published
+    finish_runs(wh.spark, extracts_dir, archive_path)
+    fresh = new_landings(landed, archive_path)
+    landings, days = _by_landing_day(fresh)
+    if not days:
+        return
+    audit = StepAudit(wh.spark, wh.path("run_log"), wh.path("alerts"))
+    with audit.steps("module_1", [f"daily extracts {day}" for day in days]):
+        _write_extracts(fresh, landings, extracts_dir, archive_path)
 
 
 def read_extracts(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -138,25 +126,10 @@ def read_extracts(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return read_tsv(spark, pattern, keep_path=True)
 
 
-def write_dated_extracts(
-    landed: DataFrame, extracts_dir: str, run_date: str, archive_path: str | None = None
-) -> DataFrame:
-    """Step one: flatten landed pages and publish one dated TSV extract per source file.
-
-    Returns the rows read back from the extracts: the 20 listing columns and
-    ``filedate``.  Handled landings are recorded in ``archive_path``, from which
-    :func:`new_landings` tells a later run what is left to convert.
-    """
-    spark = landed.sparkSession
-    listings, manifest = dated_listings(landed, run_date)
-    written = f"{extracts_dir}/_write-{uuid.uuid4().hex[:12]}"
-    write_tsv(by_filedate(listings.select(*schemas.LISTING_COLUMNS, "filedate")), written, partition_by=["filedate"])
-    _publish_extract_folders(spark, written, extracts_dir)
-    if archive_path is not None:
-        handled = landed.select(*LANDING_KEYS).distinct().join(manifest, "source_file")
-        _record_handled(handled.withColumn("run_date", F.lit(run_date)), archive_path)
-    back = read_extracts(spark, extracts_dir)
-    return back.select(*schemas.LISTING_COLUMNS, filedate_from_name(F.col("source_file")).alias("filedate"))
+def read_dated_extracts(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """All published extracts as the 20 listing columns and ``filedate``."""
+    rows = read_extracts(spark, extracts_dir)
+    return rows.select(*schemas.LISTING_COLUMNS, filedate_from_name(F.col("source_file")).alias("filedate"))
 
 
 def stage(wh: Warehouse, staged: DataFrame) -> None:

@@ -16,7 +16,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dinewell import schemas
@@ -127,7 +128,8 @@ class Warehouse:
     def load_listings(self, rows: DataFrame) -> None:
         """Replace the whole listing table with ``rows`` (partitioned by filedate)."""
         rows = by_filedate(rows.select(*SCHEMAS["listings"].fieldNames()))
-        rows.write.mode("overwrite").partitionBy("filedate").parquet(self.path("listings"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("filedate").parquet(self.path("listings"))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Insert listing rows, replacing only the file dates present in ``rows``."""
@@ -150,22 +152,23 @@ class Warehouse:
         """Copy every existing table to ``<table>_<stamp>``; report rows copied.
 
         The copy keeps the partition layout and is independent of the live
-        table, so a later drop, purge or reload leaves it unchanged.
+        table, so a later drop, purge or reload leaves it unchanged.  Rows are
+        counted while they are written.
         """
         rows = []
         for table in TABLES:
             if not self.exists(table):
                 continue
             target = f"{table}_{stamp}"
+            copied = Observation()
             rows_to_copy = self.read(table)
             if table in PARTITIONS:
                 rows_to_copy = by_filedate(rows_to_copy)
-            writer = rows_to_copy.write.mode("errorifexists")
+            writer = rows_to_copy.observe(copied, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
             if table in PARTITIONS:
                 writer = writer.partitionBy(*PARTITIONS[table])
             writer.parquet(self.path(target))
-            copied = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(target)).count()
-            rows.append((table, target, copied))
+            rows.append((table, target, copied.get["rows"]))
         return self.spark.createDataFrame(rows, "table_name string, snapshot_name string, row_count bigint")
 
     def snapshot_stamps(self) -> dict[str, set[str]]:

@@ -49,8 +49,16 @@ def pages_to_dated_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.create_tables()
     landed = read_landed_pages(spark, tables_dir)
     with _audit(wh).step("module_1", "pages_to_dated_extracts"):
-        back = steps.write_dated_extracts(landed, f"{work}/extracts", RUN_DATE, archive_path=f"{work}/archive")
-    return back.select(*LISTING_OUT)
+        steps.write_dated_extracts(landed, f"{work}/extracts", RUN_DATE, f"{work}/archive")
+    return steps.read_dated_extracts(spark, f"{work}/extracts")
+
+
+def consecutive_day_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Step one run day after day into one extract location: what it holds after the last day."""
+    wh, work = _warehouse(spark, "daily-extracts")
+    wh.create_tables()
+    steps.write_daily_extracts(wh, read_landed_pages(spark, tables_dir), f"{work}/extracts", f"{work}/archive")
+    return steps.read_dated_extracts(spark, f"{work}/extracts")
 
 
 def extracts_to_partitioned_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +119,7 @@ def rebuild(wh: Warehouse, work: str, landed: DataFrame, countries: DataFrame, r
     extracts_dir = extracts_dir or f"{work}/extracts-{at.strftime('%Y%m%d_%H%M%S')}"
     if which in ("both", "one"):
         with audit.step("module_1", "rebuild step one"):
-            steps.write_dated_extracts(landed, extracts_dir, run_date, archive_path=f"{work}/archive")
+            steps.write_dated_extracts(landed, extracts_dir, run_date, f"{work}/archive")
     if which in ("both", "two"):
         with audit.step("module_2", "rebuild step two"):
             steps.load_country_rows(wh, countries)

@@ -49,7 +49,7 @@ def route_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     padding do not survive it, and this report counts the damage.
     """
     work = new_work_dir(spark, "route-reconciliation")
-    listings, _, _ = dated_listings(read_landed_pages(spark, tables_dir), RUN_DATE)
+    listings, _ = dated_listings(read_landed_pages(spark, tables_dir), RUN_DATE)
     direct = listings.select(*LISTING_OUT)
     write_plain_tsv(direct, f"{work}/plain_extracts", partition_by=["filedate"])
     lines = read_extract_folder(spark, f"{work}/plain_extracts")

@@ -40,19 +40,13 @@ def build_session(master: str = "local[*]", app_name: str = "dinewell", shuffle_
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, registering a private one only if none is set."""
+    """The shared checkpoint folder, or the one the session already uses; a private one only if there is neither."""
     sc = spark.sparkContext
-    configured = sc.getConf().get(_CHECKPOINT_KEY, None)
-    if not configured:
-        try:
-            configured = spark.conf.get(_CHECKPOINT_KEY)
-        except Exception:
-            configured = None
+    configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="dinewell-checkpoint-")
-        spark.conf.set(_CHECKPOINT_KEY, configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from dinewell import schemas
 from dinewell.functions.numbers import parse_typed
+from dinewell.functions.text import file_name_text
 
 
 def _is_one_value(body: Column) -> Column:
@@ -20,11 +21,11 @@ def _is_one_value(body: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows.  Put
     into an array, two values are two elements; put into an object, trailing
-    brackets or text make it malformed.
+    brackets or text make it malformed.  Both checks pass over the value without
+    building it.
     """
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    member = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string")["value"]
-    return (F.size(elements) == 1) & member.isNotNull()
+    one_element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return one_element & F.json_object_keys(F.concat(F.lit('{"value":'), body, F.lit("}"))).isNotNull()
 
 
 def parse_pages(landed: DataFrame) -> DataFrame:
@@ -75,24 +76,6 @@ def flatten_landed(landed: DataFrame, keep: list[str] | None = None) -> DataFram
     return elements.select(*keep, *typed_listing_columns(F.col("element")))
 
 
-def latest_landings(landed: DataFrame, max_broadcast_files: int = 1_000_000) -> DataFrame:
-    """Only the rows of each file's latest landing (greatest ``landed_at``).
-
-    A re-landed file replaces its earlier content.  The per-file maximum is a
-    small aggregate (one row per file) joined back with a size-checked
-    broadcast, so the landed lines themselves are never shuffled.
-    """
-    from dinewell.operators.joins import join_small
-
-    latest = landed.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    return join_small(landed, latest, ["source_file", "landed_at"], "left_semi", max_broadcast_files)
-
-
-def _file_name(c: Column) -> Column:
-    """A file name from ``_metadata``, URL-decoded (a literal ``+`` is kept)."""
-    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
-
-
 def _inferred_restaurants(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     """Read with schema inference, then cast ``restaurants`` to the page schema.
 
@@ -124,7 +107,7 @@ def read_page_files(spark: SparkSession, path: str, multi_line: bool = False, in
     if infer:
         pages = _inferred_restaurants(spark, path, multi_line)
         return pages.select(
-            _file_name(F.col("_metadata.file_name")).alias("source_file"),
+            file_name_text(F.col("_metadata.file_name")).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             "restaurants",
         )
@@ -132,7 +115,7 @@ def read_page_files(spark: SparkSession, path: str, multi_line: bool = False, in
     if multi_line:
         reader = reader.option("multiLine", "true")
     return reader.json(path).select(
-        _file_name(F.col("_metadata.file_name")).alias("source_file"),
+        file_name_text(F.col("_metadata.file_name")).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         "restaurants",
     )
@@ -153,7 +136,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     is NULL.
     """
     return spark.read.text(path).select(
-        _file_name(F.col("_metadata.file_name")).alias("source_file"),
+        file_name_text(F.col("_metadata.file_name")).alias("source_file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),

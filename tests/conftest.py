@@ -10,9 +10,7 @@ from dinewell.session import build_session
 def spark():
     session = build_session("local[4]", app_name="dinewell-tests", shuffle_partitions=4)
     if session.sparkContext.getConf().get("spark.checkpoint.dir", None) is None:
-        folder = tempfile.mkdtemp(prefix="dinewell-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dinewell-test-checkpoint-"))
     yield session
     session.stop()
 

@@ -24,7 +24,7 @@ def test_partition_filter_reaches_the_scan(spark, sf001, scratch):
 
 def test_direct_route_does_not_shuffle_listings_by_key(spark, sf001):
     landed = read_table(spark, sf001, "search_pages")
-    listings, _, _ = dated_listings(landed, "2023-07-01")
+    listings, _ = dated_listings(landed, "2023-07-01")
     text = plan_text(listings)
     assert "BroadcastHashJoin" in text
     assert "hashpartitioning" not in text
