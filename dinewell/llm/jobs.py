@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinewell.llm import decontamination, language_model, near_duplicates, packing, quality, secret_scan, token_counts, toxicity
+from dinewell.llm import (
+    collocations,
+    decontamination,
+    language_model,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 from dinewell.session import new_work_dir
 from dinewell.sources.tables import read_table
 
@@ -19,19 +30,24 @@ def _span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: how many of each kind, where, and a digest of the pattern kinds' places."""
-    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+def _spans_report(found: DataFrame, pattern_kinds: tuple[str, ...]) -> DataFrame:
+    """Per document, the number of spans of each pattern kind, a digest of their places, and all places."""
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
-    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.PATTERN_KINDS))
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*pattern_kinds))
     return found.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in pattern_kinds),
         F.sha2(_span_list(by_pattern), 256).alias("base_sha256"),
         _span_list(F.col("spans")).alias("spans"),
     )
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each kind, where, and a digest of the pattern kinds' places."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    return _spans_report(found, secret_scan.PATTERN_KINDS)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its token ids."""
     pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"))
@@ -77,3 +93,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scores = quality.score_documents(docs, quality.train(docs, read_table(spark, tables_dir, "labels")))
     return scores.withColumn("keep", F.col("score") >= 0.5)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: how much of each kind, where, and a digest of the pattern kinds' places."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    return _spans_report(found, personal_data.PATTERN_KINDS)
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
