@@ -7,11 +7,12 @@ words share a hash with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
 
@@ -81,3 +82,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     place = np.arange(begin[0], size) - np.repeat(begin, lengths)
     codes = _SYMBOL[data[begin[0] :]] * powers(int(lengths.max()))[place]
     return mix(np.add.reduceat(codes, begin - begin[0])), np.searchsorted(begin, offsets)
+
+
+def rows_kept(docs: DataFrame, text_col: str, start: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs`` whose texts pass a test, with all columns and in one pass.
+
+    Each task calls ``start`` once; what it returns takes a run of texts from
+    :func:`text_slices` and tells for each text whether its row stays.
+    """
+    column = docs.columns.index(text_col)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = start()
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column(column)):
+                yield batch.slice(first, len(offsets) - 1).filter(pa.array(test(data, offsets)))
+
+    return docs.mapInArrow(chosen, docs.schema)

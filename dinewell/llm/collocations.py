@@ -34,6 +34,7 @@ _APART = _PIECE_END | np.isin(np.arange(256), list(b" \t"))
 _SYMBOL = np.random.default_rng(40_009).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SYMBOL[65:91] = _SYMBOL[97:123]  # A-Z count as a-z
 _SYMBOL[_APART] = 0
+_PACKED = ["words", "places", "joined"]
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -73,20 +74,33 @@ def _vocabulary(codes: np.ndarray, text: np.ndarray, begin: np.ndarray, end: np.
     return words, np.array([languages[n] for n in text[first].tolist()], dtype=object), np.array(spelled, dtype=object), counts
 
 
+def _packed(codes: np.ndarray, joined: np.ndarray) -> list[pa.Array]:
+    """One stored block: its different words, which of them stands at each place, and whether another follows."""
+    words, places = np.unique(codes, return_inverse=True)
+    small = places.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
+    return [pa.array([part.tobytes()], pa.binary()) for part in (words, small, np.packbits(joined))]
+
+
+def _unpacked(words: pa.Buffer, places: pa.Buffer, joined: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    words = np.frombuffer(words, np.uint64)
+    codes = words[np.frombuffer(places, np.uint16 if len(words) <= 1 << 16 else np.uint32)]
+    return codes, np.unpackbits(np.frombuffer(joined, np.uint8), count=len(codes)).view(bool)
+
+
 def _vocabulary_rows(parts: list[tuple]) -> pa.RecordBatch:
     words, languages, spelled, counts = map(np.concatenate, zip(*parts, strict=True))
     different, first, group = np.unique(words, return_index=True, return_inverse=True)
     total = np.bincount(group, counts, len(different)).astype(np.int64)
     values = {"word": pa.array(different.view(np.int64)), "lang": pa.array(languages[first], pa.string()), "text": pa.array(spelled[first], pa.string())}
-    empty = pa.nulls(len(different), pa.binary())
-    return pa.RecordBatch.from_pydict({"words": empty, "joined": empty, **values, "n": pa.array(total)})
+    return pa.RecordBatch.from_pydict({name: pa.nulls(len(different), pa.binary()) for name in _PACKED} | values | {"n": pa.array(total)})
 
 
 def word_relation(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Every word occurrence of the texts, sorted by piece and position, in blocks, stored in the checkpoint folder.
 
-    A block holds the codes of its words (``words``), and whether each is
-    followed by another in its piece (``joined``).  No text lies in two blocks.
+    A block holds its different words' codes (``words``), which of them stands
+    at each place (``places``), and whether another follows in the same piece
+    (``joined``).  No text lies in two blocks.
     Rows without a block tell how often a word occurs in some of them: its code
     (``word``), ``lang``, ``text`` and ``n``.
     """
@@ -98,7 +112,7 @@ def word_relation(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             for first, data, offsets in text_slices(batch.column("text"), BLOCK_BYTES):
                 here = languages[first : first + len(offsets) - 1]
                 codes, joined, text, begin, end = _occurrences(data, offsets, here)
-                stored = {"words": pa.array([codes.tobytes()], pa.binary()), "joined": pa.array([np.packbits(joined).tobytes()], pa.binary())}
+                stored = dict(zip(_PACKED, _packed(codes, joined), strict=True))
                 nothing = {name: pa.nulls(1, kind) for name, kind in (("word", pa.int64()), ("lang", pa.string()), ("text", pa.string()), ("n", pa.int64()))}
                 yield pa.RecordBatch.from_pydict(stored | nothing)
                 parts.append(_vocabulary(codes, text, begin, end, data, here))
@@ -110,18 +124,23 @@ def word_relation(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             yield _vocabulary_rows(parts)
 
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    schema = "words binary, joined binary, word bigint, lang string, text string, n bigint"
+    schema = "words binary, places binary, joined binary, word bigint, lang string, text string, n bigint"
     return checkpointed(texts.mapInArrow(blocks, schema))
 
 
-def _phrase_codes(words: np.ndarray, length: int) -> np.ndarray:
-    """A code for each run of ``length`` words; runs may cross pieces."""
-    codes = words[: len(words) - length + 1].copy()
-    for place in range(1, length):
-        codes = mix(codes * _NEXT + words[place : place + len(codes)])
+def _phrase_codes(words: list[np.ndarray]) -> np.ndarray:
+    """A code for each phrase, whose first, second and further words lie in one array each."""
+    codes = words[0]
+    for further in words[1:]:
+        codes = mix(codes * _NEXT + further)
     return codes
 
 
+def _runs(words: np.ndarray, length: int) -> list[np.ndarray]:
+    """The first, second and further words of each run of ``length`` words; runs may cross pieces."""
+    return [words[place : place + len(words) - length + 1] for place in range(length)]
+
+
 def _word_columns(length: int) -> list[str]:
     return [f"w{place}" for place in range(1, length + 1)]
 
@@ -133,28 +152,26 @@ def _longer_groups(relation: DataFrame, shorter: DataFrame, length: int, min_cou
 
     def merged(words: np.ndarray, joined: np.ndarray) -> np.ndarray:
         """Where two occurrences of frequent shorter phrases, one position apart in a piece, make a longer one."""
-        frequent = may_hold(sent.value, _phrase_codes(words, length - 1))
+        frequent = may_hold(sent.value, _phrase_codes(_runs(words, length - 1)))
         whole = frequent[:-1] & frequent[1:]
         for place in range(length - 1):
             whole &= joined[place : place + len(whole)]
         return np.flatnonzero(whole)
 
     def grouped(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        codes, *words = map(np.concatenate, zip(*parts, strict=True))
-        different, first, counts = np.unique(codes, return_index=True, return_counts=True)
-        values = {name: pa.array(column[first].view(np.int64)) for name, column in zip(columns, words, strict=True)}
-        return pa.RecordBatch.from_pydict({"code": pa.array(different.view(np.int64)), **values, "n": pa.array(counts)})
+        words = list(map(np.concatenate, zip(*parts, strict=True)))
+        _, first, counts = np.unique(_phrase_codes(words), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(column[first].view(np.int64)) for column in words), pa.array(counts)], [*columns, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            for stored, followed in zip(batch.column("words"), batch.column("joined"), strict=True):
-                words = np.frombuffer(stored.as_buffer(), np.uint64)
-                joined = np.unpackbits(np.frombuffer(followed.as_buffer(), np.uint8), count=len(words)).view(bool)
+            for row in range(batch.num_rows):
+                words, joined = _unpacked(*(batch.column(name)[row].as_buffer() for name in _PACKED))
                 if len(words) < length:
                     continue
                 at = merged(words, joined)
-                parts.append((_phrase_codes(words, length)[at], *(words[at + place] for place in range(length))))
+                parts.append(tuple(words[at + place] for place in range(length)))
                 size += len(at)
                 if size >= COUNTED:
                     yield grouped(parts)
@@ -162,9 +179,15 @@ def _longer_groups(relation: DataFrame, shorter: DataFrame, length: int, min_cou
         if parts:
             yield grouped(parts)
 
-    schema = ", ".join(f"{name} bigint" for name in ("code", *columns, "n"))
-    counts = relation.where("words IS NOT NULL").select("words", "joined").mapInArrow(count, schema).groupBy("code", *columns)
-    return checkpointed(counts.agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = _phrase_codes([batch.column(name).to_numpy().view(np.uint64) for name in columns])
+            yield batch.append_column("code", pa.array(codes.view(np.int64)))
+
+    schema = ", ".join(f"{name} bigint" for name in (*columns, "n"))
+    counts = relation.where("words IS NOT NULL").select(*_PACKED).mapInArrow(count, schema).groupBy(*columns)
+    frequent = counts.agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return checkpointed(frequent.mapInArrow(coded, f"{schema}, code bigint"))
 
 
 def _with_part(phrases: DataFrame, groups: DataFrame, first: int, length: int, **values: str) -> DataFrame:

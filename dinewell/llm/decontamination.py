@@ -18,7 +18,7 @@ tasks, so any size of benchmark is compared with all rows in bounded memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinewell.llm.buffers import mix, powers, text_slices, word_hashes
+from dinewell.llm.buffers import mix, powers, rows_kept, text_slices, word_hashes
 
 #: Which words of a run count (1) and which may differ (0).
 MASKS = ("11101100101", "1101001110011", "10111000011101")
-#: Enough equal words within so many places are always found, wherever the replaced ones are.
+#: Equal words count together if they lie within so many places; all overlaps with enough of them are found.
 REACH = 60
 BLOCK_WORDS = 1 << 20
 #: Hits that are compared at once.
@@ -50,6 +50,12 @@ def _masked(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def _most_within_reach(equal: np.ndarray) -> int:
+    """The largest number of equal words in ``REACH`` places next to each other."""
+    total = np.concatenate([[0], np.cumsum(equal)])
+    return int((total[min(REACH, len(equal)) :] - total[: max(1, len(total) - REACH)]).max())
+
+
 class _Block:
     """Benchmark items as word hashes, with an index of their masked runs."""
 
@@ -73,8 +79,9 @@ class _Block:
         first, last = self.owner[: len(hashes)], self.owner[len(mask) - 1 :][: len(hashes)]
         whole = np.flatnonzero((first == last) & chosen[first])
         whole = whole[np.argsort(hashes[whole], kind="stable")]
-        near = np.zeros(1 << 22, dtype=bool)
-        near[hashes[whole] >> np.uint64(42)] = True
+        first_bits = min(22, int(len(whole)).bit_length() + 6)
+        near = np.zeros(1 << first_bits, dtype=bool)
+        near[hashes[whole] >> np.uint64(64 - first_bits)] = True
         return hashes[whole], whole, near
 
     def _whole(self, item: int) -> np.uint64:
@@ -85,7 +92,7 @@ class _Block:
     def _shared(words: np.ndarray, mask: str, sorted_hashes: np.ndarray, places: np.ndarray, near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places (in the texts, in the benchmark) that share a masked run, some at a time."""
         hashes = _masked(words, mask)
-        at = np.flatnonzero(near[hashes >> np.uint64(42)])
+        at = np.flatnonzero(near[hashes >> np.uint64(65 - len(near).bit_length())])
         low = np.searchsorted(sorted_hashes, hashes[at], side="left")
         count = np.searchsorted(sorted_hashes, hashes[at], side="right") - low
         at, low, count = at[count > 0], low[count > 0], count[count > 0]
@@ -130,7 +137,7 @@ class _Block:
                 seen.add((text, item, shift))
                 first = max(int(self.offsets[item]), int(offsets[text]) - shift)
                 last = min(int(self.offsets[item + 1]), int(offsets[text + 1]) - shift)
-                equal = int(np.sum(self.words[first:last] == words[first + shift : last + shift]))
+                equal = _most_within_reach(self.words[first:last] == words[first + shift : last + shift])
                 if equal >= self.needed[item]:
                     yield text, item, equal, int(self.offsets[item + 1] - self.offsets[item])
         for length in {int(self.offsets[n + 1] - self.offsets[n]) for n in self.short.values()}:
@@ -173,10 +180,8 @@ def benchmark_overlaps(
 
     ``overlaps`` lists each benchmark item found with the largest number of
     equal words in place, ordered by item.  An item counts when ``min_words``
-    words, or the share ``min_share`` of a shorter item, are equal in place.
-    All such items are found if the equal words lie within ``REACH`` places, as
-    in any item of that size; farther apart, some must share a masked run.
-    Items shorter than the shortest mask must occur whole.  Null and empty
+    words, or the share ``min_share`` of a shorter item, are equal in place
+    within ``REACH`` places.  All such items are found.  Items shorter than the shortest mask must occur whole.  Null and empty
     texts, and all texts when the benchmark is empty, overlap with nothing;
     items that are null or empty are never found.  Repeated rows keep their rows.
     """
@@ -208,11 +213,32 @@ def benchmark_overlaps(
     return found.select(F.col("id").alias(id_col), (F.size(overlaps) > 0).alias("contaminated"), overlaps.alias("overlaps"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose texts hold no benchmark item; see :func:`benchmark_overlaps`.
+def without_benchmark(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    min_words: int = 13,
+    min_share: float = 0.7,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose texts hold no benchmark item; see :func:`benchmark_overlaps`.
 
-    All rows that share an id go if one of them overlaps.  Rows with a null id
-    stay only if no row with a null id overlaps.
+    Rows go or stay by their own texts, in the pass that compares them, so
+    nothing is shuffled.
     """
-    found = benchmark_overlaps(docs, benchmark, id_col, **options).where("contaminated").select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["_found"]), "left_anti")
+    context = docs.sparkSession.sparkContext
+    for sent in [context.broadcast(block) for block in _blocks(benchmark, item_col, item_text_col, block_words)]:
+
+        def clean(sent=sent) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+            block = _Block(*sent.value, min_words, min_share)
+
+            def without(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+                found = [text for text, *_ in block.overlaps(*word_hashes(data, offsets))]
+                return ~np.isin(np.arange(len(offsets) - 1), found)
+
+            return without
+
+        docs = rows_kept(docs, text_col, clean)
+    return docs

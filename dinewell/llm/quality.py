@@ -2,30 +2,39 @@
 
 One classifier sees what a text says: its byte trigrams and repeated words.
 The other sees the page around it: source, language, length and lines.  In
-each round both are trained, and each labels the unlabelled documents it is
-surest of for the other.  At the end both scores are calibrated on labelled
+each round each labels the unlabelled documents it is surest of for the other,
+and both are trained again.  At the end both scores are calibrated on labelled
 documents that neither was trained on, and combined.
 
-The classifiers learn from samples of bounded size; every document is scored.
+All unlabelled documents take part.  What a round needs of them are sums that
+Spark forms: how many have which margin, from which follows who is sure enough,
+and the gradients of both classifiers.  Only the labelled documents, of which a
+bounded number is used, are read at one place.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinewell.llm.buffers import text_slices, word_hashes
 from dinewell.operators.joins import checkpointed
 
-#: Labelled and unlabelled documents that the classifiers learn from at most.
-LABELLED, UNLABELLED = 12_000, 8_000
-ROUNDS = 5
+#: Labelled documents that the classifiers learn from at most, chosen by a hash of their ids.
+LABELLED = 12_000
+ROUNDS = 4
+#: In each round a view labels one in so many of the unlabelled documents.
+SURE = 20
+#: Gradient steps after each exchange.
+_STEPS = 2
+#: Margins are counted in this many bins between -_WIDEST and _WIDEST.
+_BINS, _WIDEST = 4096, 40.0
 TRIGRAMS = 512
 _SOURCES, _LANGUAGES = 64, 16
 
@@ -41,8 +50,9 @@ def content_view(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         whole = text[:-2] == text[2:]
         counts = np.bincount(text[:-2][whole] * TRIGRAMS + bins[whole], minlength=texts * TRIGRAMS).reshape(texts, TRIGRAMS)
     words, shares = word_hashes(data, offsets)
-    same = np.zeros(len(words) + 1, dtype=np.int64)
-    same[2:] = np.cumsum(words[1:] == words[:-1])  # repeats among the words before each place
+    repeats = np.append(False, words[1:] == words[:-1])[: len(words)]
+    repeats[shares[:-1][shares[:-1] < len(words)]] = False  # a text's first word repeats none
+    same = np.concatenate([[0], np.cumsum(repeats)])  # repeats among the words before each place
     repeated = (same[shares[1:]] - same[shares[:-1]]) / np.maximum(np.diff(shares), 1)
     return np.column_stack([np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)), repeated])
 
@@ -59,15 +69,31 @@ def page_view(data: np.ndarray, offsets: np.ndarray, sources: list, languages: l
     return rows
 
 
+def _with_bias(rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([rows, np.ones(len(rows))])
+
+
+def _chance(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+
+
+def _curve(rows: np.ndarray, solution: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Second derivatives of the loss over all rows."""
+    chance = _chance(rows @ solution)
+    return (rows * np.maximum(chance * (1 - chance), 1e-4)[:, None]).T @ rows + np.diag(penalty)
+
+
+def _penalty(size: int, ridge: float) -> np.ndarray:
+    return np.append(np.full(size - 1, ridge), 1e-3)
+
+
 def _logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights, bias last, of a logistic regression with labels 0 and 1."""
-    rows = np.column_stack([rows, np.ones(len(rows))])
-    penalty, solution = np.full(rows.shape[1], ridge), np.zeros(rows.shape[1])
-    penalty[-1] = 1e-3
+    rows = _with_bias(rows)
+    penalty, solution = _penalty(rows.shape[1], ridge), np.zeros(rows.shape[1])
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ solution, -30, 30)))
-        curve = (rows * np.maximum(chance * (1 - chance), 1e-4)[:, None]).T @ rows + np.diag(penalty)
-        step = np.linalg.solve(curve, rows.T @ (labels - chance) - penalty * solution)
+        slope = rows.T @ (labels - _chance(rows @ solution)) - penalty * solution
+        step = np.linalg.solve(_curve(rows, solution, penalty), slope)
         solution = solution + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-4:
             break
@@ -85,59 +111,142 @@ class Model(NamedTuple):
         return np.column_stack([content @ self.content[:-1] + self.content[-1], page @ self.page[:-1] + self.page[-1]])
 
 
-def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """Train on rows of both views; a label is 1, 0, or -1 where it is unknown.
+def constant_model(labels: np.ndarray) -> Model:
+    """A model that gives every document the share of good ones among the labels, one half if there are none."""
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    return Model(np.zeros(TRIGRAMS + 2), np.zeros(_SOURCES + _LANGUAGES + 4), np.array([0, 0, np.log(share / (1 - share))]))
 
-    A fifth of the labelled rows is kept for calibration.  Each round, each
-    view labels the twentieth of the unlabelled rows that it is surest of, in
-    the proportion of the known labels.  If only one label is known, or none,
-    all scores follow its share.
-    """
-    known = np.flatnonzero(labels >= 0)
-    if len(set(labels[known].tolist())) < 2:
-        share = (labels[known].sum() + 1) / (len(known) + 2)
-        return Model(np.zeros(content.shape[1] + 1), np.zeros(page.shape[1] + 1), np.array([0, 0, np.log(share / (1 - share))]))
-    kept, taught = known[::5], np.setdiff1d(known, known[::5])
-    views, given = (content, page), [np.where(np.isin(np.arange(len(labels)), taught), labels, -1) for _ in range(2)]
-    share, free = labels[taught].mean(), np.flatnonzero(labels < 0)
-    for number in range(rounds + 1):
-        models = [_logistic(view[told >= 0], told[told >= 0]) for view, told in zip(views, given, strict=True)]
-        if number == rounds:
-            break
-        for view, model, other in ((0, models[0], 1), (1, models[1], 0)):
-            rows = free[given[other][free] < 0]
-            order = rows[np.argsort(views[view][rows] @ model[:-1], kind="stable")]
-            amount = len(free) // 20
-            good = round(amount * share)
-            given[other][order[: amount - good]] = 0
-            given[other][order[len(order) - good :]] = 1
-    model = Model(models[0], models[1], np.zeros(3))
-    return model._replace(combined=_logistic(model.margins(content[kept], page[kept]), labels[kept], 0.1))
+
+class Rule(NamedTuple):
+    """What one view labels in a round: bad below the margin ``low``, good from ``high`` on."""
+
+    weights: np.ndarray
+    low: float
+    high: float
 
 
-def _views(docs: DataFrame, label: Column) -> DataFrame:
+def labels_given(rows: np.ndarray, rules: list[Rule]) -> np.ndarray:
+    """The label that a view has given each row by the first of its rules that was sure, or -1."""
+    labels = np.full(len(rows), -1)
+    for rule in rules:
+        margins, open_rows = _with_bias(rows) @ rule.weights, labels < 0
+        labels[open_rows & (margins < rule.low)] = 0
+        labels[open_rows & (margins >= rule.high)] = 1
+    return labels
+
+
+def _views(docs: DataFrame) -> DataFrame:
+    """Both views of each document (text, source, lang, label), content in bytes and page in 16-bit numbers."""
+
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 part = batch.slice(first, len(offsets) - 1)
-                page = page_view(data, offsets, part.column("source").to_pylist(), part.column("lang").to_pylist())
-                rows = np.hstack([content_view(data, offsets), page]).astype(np.float32)
-                yield pa.RecordBatch.from_pydict({"label": part.column("label"), "row": pa.array([row.tobytes() for row in rows], pa.binary())})
+                content = np.round(content_view(data, offsets) * 255).astype(np.uint8)
+                page = page_view(data, offsets, part.column("source").to_pylist(), part.column("lang").to_pylist()).astype(np.float16)
+                rows = {name: pa.array([row.tobytes() for row in view], pa.binary()) for name, view in (("content", content), ("page", page))}
+                yield pa.RecordBatch.from_pydict({"label": part.column("label")} | rows)
+
+    return docs.select("label", "text", "source", "lang").mapInArrow(seen, "label int, content binary, page binary")
 
-    return docs.select(label.cast("int").alias("label"), "text", "source", "lang").mapInArrow(seen, "label int, row binary")
+
+def _read_views(content: list[bytes], page: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return (
+        np.frombuffer(b"".join(content), np.uint8).reshape(len(content), TRIGRAMS + 1) / np.float32(255),
+        np.frombuffer(b"".join(page), np.float16).reshape(len(page), _SOURCES + _LANGUAGES + 3).astype(np.float32),
+    )
+
+
+def _sums(unlabelled: DataFrame, measure: Callable[[tuple[np.ndarray, np.ndarray]], list[np.ndarray]]) -> list[np.ndarray]:
+    """The sums over all rows of the two arrays, one for each view, that ``measure`` makes of some rows."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                part = measure(_read_views(batch.column("content").to_pylist(), batch.column("page").to_pylist()))
+                total = part if total is None else [a + b for a, b in zip(total, part, strict=True)]
+        for view, values in enumerate(total or []):
+            at = np.flatnonzero(values)
+            yield pa.RecordBatch.from_pydict({"view": np.full(len(at), view), "place": at, "value": values[at].astype(np.float64)})
+
+    parts = unlabelled.select("content", "page").mapInArrow(summed, "view bigint, place bigint, value double")
+    sums = [np.zeros(_BINS) for _ in range(2)]
+    for row in parts.groupBy("view", "place").agg(F.sum("value").alias("value")).collect():  # at most one row for each bin
+        sums[row.view][row.place] = row.value
+    return sums
+
+
+def _sure(weights: np.ndarray, counts: np.ndarray, share: float, amount: float) -> Rule:
+    """The rule by which a view labels up to ``amount`` documents, ``share`` of them good, given the counts of its margins.
+
+    Documents with the same margin are labelled together or not at all.
+    """
+    edges = np.linspace(-_WIDEST, _WIDEST, _BINS + 1)
+    low = edges[np.searchsorted(np.cumsum(counts), amount * (1 - share), side="right")]
+    high = edges[_BINS - np.searchsorted(np.cumsum(counts[::-1]), amount * share, side="right")]
+    return Rule(weights, low, high) if low <= high else Rule(weights, -np.inf, np.inf)
+
+
+def co_train(unlabelled: DataFrame, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> Model:
+    """Train on labelled rows of both views and on all rows of a stored table without labels.
+
+    A fifth of the labelled rows is kept for calibration.  Each round, each
+    view labels the twentieth of the unlabelled rows that it is surest of, in
+    the proportion of the known labels.  Rows labelled so weigh as much as the
+    known ones together, however many there are.  If only one label is known,
+    or none, all scores follow its share.
+    """
+    if len(set(labels.tolist())) < 2:
+        return constant_model(labels)
+    kept = np.arange(len(labels)) % 5 == 0
+    taught = [_with_bias(view[~kept]) for view in views]
+    truth, rules = labels[~kept], ([], [])
+    models = [_logistic(view[~kept], truth) for view in views]
+    penalties = [_penalty(rows.shape[1], 1.0) for rows in taught]
+    curves = [_curve(rows, model, penalty) for rows, model, penalty in zip(taught, models, penalties, strict=True)]
+    amount = unlabelled.count() / SURE
+
+    def margins(rows: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        counts = []
+        for view, model, told in zip(rows, models, rules, strict=True):
+            free = view[labels_given(view, told) < 0]
+            place = (_with_bias(free) @ model + _WIDEST) * (_BINS / 2 / _WIDEST)
+            counts.append(np.bincount(np.clip(place, 0, _BINS - 1).astype(np.int64), minlength=_BINS))
+        return counts
+
+    def slopes(rows: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        """Gradients over the rows that the other view has labelled, and how many they are."""
+        out = []
+        for view, model, other in ((0, models[0], 1), (1, models[1], 0)):
+            told = labels_given(rows[other], rules[other])
+            chosen = _with_bias(rows[view][told >= 0])
+            out.append(np.append(chosen.T @ (told[told >= 0] - _chance(chosen @ model)), len(chosen)))
+        return out
+
+    for _ in range(rounds if amount else 0):
+        for view, counts in enumerate(_sums(unlabelled, margins)):
+            rules[view].append(_sure(models[view], counts, truth.mean(), amount))
+        for _ in range(_STEPS):
+            found = _sums(unlabelled, slopes)
+            for view, rows in enumerate(taught):
+                size = rows.shape[1]
+                slope, told = found[view][:size], found[view][size]
+                own = rows.T @ (truth - _chance(rows @ models[view]))
+                total = own + slope * len(rows) / max(told, 1) - penalties[view] * models[view]
+                models[view] = models[view] + np.clip(np.linalg.solve(2 * curves[view], total), -5, 5)
+    model = Model(models[0], models[1], np.zeros(3))
+    return model._replace(combined=_logistic(model.margins(*(view[kept] for view in views)), labels[kept], 0.1))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> Model:
-    """Learn from bounded samples of the labelled and the other documents, chosen by a hash of their ids."""
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
-    both = docs.select(F.col(id_col).alias("_id")).join(known, "_id", "left").where("_id IS NOT NULL")
-    order = [F.xxhash64("_id"), "_id", "_label"]
-    chosen = both.where("_label IS NOT NULL").orderBy(*order).limit(LABELLED)
-    chosen = checkpointed(chosen.union(both.where("_label IS NULL").orderBy(*order).limit(UNLABELLED)))
-    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"])
-    found = _views(sample, F.coalesce("_label", F.lit(-1))).toPandas()
-    rows = np.frombuffer(b"".join(found["row"]), np.float32).reshape(len(found), TRIGRAMS + 1 + _SOURCES + _LANGUAGES + 3)
-    return co_train(rows[:, : TRIGRAMS + 1], rows[:, TRIGRAMS + 1 :], found["label"].to_numpy(np.int64))
+    """Learn from a bounded sample of the labelled documents and from all others (text, source, lang)."""
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    chosen = checkpointed(known.orderBy(F.xxhash64("id"), "id", "label").limit(LABELLED))
+    rows = docs.select(F.col(id_col).alias("id"), "text", "source", "lang").join(F.broadcast(chosen), "id", "left")
+    views = checkpointed(_views(rows.withColumn("label", F.coalesce("label", F.lit(-1)))))
+    found = views.where("label >= 0").orderBy(F.xxhash64("content", "page"), "label").toPandas()
+    return co_train(views.where("label < 0"), _read_views(found["content"], found["page"]), found["label"].to_numpy(np.int64))
 
 
 def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id") -> DataFrame:

@@ -3,7 +3,7 @@
 Two words are alike by the letters they share in order: the kernel counts
 common subsequences of three letters, also with other characters between them,
 which weigh less the further they spread.  So an insult is still recognised
-with letters inserted, marks between them or a new ending.  A text's kernel
+with letters inserted, marks or spaces between them or a new ending.  A text's kernel
 with a landmark word is the mean over its words.
 
 The landmarks are words of the labelled texts.  The Nystroem map turns a
@@ -14,16 +14,15 @@ texts.  Only the landmarks and their weights are sent to the tasks that score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinewell.llm.buffers import text_slices
+from dinewell.llm.buffers import rows_kept, text_slices
 from dinewell.operators.joins import checkpointed
 
 #: Labelled texts that the model learns from at most, chosen by a hash of their ids.
@@ -47,24 +46,26 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letters of each word, one row each and zero where there is none, and the offsets of each text's words."""
-    size = len(data)
-    opens = np.ones(size + 1, dtype=bool)
-    space = _SPACE[data]
-    opens[1:size] = space[:-1]
-    opens[offsets] = True
-    starts = np.flatnonzero(opens[:-1] & ~space)
-    if not len(starts):
+    """Letters of each word, one row each and zero where there is none, and the offsets of each text's words.
+
+    Marks between letters are left out, and letters that stand alone one after
+    another make one word, so ``s..p..a..m`` and ``s p a m`` read as ``spam``.
+    """
+    at = np.flatnonzero(_LETTERS[data])
+    if not len(at):
         return np.zeros((0, WORD_BYTES), np.int32), np.zeros(len(offsets), np.int64)
-    place = np.arange(starts[0], size) - np.repeat(starts, np.diff(starts, append=size))
-    opens[starts[0] : size] |= place % WORD_BYTES == 0
-    starts = np.flatnonzero(opens[:-1] & ~space)
-    row = np.repeat(np.arange(len(starts)), np.diff(starts, append=size))
-    place = np.arange(starts[0], size) - starts[row]
-    inside = ~space[starts[0] :] & (place < WORD_BYTES)
+    text = np.searchsorted(offsets, at, side="right") - 1
+    blanks = np.cumsum(_SPACE[data])[at]
+    opens = np.append(True, (np.diff(blanks) > 0) | (np.diff(text) > 0))
+    starts = np.flatnonzero(opens)
+    alone = np.diff(starts, append=len(at)) == 1
+    follows = np.append(False, alone[1:] & alone[:-1] & (text[starts[1:]] == text[starts[:-1]]))
+    starts = starts[~follows]
+    place = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
+    starts = np.flatnonzero(place % WORD_BYTES == 0)
     letters = np.zeros((len(starts), WORD_BYTES), dtype=np.int32)
-    letters[row[inside], place[inside]] = _LETTERS[data[starts[0] :][inside]]
-    return letters, np.searchsorted(starts, offsets)
+    letters[np.repeat(np.arange(len(starts)), np.diff(starts, append=len(at))), place % WORD_BYTES] = _LETTERS[data[at]]
+    return letters, np.searchsorted(text[starts], np.arange(len(offsets)))
 
 
 def _subsequences(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -88,13 +89,15 @@ class Landmarks:
             for _, numbers, weight in _subsequences(letters):
                 np.add.at(self.weights[:, column], numbers, weight)
         self.weights /= np.maximum(np.sqrt((self.weights**2).sum(axis=0)), 1e-9)
+        self.held = self.weights.any(axis=1)
 
     def alike(self, letters: np.ndarray) -> np.ndarray:
         """Kernels of words with the landmarks, from 0 to 1."""
         shared, norm = np.zeros((len(letters), self.weights.shape[1]), np.float32), np.zeros(len(letters), np.float32)
         for rows, numbers, weight in _subsequences(letters):
-            shared[rows] += np.float32(weight) * self.weights[numbers]
             norm[rows] += np.float32(weight**2)
+            held = np.flatnonzero(self.held[numbers])
+            shared[rows[held]] += np.float32(weight) * self.weights[numbers[held]]
         return np.minimum(shared / np.maximum(np.sqrt(norm), 1e-9)[:, None], 1.0) ** _POWER
 
     def features(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -232,11 +235,8 @@ def without_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> Data
     """The rows of ``docs``, with all columns, whose texts score below :data:`REJECTED`."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def accepted() -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         landmarks = Landmarks(sent.value.words)
-        for batch in batches:
-            runs = text_slices(pa.array(batch, pa.string(), from_pandas=True))
-            yield pd.Series(np.concatenate([np.zeros(0), *(sent.value.probabilities(landmarks.features(data, offsets)) for _, data, offsets in runs)]))
+        return lambda data, offsets: sent.value.probabilities(landmarks.features(data, offsets)) < REJECTED
 
-    return docs.where(score(text_col) < REJECTED)
+    return rows_kept(docs, text_col, accepted)
