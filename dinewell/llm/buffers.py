@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 1 << 20
 
@@ -84,6 +84,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(np.add.reduceat(codes, begin - begin[0])), np.searchsorted(begin, offsets)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have Spark send at most so many texts at once to a Python task, as some are very long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, str(min(rows, int(spark.conf.get(key))) if int(spark.conf.get(key)) > 0 else rows))
+
+
 def rows_kept(docs: DataFrame, text_col: str, start: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> DataFrame:
     """The rows of ``docs`` whose texts pass a test, with all columns and in one pass.
 

@@ -25,8 +25,10 @@ from dinewell.llm.membership import bits_of, may_hold
 from dinewell.operators.joins import checkpointed
 from dinewell.operators.ranking import top_k_per_group
 
-#: Text in a stored block, and occurrences or words that a task counts at once.
-BLOCK_BYTES, COUNTED = 1 << 19, 1 << 21
+#: Text in a stored block.
+BLOCK_BYTES = 1 << 19
+#: Phrase occurrences, and different words of blocks, that a task counts at once.
+COUNTED, COUNTED_WORDS = 1 << 20, 1 << 18
 UNKNOWN_LANGUAGE = "und"
 
 _PIECE_END = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -117,7 +119,7 @@ def word_relation(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 yield pa.RecordBatch.from_pydict(stored | nothing)
                 parts.append(_vocabulary(codes, text, begin, end, data, here))
                 size += len(parts[-1][0])
-                if size >= COUNTED:
+                if size >= COUNTED_WORDS:
                     yield _vocabulary_rows(parts)
                     parts, size = [], 0
         if parts:

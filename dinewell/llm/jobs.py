@@ -21,6 +21,8 @@ from dinewell.llm import (
     token_counts,
     toxicity,
 )
+from dinewell.llm.buffers import short_batches
+from dinewell.operators.joins import checkpointed
 from dinewell.session import new_work_dir
 from dinewell.sources.tables import read_table
 
@@ -82,9 +84,29 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after a first batch with all documents."""
+    """Documents and tokens by source, language and tokenizer, kept up to date while the documents are cleaned.
+
+    The first batch adds all documents, the second revises those whose
+    credentials were masked, the third takes back all but the first of equal
+    texts.  The second is committed twice, as after a lost reply.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
     totals = token_counts.TokenTotals(spark, f"{new_work_dir(spark, 'token-totals')}/totals")
-    totals.commit("first load", token_counts.inserted(token_counts.count_tokens(read_table(spark, tables_dir, "documents"))))
+    counts = checkpointed(token_counts.count_tokens(docs))
+    totals.commit("first load", token_counts.inserted(counts))
+
+    masked = secret_scan.mask_secrets(docs.withColumn("before", F.xxhash64("text"))).where(F.xxhash64("text") != F.col("before"))
+    after = checkpointed(token_counts.count_tokens(masked))
+    changed = after.select("doc_id")
+    revision = token_counts.revised(counts.join(changed, "doc_id", "left_semi"), after)
+    for _ in range(2):
+        totals.commit("credentials masked", revision)
+
+    texts = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    copies = texts.select("doc_id").join(firsts, "doc_id", "left_anti")
+    current = counts.join(changed, "doc_id", "left_anti").unionByName(after)
+    totals.commit("copies removed", token_counts.deleted(current.join(copies, "doc_id", "left_semi")))
     return totals.read()
 
 
@@ -103,4 +125,5 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    short_batches(spark)
     return collocations.collocations(read_table(spark, tables_dir, "documents"))

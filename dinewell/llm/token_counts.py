@@ -9,6 +9,7 @@ again, after a failure or by mistake, changes nothing.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -71,11 +72,11 @@ class TokenTotals:
     def commit(self, batch: str, changes: DataFrame) -> None:
         """Add a batch of changes once, however often it is committed.
 
-        Every attempt is written with its number of rows; only the first whole
-        one of a batch counts.
+        Every attempt is written with its time and number of rows; only the first
+        whole one of a batch counts.
         """
         summed = checkpointed(changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")))
-        marks = {"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex), "size": F.lit(summed.count())}
+        marks = {"batch": F.lit(batch), "attempt": F.lit(f"{time.time_ns():020}-{uuid.uuid4().hex}"), "size": F.lit(summed.count())}
         summed.withColumns(marks).write.mode("append").parquet(self._path)
 
     def read(self) -> DataFrame:

@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Stands between words that are encoded together; words that hold it are encoded alone.
 _BETWEEN = "\x01"
+#: Words encoded at once; the tokenizer needs much memory for each.
+_TOGETHER = 5_000
 #: Marks that may follow a word's letters.
 _MARKS = "!#$%&()*+,-./:;=?@[]^_`{|}~"
 
@@ -28,7 +30,7 @@ def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
 class WordEncoder:
     """Encodes texts and remembers the ids of up to ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
         (self._between,) = self._ids(_BETWEEN)
         self._limit = limit
@@ -66,9 +68,12 @@ class WordEncoder:
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
         together = [word for word in words if _BETWEEN not in word and "<|" not in word]
-        ids = self._ids(f" {_BETWEEN} ".join([*together, ""]))
-        ends = np.flatnonzero(ids == self._between).tolist()
-        found = {word: ids[start:end].tobytes() for word, start, end in zip(together, [0, *(end + 1 for end in ends)], ends, strict=False)}
+        found = {}
+        for first in range(0, len(together), _TOGETHER):
+            some = together[first : first + _TOGETHER]
+            ids = self._ids(f" {_BETWEEN} ".join([*some, ""]))
+            ends = np.flatnonzero(ids == self._between).tolist()
+            found |= {word: ids[start:end].tobytes() for word, start, end in zip(some, [0, *(end + 1 for end in ends)], ends, strict=False)}
         return found | {word: self._ids(word).tobytes() for word in set(words).difference(together)}
 
     def _ids(self, text: str) -> np.ndarray:

@@ -232,11 +232,16 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
 
 def without_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all columns, whose texts score below :data:`REJECTED`."""
+    """The rows of ``docs``, with all columns, whose texts score below :data:`REJECTED` or resemble no landmark at all."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def accepted() -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         landmarks = Landmarks(sent.value.words)
-        return lambda data, offsets: sent.value.probabilities(landmarks.features(data, offsets)) < REJECTED
+
+        def test(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            features = landmarks.features(data, offsets)
+            return (sent.value.probabilities(features) < REJECTED) | ~features.any(axis=1)
+
+        return test
 
     return rows_kept(docs, text_col, accepted)
