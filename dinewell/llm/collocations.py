@@ -163,6 +163,8 @@ def _longer_groups(relation: DataFrame, shorter: DataFrame, length: int, min_cou
     def grouped(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         words = list(map(np.concatenate, zip(*parts, strict=True)))
         _, first, counts = np.unique(_phrase_codes(words), return_index=True, return_counts=True)
+        together = np.argsort(words[0][first])  # rows that share a word take less room side by side
+        first, counts = first[together], counts[together]
         return pa.RecordBatch.from_arrays([*(pa.array(column[first].view(np.int64)) for column in words), pa.array(counts)], [*columns, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
