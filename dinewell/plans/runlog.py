@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinewell.functions.dates import epoch_seconds_of_wall_clock, parse_log_time
 from dinewell.operators.audit import failure_alerts as alerts_of
+from dinewell.operators.audit import run_records as records_of
 from dinewell.operators.joins import checkpointed
 from dinewell.operators.ranking import running_sum
 from dinewell.schemas import RUN_LOG_COLUMNS
@@ -142,3 +143,17 @@ def run_log_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(
         F.col("log_file"), F.col("line_no").cast("int").alias("line_no"), "job_id", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")
     )
+
+
+def run_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Step outcomes as run-log records; a step whose end was not noted ends when it started."""
+    outcomes = read_table(spark, tables_dir, "step_outcomes")
+    steps = outcomes.select(
+        "outcome_id",
+        F.col("started_at").alias("start"),
+        F.coalesce("ended_at", "started_at").alias("end"),
+        "job_step",
+        "command",
+        "failed",
+    )
+    return records_of(steps)
