@@ -30,7 +30,7 @@ def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
 class WordEncoder:
     """Encodes texts and remembers the ids of up to ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 600_000):
         self._tokenizer = Tokenizer.from_file(path)
         (self._between,) = self._ids(_BETWEEN)
         self._limit = limit
