@@ -159,10 +159,10 @@ def pack_documents(
 
         ids, texts, held = [], [], 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            for first in range(0, batch.num_rows, 512):
+                part = batch.slice(first, 512)
                 ids.append(part.column("id"))
-                new = [text + end for text in encoder.encode([text or "" for text in part.column("text").to_pylist()])]
+                new = [text + end for text in encoder.encode(part.column("text"))]
                 texts += new
                 held += sum(map(len, new)) // 4
                 if held >= block_tokens:

@@ -35,9 +35,9 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                tokens = [len(ids) // 4 for ids in encoder.encode([text or "" for text in part.column("text").to_pylist()])]
+            for first in range(0, batch.num_rows, 512):
+                part = batch.slice(first, 512)
+                tokens = [len(ids) // 4 for ids in encoder.encode(part.column("text"))]
                 columns = {name: part.column(name) for name in ("id", "source", "lang")}
                 yield pa.RecordBatch.from_pydict(columns | {"tokenizer": pa.array([version] * len(tokens), pa.string()), "tokens": pa.array(tokens, pa.int64())})
 
