@@ -26,6 +26,8 @@ CELLS = 16
 PARTS = 3
 #: More rounds than peeling needs for tables that are at most a third full.
 ROUNDS = 24
+#: Fewer blank cells show a difference that is too large to be peeled.
+BLANK = 5
 #: Hashes of both versions in a group, on average.
 GROUP = 8
 #: Pieces with more characters are cut between words.
@@ -62,10 +64,6 @@ def _place(key: Column, part: int, cells: Column) -> Column:
     return (F.pmod(F.xxhash64(key, F.lit(part)), cells) + cells * part).cast("int")
 
 
-def _places(key: Column, cells: Column) -> Column:
-    return F.array(*(_place(key, part, cells) for part in range(PARTS)))
-
-
 def _add(cell: Column, key: Column, check: Column, held: Column) -> Column:
     """A cell with one more hash, or one less."""
     return F.struct(
@@ -76,13 +74,13 @@ def _add(cell: Column, key: Column, check: Column, held: Column) -> Column:
 
 
 def _spread(cells: Column, entries: Column) -> Column:
-    """Add each entry (key, check, held, places) to its cells."""
+    """Add each entry (key, check, held and its three places) to its cells."""
     return _let(
         entries,
         lambda added: F.transform(
             cells,
             lambda cell, number: F.aggregate(
-                F.filter(added, lambda e: F.array_contains(e["places"], number)),
+                F.filter(added, lambda e: (e["first"] == number) | (e["second"] == number) | (e["third"] == number)),
                 cell,
                 lambda so_far, e: _add(so_far, e["key"], e["check"], e["held"]),
             ),
@@ -91,7 +89,8 @@ def _spread(cells: Column, entries: Column) -> Column:
 
 
 def _entry(key: Column, held: Column, cells: Column) -> Column:
-    return F.struct(key.alias("key"), F.xxhash64(key).alias("check"), held.alias("held"), _places(key, cells).alias("places"))
+    places = (_place(key, part, cells).alias(name) for part, name in enumerate(("first", "second", "third")))
+    return F.struct(key.alias("key"), F.xxhash64(key).alias("check"), held.alias("held"), *places)
 
 
 def table(hashes: Column, cells: Column) -> Column:
@@ -100,33 +99,38 @@ def table(hashes: Column, cells: Column) -> Column:
     return _spread(F.array_repeat(empty, (cells * PARTS).cast("int")), F.transform(hashes, lambda h: _entry(h, F.lit(1), cells)))
 
 
+def _blank(cell: Column) -> Column:
+    return (cell["held"] == 0) & (cell["keys"] == 0) & (cell["checks"] == 0)
+
+
 def subtract(left: Column, right: Column) -> Column:
     """The table of what only one side holds; hashes of the right side count as -1."""
     return F.zip_with(left, right, lambda a, b: _add(a, b["keys"], b["checks"], -b["held"]))
 
 
 def differing(difference: Column, cells: Column) -> Column:
-    """How many hashes peeling recovers from a subtracted table; null if some remain."""
+    """The hashes that peeling recovers from a subtracted table; null if some remain."""
     single = lambda c: (F.abs(c["held"]) == 1) & (F.xxhash64(c["keys"]) == c["checks"])
-    blank = lambda c: (c["held"] == 0) & (c["keys"] == 0) & (c["checks"] == 0)
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("over"))
+    none = F.array().cast("array<bigint>")
+    start = F.struct(difference.alias("cells"), none.alias("found"), F.lit(False).alias("over"))
 
     def peel(state: Column, _: Column) -> Column:
-        singles = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: _entry(c["keys"], -c["held"], cells)))
+        keys = F.transform(F.filter(state["cells"], single), lambda c: F.struct(c["keys"].alias("key"), (-c["held"]).alias("held")))
+        singles = F.transform(F.array_distinct(keys), lambda c: _entry(c["key"], c["held"], cells))
         taken = lambda out: F.struct(
             F.when(F.size(out) == 0, state["cells"]).otherwise(_spread(state["cells"], out)).alias("cells"),
-            (state["found"] + F.size(out)).alias("found"),
+            F.concat(state["found"], out["key"]).alias("found"),
             (F.size(out) == 0).alias("over"),
         )
         return F.when(state["over"], state).otherwise(_let(singles, taken))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda end: F.when(F.forall(end["cells"], blank), end["found"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda end: F.when(F.forall(end["cells"], _blank), end["found"]))
 
 
-def fingerprint(hashes: Column) -> Column:
-    """The published table as text: per cell what it holds, in hexadecimal, empty for an empty cell."""
+def fingerprint(cells: Column) -> Column:
+    """A table with ``CELLS`` cells in each part as text: per cell what it holds, in hexadecimal, empty for an empty cell."""
     cell = lambda c: F.when(c["held"] == 0, "").otherwise(F.concat_ws(":", c["held"], F.hex(c["keys"]), F.hex(c["checks"])))
-    return F.array_join(F.transform(table(hashes, F.lit(CELLS)), cell), ",")
+    return F.array_join(F.transform(cells, cell), ",")
 
 
 def read_fingerprint(text: Column) -> Column:
@@ -147,7 +151,7 @@ def _differing_hashes(left: Column, right: Column) -> Column:
 
     def tried(factor: int) -> Column:
         cells = (F.size(left) + F.size(right)) * factor + PARTS
-        return differing(subtract(table(left, cells), table(right, cells)), cells)
+        return F.array_size(differing(subtract(table(left, cells), table(right, cells)), cells))
 
     return F.coalesce(tried(1), tried(4), F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
 
@@ -155,8 +159,9 @@ def _differing_hashes(left: Column, right: Column) -> Column:
 def likeness(left: Column, right: Column, left_hashes: Column, right_hashes: Column) -> Column:
     """Share of pieces that two versions have in common, from 0 to 1.
 
-    ``left`` and ``right`` are published fingerprints.  If their difference
-    can't be peeled, tables are built from groups of the hashes.  Two texts
+    ``left`` and ``right`` are the tables of the published fingerprints.  The
+    blank cells of their difference tell whether it may be small enough to be
+    peeled.  If it isn't, tables are built from groups of the hashes.  Two texts
     without pieces are alike.
     """
     total = F.size(left_hashes) + F.size(right_hashes)
@@ -164,9 +169,10 @@ def likeness(left: Column, right: Column, left_hashes: Column, right_hashes: Col
     member = lambda hashes, number: F.filter(hashes, lambda h: F.pmod(h, groups) == number)
     group = lambda number: F.struct(member(left_hashes, number).alias("left"), member(right_hashes, number).alias("right"))
     grouped = F.transform(F.sequence(F.lit(0), groups - 1), group)
+    peeled = lambda cells: F.when(F.size(F.filter(cells, _blank)) >= BLANK, F.array_size(differing(cells, F.lit(CELLS))))
     count = F.coalesce(
         F.when(left == right, 0),
-        differing(subtract(read_fingerprint(left), read_fingerprint(right)), F.lit(CELLS)),
+        _let(subtract(left, right), peeled),
         F.aggregate(grouped, F.lit(0), lambda so_far, g: so_far + _differing_hashes(g["left"], g["right"])),
     )
     return F.when(total == 0, 1.0).otherwise(1 - count / F.greatest(total, F.lit(1)))
@@ -182,9 +188,10 @@ def version_fingerprints(docs: DataFrame, text_col: str, version_cols: list[str]
     """
     texts = [text_col, *version_cols]
     hashed = docs.withColumns({f"_{name}_hashes": piece_hashes(F.col(name)) for name in texts})
-    printed = hashed.withColumns({f"{name}_fingerprint": fingerprint(F.col(f"_{name}_hashes")) for name in texts})
+    tables = hashed.withColumns({f"_{name}_table": table(F.col(f"_{name}_hashes"), F.lit(CELLS)) for name in texts})
+    printed = {f"{name}_fingerprint": fingerprint(F.col(f"_{name}_table")) for name in texts}
     alike = {
-        f"{name}_likeness": likeness(*(F.col(part) for part in (f"{text_col}_fingerprint", f"{name}_fingerprint", f"_{text_col}_hashes", f"_{name}_hashes")))
+        f"{name}_likeness": likeness(*(F.col(part) for part in (f"_{text_col}_table", f"_{name}_table", f"_{text_col}_hashes", f"_{name}_hashes")))
         for name in version_cols
     }
-    return printed.withColumns(alike).drop(*(f"_{name}_hashes" for name in texts))
+    return tables.withColumns(printed | alike).drop(*(f"_{name}_{part}" for name in texts for part in ("hashes", "table")))
