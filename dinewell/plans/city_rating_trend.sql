@@ -6,7 +6,7 @@ WITH state AS (
   WHERE res_id IS NOT NULL AND regexp_full_match(filedate, '\d{4}-\d{2}-\d{2}') AND TRY_CAST(filedate AS DATE) IS NOT NULL
   GROUP BY res_id, filedate
 ), dates AS (SELECT DISTINCT filedate FROM state)
-SELECT d.filedate, s.city, count(*) AS restaurants, count(*) FILTER (rating > 0) AS rated,
-       avg(rating) FILTER (rating > 0) AS avg_rating
+SELECT d.filedate, s.city, count(*) AS restaurants, count(*) FILTER (rating > 0 AND NOT isnan(rating)) AS rated,
+       avg(rating) FILTER (rating > 0 AND NOT isnan(rating)) AS avg_rating
 FROM dates d JOIN state s ON s.filedate <= d.filedate AND (s.replaced_on IS NULL OR d.filedate < s.replaced_on)
 GROUP BY d.filedate, s.city

@@ -10,6 +10,7 @@ from dinewell.functions.dates import filedate_from_name, is_iso_date
 from dinewell.operators.joins import join_small, materialize
 from dinewell.operators.manifest import number_in_order
 from dinewell.operators.profiles import iso_rows, latest_listing
+from dinewell.operators.warehouse import by_filedate
 from dinewell.session import new_work_dir
 from dinewell.sources.extracts import parse_extract_lines
 from dinewell.sources.tables import read_table
@@ -173,14 +174,15 @@ def city_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     A restaurant adds to its city when its state changes and takes its former
     state away, so only changes are summed.  A city's running totals then hold
     until its next change.  Ratings are summed as decimals, which leaves no
-    rounding behind when a state is taken away.
+    rounding behind when a state is taken away.  A restaurant whose rating is
+    NaN counts as not rated.
     """
     rows = iso_rows(read_table(spark, tables_dir, "stored_listings"))
     states = rows.groupBy("res_id", "filedate").agg(
         F.max("city").alias("city"), F.max("aggregate_rating").alias("aggregate_rating")
     )
     days, n_days = materialize(number_in_order(states.select("filedate").distinct(), "filedate", "day"))
-    rated = F.col("aggregate_rating") > 0
+    rated = (F.col("aggregate_rating") > 0) & ~F.isnan("aggregate_rating")
     rating = F.when(rated, F.col("aggregate_rating").try_cast("decimal(28,12)"))
     state = F.struct("city", F.coalesce(rated.cast("bigint"), F.lit(0)).alias("rated"), rating.alias("rating"))
     by_date = Window.partitionBy("res_id").orderBy("filedate")
@@ -216,3 +218,29 @@ def city_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rated",
         F.when(F.col("rated") > 0, F.col("rating").cast("double") / F.col("rated")).alias("avg_rating"),
     )
+
+
+def listing_changes(listings: DataFrame) -> DataFrame:
+    """Inserts and updates that lead from one file date's restaurants to the next's.
+
+    A restaurant's record on a file date holds the greatest value of each column
+    among its rows.  Its first record is an insert; a later one is an update if
+    any column differs, and ``changed`` names those.  A date that doesn't list a
+    restaurant says nothing about it.
+    """
+    columns = [name for name in schemas.LISTING_COLUMNS if name != "res_id"]
+    records = iso_rows(listings).groupBy("res_id", "filedate").agg(*(F.max(name).alias(name) for name in columns))
+    before = F.lag(F.struct(*columns)).over(Window.partitionBy("res_id").orderBy("filedate"))
+    differs = [F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), F.lit(name)) for name in columns]
+    changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    op = F.when(F.col("before").isNull(), "insert").otherwise("update")
+    steps = records.withColumn("before", before).select("filedate", "res_id", op.alias("op"), changed.alias("changed"), *columns)
+    return steps.where((F.col("op") == "insert") | (F.size("changed") > 0))
+
+
+def restaurant_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish restaurant changes as a table partitioned by file date, for systems that keep a copy."""
+    path = f"{new_work_dir(spark, 'change-feed')}/restaurant_changes"
+    feed = listing_changes(read_table(spark, tables_dir, "stored_listings"))
+    by_filedate(feed).write.partitionBy("filedate").parquet(path)
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)

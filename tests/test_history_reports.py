@@ -3,11 +3,12 @@
 # Restaurant ids, places, ratings and page lines below are made up for the tests.
 
 import datetime as dt
+import re
 
 import pytest
 
 from dinewell import schemas
-from dinewell.plans.history import city_rating_trend, daily_listing_changes, rating_history_scd2
+from dinewell.plans.history import city_rating_trend, daily_listing_changes, rating_history_scd2, restaurant_change_feed
 from dinewell.plans.landing import relanded_files
 from dinewell.plans.listings import votes_growth_leaders
 
@@ -82,3 +83,40 @@ def test_files_that_landed_again(spark, scratch):
     spark.createDataFrame(rows, schemas.LANDED_LINE).write.parquet(f"{scratch}/search_pages.parquet")
     got = relanded_files(spark, scratch).select("source_file", "landings", "same_content")
     assert rows_of(got, "source_file") == [("changed", 2, False), ("same", 2, True), ("shorter", 2, False)]
+
+
+def test_city_trend_counts_nan_as_not_rated(spark, scratch):
+    rows = [(1, "Elmford", float("nan"), D1), (2, "Elmford", 4.0, D1), (1, "Elmford", 3.0, D2)]
+    spark.createDataFrame(rows, "res_id bigint, city string, aggregate_rating double, filedate string").write.parquet(f"{scratch}/stored_listings.parquet")
+    assert rows_of(city_rating_trend(spark, scratch), "filedate", "city") == [(D1, "Elmford", 2, 1, 4.0), (D2, "Elmford", 2, 2, 3.5)]
+
+
+def test_change_feed_lists_inserts_and_real_updates(spark, stored):
+    feed = restaurant_change_feed(spark, stored)
+    assert feed.columns[:4] == ["filedate", "res_id", "op", "changed"]
+    assert rows_of(feed.select("filedate", "res_id", "op", "changed", "city", "votes"), "filedate", "res_id") == [
+        (D1, 1, "insert", [], "Elmford", 12),
+        (D1, 2, "insert", [], "Elmford", 5),
+        (D2, 1, "update", ["votes"], "Elmford", 20),
+        (D2, 3, "insert", [], None, None),
+        (D3, 1, "update", ["city", "aggregate_rating", "rating_text", "votes"], "Oakby", 15),
+        (D3, 2, "update", ["aggregate_rating", "rating_text", "votes"], "Elmford", 9),
+    ]
+
+
+def test_replaying_the_change_feed_gives_each_last_record(spark, data_root):
+    folder = f"{data_root}/odd"
+    last = {}
+    for row in restaurant_change_feed(spark, folder).orderBy("filedate").collect():
+        last[row.res_id] = row[4:]
+    names = [name for name in schemas.LISTING_COLUMNS if name != "res_id"]
+    days = {}
+    for row in spark.read.parquet(f"{folder}/stored_listings.parquet").collect():
+        if row.res_id is not None and re.fullmatch(r"\d{4}-\d\d-\d\d", row.filedate or ""):
+            days.setdefault(row.res_id, {}).setdefault(row.filedate, []).append(row)
+    nan_last = lambda value: (value != value, value)
+    for res_id, dates in days.items():
+        rows = dates[max(dates)]
+        want = [max((row[name] for row in rows if row[name] is not None), key=nan_last, default=None) for name in names]
+        assert list(map(str, last.pop(res_id))) == list(map(str, want))
+    assert not last
