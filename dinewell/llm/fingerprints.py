@@ -29,15 +29,22 @@ ROUNDS = 24
 #: Fewer blank cells show a difference that is too large to be peeled.
 BLANK = 5
 #: Hashes of both versions in a group, on average.
-GROUP = 8
+GROUP = 5
+#: Cells in each of the three parts of a group's table.
+GROUP_CELLS = 6
 #: Pieces with more characters are cut between words.
 LONG = 256
 #: One in so many different words ends a piece.
 WORDS = 16
-_SENTENCE_END = r"\n|(?<=[.!?])\s+|(?<=[。！？।])"
+_SENTENCE_END = r"\n|(?<=[.!?。！？।])(?:(?<=[.!?])\s+|(?<=[。！？।]))"
 #: Scripts without spaces count each character as a word; long codes are cut where letters follow digits.
-_WORD_END = r"(?<=\s)|(?<=[\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|(?<=[0-9])(?=[A-Za-z])"
+#: The first test passes over most places quickly: no word ends behind these characters.
+_WORD_END = (
+    r"(?<![!-/:-~])(?:(?<=\s)|(?<=[\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+    r"|(?<=[0-9])(?=[A-Za-z]))"
+)
 _CELL = "struct<held:int,keys:bigint,checks:bigint>"
+_PLACES = ("first", "second", "third")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -59,11 +66,6 @@ def piece_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.xxhash64(part)))
 
 
-def _place(key: Column, part: int, cells: Column) -> Column:
-    """The cell of a hash in one part, counted over all parts."""
-    return (F.pmod(F.xxhash64(key, F.lit(part)), cells) + cells * part).cast("int")
-
-
 def _add(cell: Column, key: Column, check: Column, held: Column) -> Column:
     """A cell with one more hash, or one less."""
     return F.struct(
@@ -73,30 +75,30 @@ def _add(cell: Column, key: Column, check: Column, held: Column) -> Column:
     ).cast(_CELL)
 
 
-def _spread(cells: Column, entries: Column) -> Column:
-    """Add each entry (key, check, held and its three places) to its cells."""
-    return _let(
-        entries,
-        lambda added: F.transform(
-            cells,
-            lambda cell, number: F.aggregate(
-                F.filter(added, lambda e: (e["first"] == number) | (e["second"] == number) | (e["third"] == number)),
-                cell,
-                lambda so_far, e: _add(so_far, e["key"], e["check"], e["held"]),
-            ),
-        ),
-    )
+def _spread(table: Column, entries: Column, cells: Column) -> Column:
+    """Add each entry (key, check, held and its place in each part) to its cells."""
+
+    def filled(added: Column, name: str, part: int) -> Column:
+        held_by = lambda number: F.filter(added, lambda e: e[name] == number)
+        more = lambda so_far, e: _add(so_far, e["key"], e["check"], e["held"])
+        return F.transform(F.slice(table, cells * part + 1, cells), lambda cell, number: F.aggregate(held_by(number), cell, more))
+
+    return _let(entries, lambda added: F.concat(*(filled(added, name, part) for part, name in enumerate(_PLACES))))
 
 
 def _entry(key: Column, held: Column, cells: Column) -> Column:
-    places = (_place(key, part, cells).alias(name) for part, name in enumerate(("first", "second", "third")))
+    places = (F.pmod(F.xxhash64(key, F.lit(part)), cells).cast("int").alias(name) for part, name in enumerate(_PLACES))
     return F.struct(key.alias("key"), F.xxhash64(key).alias("check"), held.alias("held"), *places)
 
 
+def _table_of(entries: Column, cells: Column) -> Column:
+    empty = F.struct(F.lit(0).alias("held"), F.lit(0).alias("keys"), F.lit(0).alias("checks")).cast(_CELL)
+    return _spread(F.array_repeat(empty, cells * PARTS), entries, cells)
+
+
 def table(hashes: Column, cells: Column) -> Column:
     """The lookup table of distinct hashes, with ``cells`` cells in each part."""
-    empty = F.struct(F.lit(0).alias("held"), F.lit(0).alias("keys"), F.lit(0).alias("checks")).cast(_CELL)
-    return _spread(F.array_repeat(empty, (cells * PARTS).cast("int")), F.transform(hashes, lambda h: _entry(h, F.lit(1), cells)))
+    return _table_of(F.transform(hashes, lambda h: _entry(h, F.lit(1), cells)), cells)
 
 
 def _blank(cell: Column) -> Column:
@@ -118,7 +120,7 @@ def differing(difference: Column, cells: Column) -> Column:
         keys = F.transform(F.filter(state["cells"], single), lambda c: F.struct(c["keys"].alias("key"), (-c["held"]).alias("held")))
         singles = F.transform(F.array_distinct(keys), lambda c: _entry(c["key"], c["held"], cells))
         taken = lambda out: F.struct(
-            F.when(F.size(out) == 0, state["cells"]).otherwise(_spread(state["cells"], out)).alias("cells"),
+            F.when(F.size(out) == 0, F.filter(state["cells"], lambda c: ~_blank(c))).otherwise(_spread(state["cells"], out, cells)).alias("cells"),
             F.concat(state["found"], out["key"]).alias("found"),
             (F.size(out) == 0).alias("over"),
         )
@@ -147,13 +149,30 @@ def read_fingerprint(text: Column) -> Column:
 
 
 def _differing_hashes(left: Column, right: Column) -> Column:
-    """How many hashes only one side holds, by peeling tables of growing size."""
+    """How many hashes only one side holds, by peeling a small table for each group of hashes.
+
+    Hashes of the right side are added as -1, which gives the table that
+    subtracting one side's from the other's would give.
+    """
+    groups = F.floor((F.size(left) + F.size(right)) / GROUP).cast("int") + 1
+
+    def peeled(members: Column, cells: int) -> Column:
+        return F.array_size(differing(_table_of(members, F.lit(cells)), F.lit(cells)))
+
+    def counted(members: Column) -> Column:
+        again = F.transform(members, lambda e: _entry(e["key"], e["held"], F.lit(4 * GROUP_CELLS)))
+        side = lambda held: F.filter(members, lambda e: e["held"] == held)["key"]
+        rest = F.size(F.array_except(side(1), side(-1))) + F.size(F.array_except(side(-1), side(1)))
+        return F.coalesce(peeled(members, GROUP_CELLS), peeled(again, 4 * GROUP_CELLS), rest)
+
+    def signed(hashes: Column, held: int) -> Column:
+        return F.transform(hashes, lambda h: _entry(h, F.lit(held), F.lit(GROUP_CELLS)).withField("group", F.pmod(h, groups).cast("int")))
 
-    def tried(factor: int) -> Column:
-        cells = (F.size(left) + F.size(right)) * factor + PARTS
-        return F.array_size(differing(subtract(table(left, cells), table(right, cells)), cells))
+    def summed(entries: Column) -> Column:
+        group = lambda number: F.filter(entries, lambda e: e["group"] == number)
+        return F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0), lambda so_far, number: so_far + _let(group(number), counted))
 
-    return F.coalesce(tried(1), tried(4), F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
+    return _let(F.concat(signed(left, 1), signed(right, -1)), summed)
 
 
 def likeness(left: Column, right: Column, left_hashes: Column, right_hashes: Column) -> Column:
@@ -165,15 +184,11 @@ def likeness(left: Column, right: Column, left_hashes: Column, right_hashes: Col
     without pieces are alike.
     """
     total = F.size(left_hashes) + F.size(right_hashes)
-    groups = F.floor(total / GROUP).cast("int") + 1
-    member = lambda hashes, number: F.filter(hashes, lambda h: F.pmod(h, groups) == number)
-    group = lambda number: F.struct(member(left_hashes, number).alias("left"), member(right_hashes, number).alias("right"))
-    grouped = F.transform(F.sequence(F.lit(0), groups - 1), group)
     peeled = lambda cells: F.when(F.size(F.filter(cells, _blank)) >= BLANK, F.array_size(differing(cells, F.lit(CELLS))))
     count = F.coalesce(
         F.when(left == right, 0),
         _let(subtract(left, right), peeled),
-        F.aggregate(grouped, F.lit(0), lambda so_far, g: so_far + _differing_hashes(g["left"], g["right"])),
+        _differing_hashes(left_hashes, right_hashes),
     )
     return F.when(total == 0, 1.0).otherwise(1 - count / F.greatest(total, F.lit(1)))
 
