@@ -90,12 +90,14 @@ def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     credentials were masked, the third takes back all but the first of equal
     texts.  The second is committed twice, as after a lost reply.
     """
+    short_batches(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
     totals = token_counts.TokenTotals(spark, f"{new_work_dir(spark, 'token-totals')}/totals")
     counts = checkpointed(token_counts.count_tokens(docs))
     totals.commit("first load", token_counts.inserted(counts))
 
-    masked = secret_scan.mask_secrets(docs.withColumn("before", F.xxhash64("text"))).where(F.xxhash64("text") != F.col("before"))
+    # Stored first, so that no task needs a process for masking and another for counting.
+    masked = checkpointed(secret_scan.mask_secrets(docs.withColumn("before", F.xxhash64("text"))).where(F.xxhash64("text") != F.col("before")))
     after = checkpointed(token_counts.count_tokens(masked))
     changed = after.select("doc_id")
     revision = token_counts.revised(counts.join(changed, "doc_id", "left_semi"), after)
