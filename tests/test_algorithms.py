@@ -104,6 +104,35 @@ def test_similarity_matches_brute_force(spark):
     assert got == sorted(want)
 
 
+def most_rows(plan):
+    """The largest number of rows that one node of an executed plan made."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return most_rows(plan.plan())
+    made = plan.metrics().get("numOutputRows")
+    children = plan.children()
+    return max([made.get().value() if made.isDefined() else 0, *(most_rows(children.apply(n)) for n in range(children.size()))])
+
+
+def test_similarity_does_not_pair_all_sets_that_share_a_cuisine(spark):
+    rows = [(n, "A", f"Cafe, Dish {n}") for n in range(1500)]
+    found = most_similar_by_cuisine(spark.createDataFrame(rows, "res_id long, city string, cuisines string"))
+    got = {(r.res_id, r.rank): (r.other_res_id, r.similarity) for r in found.collect()}
+    assert got == {(n, rank): (other, 1 / 3) for n in range(1500) for rank, other in enumerate([m for m in range(6) if m != n][:5], 1)}
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 50 * len(rows)
+
+
+def test_similarity_of_long_cuisine_lists_matches_brute_force(spark):
+    dice = random.Random(12)
+    sets = [set(dice.sample("abcdefghijklmnop", dice.choice([1, 3, 8, 9, 12]))) for _ in range(90)]
+    found = most_similar_by_cuisine(spark.createDataFrame([(n, "A", ",".join(s)) for n, s in enumerate(sets)], "res_id long, city string, cuisines string"))
+    likeness = lambda a, b: len(a & b) / len(a | b)
+    ranked = {n: sorted((-likeness(s, o), m) for m, o in enumerate(sets) if m != n and s & o)[:5] for n, s in enumerate(sets)}
+    want = {(n, rank, m, -minus) for n, best in ranked.items() for rank, (minus, m) in enumerate(best, 1)}
+    assert {tuple(row) for row in found.collect()} == want
+
+
 def test_kmeans_matches_numpy(spark, scratch):
     import numpy as np
 
