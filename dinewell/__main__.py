@@ -75,6 +75,7 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     from dinewell.operators.audit import StepAudit, append_run_log
     from dinewell.operators.warehouse import Warehouse
     from dinewell.plans.loads import rebuild
+    from dinewell.session import small_files
     from dinewell.sources.countries import read_country_file
     from dinewell.sources.extracts import read_extract_folder
     from dinewell.sources.pages import read_landing_folder
@@ -114,7 +115,8 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     elif args.command == "daily":
         steps.load_daily_landings(wh, read_landing_folder(spark, args.landing), wh.path("daily_landings"))
     elif args.command == "run-log":
-        append_run_log(read_run_log_files(spark, args.logs), wh.path("run_log"))
+        with small_files(spark):
+            append_run_log(read_run_log_files(spark, args.logs), wh.path("run_log"))
     elif args.command == "restore":
         wh.restore(args.to)
     elif args.command == "ingest":

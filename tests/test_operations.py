@@ -149,6 +149,17 @@ def test_run_log_files_from_the_command_line(spark, scratch):
         [("log_1.log", "1", "ingest", "SUCCESS")] * 2 + [("log_2.log", "2", "a, b", "FAILED")] * 2)
 
 
+def test_many_small_run_logs_are_loaded_by_few_tasks(spark, scratch):
+    for i in range(320):
+        write(f"{scratch}/logs/log_{i}.log", f"{i},module_1,ingest,s,e,SUCCESS\n")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    run(spark, ["run-log", "--logs", f"{scratch}/logs", "--warehouse", f"{scratch}/warehouse"])
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    assert sorted((r.log_file, r.job_id) for r in wh.read("run_log").collect()) == sorted((f"log_{i}.log", str(i)) for i in range(320))
+    assert len([f for f in os.listdir(wh.path("run_log")) if f.startswith("part-")]) <= 5
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
 def test_files_of_a_date_do_not_grow_with_tasks(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/warehouse")
     rows = [{"res_id": i, "filedate": f"2024-05-0{1 + i % 3}"} for i in range(60)]
