@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinewell import schemas
@@ -220,6 +220,22 @@ def city_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def worth_combining(rows: DataFrame) -> Column:
+    """Whether the rows of one restaurant and date should be combined before they are sent to the restaurant's task.
+
+    That is so for all rows if there are at least two for each restaurant and
+    date, and otherwise for restaurants with more rows than a task gets on
+    average, which are fewer than the tasks.
+    """
+    listed = F.approx_count_distinct(F.struct("res_id", "filedate"))
+    total, records = rows.agg(F.count("*"), listed).first()
+    if total >= 2 * records:
+        return F.lit(True)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = rows.groupBy("res_id").agg(F.count("*").alias("n")).where(F.col("n") > total / tasks)
+    return F.col("res_id").isin([row.res_id for row in frequent.collect()])
+
+
 def listing_changes(listings: DataFrame) -> DataFrame:
     """Inserts and updates that lead from one file date's restaurants to the next's.
 
@@ -227,9 +243,15 @@ def listing_changes(listings: DataFrame) -> DataFrame:
     among its rows.  Its first record is an insert; a later one is an update if
     any column differs, and ``changed`` names those.  A date that doesn't list a
     restaurant says nothing about it.
+
+    All rows of a restaurant go to one task, which both combines and compares
+    them, so listings are shuffled once before the changes are known.
     """
     columns = [name for name in schemas.LISTING_COLUMNS if name != "res_id"]
-    records = iso_rows(listings).groupBy("res_id", "filedate").agg(*(F.max(name).alias(name) for name in columns))
+    combined = lambda rows: rows.groupBy("res_id", "filedate").agg(*(F.max(name).alias(name) for name in columns))
+    rows = iso_rows(listings).select("res_id", "filedate", *columns)
+    first = worth_combining(rows)
+    records = combined(rows.where(~first).unionByName(combined(rows.where(first))).repartition("res_id"))
     before = F.lag(F.struct(*columns)).over(Window.partitionBy("res_id").orderBy("filedate"))
     differs = [F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), F.lit(name)) for name in columns]
     changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))

@@ -8,7 +8,13 @@ import re
 import pytest
 
 from dinewell import schemas
-from dinewell.plans.history import city_rating_trend, daily_listing_changes, rating_history_scd2, restaurant_change_feed
+from dinewell.plans.history import (
+    city_rating_trend,
+    daily_listing_changes,
+    listing_changes,
+    rating_history_scd2,
+    restaurant_change_feed,
+)
 from dinewell.plans.landing import relanded_files
 from dinewell.plans.listings import votes_growth_leaders
 
@@ -120,3 +126,15 @@ def test_replaying_the_change_feed_gives_each_last_record(spark, data_root):
         want = [max((row[name] for row in rows if row[name] is not None), key=nan_last, default=None) for name in names]
         assert list(map(str, last.pop(res_id))) == list(map(str, want))
     assert not last
+
+
+def test_changes_shuffle_listings_once_unless_many_rows_are_combined_first(spark):
+    once = [(i, day, n) for i in range(20) for n, day in enumerate((D1, D2, D3))]
+    frequent = once + [(7, D2, 1)] * 50
+    thrice = once * 3
+    want = [(day, i, ["votes"] if n else [], n) for n, day in enumerate((D1, D2, D3)) for i in range(20)]
+    for rows, shuffles in ((once, 1), (frequent, 2), (thrice, 2)):
+        full = [tuple({"res_id": i, "filedate": day, "votes": n}.get(c) for c in schemas.LISTING_WITH_FILEDATE.fieldNames()) for i, day, n in rows]
+        changes = listing_changes(spark.createDataFrame(full, schemas.LISTING_WITH_FILEDATE))
+        assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == shuffles
+        assert rows_of(changes.select("filedate", "res_id", "changed", "votes"), "filedate", "res_id") == want
