Personal data: patterns begin with a character they require

Symptom: op12_personal_data took 122 seconds of Python CPU per input GB, though few texts hold personal data.
Evidence: Most of the scan went into three patterns, for network addresses, bank accounts and local telephone numbers. They looked back first, so they were tried at every character; 25 MB of texts took 1.5, 1.1 and 1.2 seconds.
Fix: These patterns begin with a digit, capital or bracket and look back from behind it, so a search passes over all other characters quickly. They match the same places.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 159 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1148 -> 287 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 160 -> 115 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,13 +26,15 @@ NEAR = 40
 
 # Patterns start only where a run of their characters starts and never give a
 # character back, so the time grows with the text and not with its square.
+# They look back from behind their first character, because a search passes over
+# other characters several times faster if a pattern begins with one it requires.
 _MAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
-_LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.])\(?0[0-9](?:[\x20()/-]{0,2}[0-9]){5,11}(?![0-9])")
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
+_LOCAL_PHONE = re.compile(r"(?:\((?<![0-9A-Za-z+.].)0|0(?<![0-9A-Za-z+.].))[0-9](?:[\x20()/-]{0,2}[0-9]){5,11}(?![0-9])")
 
 #: Length of bank account numbers by country.
 _IBAN_LENGTHS = {

@@ -47,6 +47,24 @@ def test_personal_data_equals_plain_patterns():
         assert [span[:3] for span in scan_text(text) if span[2] in PATTERN_KINDS] == plain_spans(text)
 
 
+def test_accounts_and_local_phones_equal_plain_patterns():
+    account = "NO9386011117947"
+    accounts = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}"
+    phones = r"(?<![0-9A-Za-z+.])\(?0[0-9](?:[ ()/-]{0,2}[0-9]){5,11}(?![0-9])"
+    draw, seen = random.Random(6), Counter()
+    for _ in range(20_000):
+        text = "tel " + "".join(draw.choices((account, "030", "12", "3456", "(", ")", " ", "-", "+", ".", "a", "é", "A", "\n"), k=9))[:36]
+        starts = [m.start() for m in re.finditer(accounts, text) if re.match(rf"{account}(?![^\W_])", text[m.start() :])]
+        want = [(start, start + len(account), "iban") for start in starts]
+        got = [span[:3] for span in scan_text(text)]
+        others = [span for span in got if span[2] != "local_phone"]
+        free = lambda m: all(m.end() <= start or end <= m.start() for start, end, _ in others)
+        want += [(*m.span(), "local_phone") for m in re.finditer(phones, text) if free(m)]
+        assert [span for span in got if span[2] not in PATTERN_KINDS] == sorted(want)
+        seen.update(kind for _, _, kind in want)
+    assert min(seen["iban"], seen["local_phone"]) > 500
+
+
 def test_words_nearby_and_check_digits_decide():
     kinds = lambda text: [(text[start:end], kind, score) for start, end, kind, score in scan_text(text)]
     account = "DE89 3704 0044 0532 0130 00"
