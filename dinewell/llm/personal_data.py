Personal data: only texts that can hold some are scanned

Symptom: op12_personal_data still took 45 seconds of Python CPU per input GB, as every text became a Python string and was searched five times.
Evidence: In one process, searching 25 MB of texts for the simplest signs of a match, a mail host or a longer number, took 0.09 seconds with Arrow; the five patterns took about 1.4.
Fix: Arrow looks for these signs in a whole batch at once, and only texts that have one are scanned by the patterns. Batches stay in Arrow instead of passing through pandas, which also rounded ids above 2^53 when a batch held a null id.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 159 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1148 -> 287 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 160 -> 115 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
 _LOCAL_PHONE = re.compile(r"(?:\((?<![0-9A-Za-z+.].)0|0(?<![0-9A-Za-z+.].))[0-9](?:[\x20()/-]{0,2}[0-9]){5,11}(?![0-9])")
 
+#: Every span holds one of these: a mail host, a number of at least seven characters, or the start of an account number.
+_SIGN = r"@[A-Za-z0-9-]+\.|[0-9][\x20()./0-9-]{5,}[0-9]|[A-Z]{2}[0-9]{2}[\x20A-Z0-9]{11}"
+
 #: Length of bank account numbers by country.
 _IBAN_LENGTHS = {
     "AD": 24, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18,
@@ -130,7 +134,8 @@ def scan_text(text: str | None) -> list[tuple[int, int, str, float]]:
     with any score, the other kinds from :data:`MIN_SCORE`, and local telephone
     numbers only outside all other spans.  Null is empty.
     """
-    text = text or ""
+    if not text:
+        return []
     confirmed = list(_confirmed(text))
     taken = bytearray(len(text))
     for start, end, _ in confirmed:
@@ -142,6 +147,11 @@ def scan_text(text: str | None) -> list[tuple[int, int, str, float]]:
     return sorted(kept, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
+def worth_scanning(texts: pa.Array) -> pa.Array:
+    """The texts, with null for those in which :func:`scan_text` can't find anything."""
+    return pc.if_else(pc.match_substring_regex(texts, _SIGN), texts, None)
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id and ``spans`` (kind, start, end, score).
 
@@ -150,12 +160,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are ignored.  Texts of any length are scanned whole.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[dict(zip(("start", "end", "kind", "score"), span, strict=True)) for span in scan_text(text)] for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "spans": found})
+            texts = worth_scanning(batch["text"]).to_pylist()
+            found = [[dict(zip(("start", "end", "kind", "score"), span, strict=True)) for span in scan_text(text)] for text in texts]
+            yield pa.RecordBatch.from_pydict({"id": batch["id"], "spans": pa.array(found, pa.list_(span_type))})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     spans = "array<struct<kind string, start bigint, end bigint, score double>>"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(scan, f"id {id_type}, spans {spans}").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(scan, f"id {id_type}, spans {spans}").withColumnRenamed("id", id_col)

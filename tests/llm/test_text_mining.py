@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from dinewell.llm.collocations import collocations
-from dinewell.llm.personal_data import KINDS, PATTERN_KINDS, find_personal_data, scan_text
+from dinewell.llm.personal_data import KINDS, PATTERN_KINDS, find_personal_data, scan_text, worth_scanning
 from dinewell.llm.spelling import count_words, spelling_groups
 
 DOCS = "doc_id long, text string, lang string, word string, n long, code long"
@@ -65,6 +66,18 @@ def test_accounts_and_local_phones_equal_plain_patterns():
     assert min(seen["iban"], seen["local_phone"]) > 500
 
 
+def test_only_texts_that_can_hold_personal_data_are_scanned():
+    assert worth_scanning(pa.array([None, "", "In 1998, 12 of 300 (4 %) came @ 7.30 to room B12."])).to_pylist() == [None] * 3
+    draw = random.Random(7)
+    pieces = ("NO9386011117947", "4111 1111 1111 1111", "+1 (2) 3456789", "0301234", "1.1.1.1", "a@b.c", *"0123456789 00.@-+(aZ_é1.1@\n")
+    texts = ["tel " + "".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(20_000)]
+    kept = worth_scanning(pa.array(texts)).to_pylist()
+    assert [scan_text(text) for text in kept] == [scan_text(text) for text in texts]
+    # Each of these is the shortest of its kind.
+    shortest = ["a@b.c", "1.1.1.1", "000000000000", "+123456789", "NO9386011117947", "tel 0301234"]
+    assert all(map(scan_text, shortest)) and worth_scanning(pa.array(shortest)).to_pylist() == shortest
+
+
 def test_words_nearby_and_check_digits_decide():
     kinds = lambda text: [(text[start:end], kind, score) for start, end, kind, score in scan_text(text)]
     account = "DE89 3704 0044 0532 0130 00"
@@ -81,6 +94,8 @@ def test_personal_data_of_odd_rows(spark):
     got = sorted((str(r.doc_id), [(s.start, s.end) for s in r.spans]) for r in found.collect())
     assert got[:4] == [("1", []), ("1", []), ("1", [(2, 8)]), ("2", got[3][1])] and got[4] == ("None", [(0, 6)])
     assert find_personal_data(table(spark, [])).count() == 0
+    ids = find_personal_data(table(spark, [(2**53 + 1, "x", "x"), (None, "x", "x")]).coalesce(1))
+    assert {row.doc_id for row in ids.collect()} == {2**53 + 1, None}
 
 
 def plain_collocations(rows, top, min_count):
